@@ -214,3 +214,115 @@ def area_outstanding(
     from chitwise.plans import reports
 
     return reports.area_outstanding(_t(spark, root), as_of, mode, prized_rate, unprized_rate, branch_id)
+
+
+def area_collections(
+    spark: SparkSession,
+    root: str,
+    start=PERIOD_START,
+    end=AS_OF,
+    gross: bool = False,
+    area_ids=None,
+    branch_id: int = 0,
+) -> DataFrame:
+    from chitwise.plans import reports
+
+    return reports.area_collections(_t(spark, root), start, end, gross, area_ids, branch_id)
+
+
+def monthly_rollforward_series(spark: SparkSession, root: str, year: int = 2024, gross: bool = False) -> DataFrame:
+    from chitwise.plans import reports
+
+    return reports.monthly_rollforward_series(_t(spark, root), year, gross)
+
+
+def group_position(
+    spark: SparkSession, root: str, as_of=AS_OF, branch_id: int = 0, offset: int = 0, limit: int | None = None
+) -> DataFrame:
+    from chitwise.plans import reports
+
+    return reports.group_position(_t(spark, root), as_of, branch_id, offset, limit)
+
+
+def ticket_statement(spark: SparkSession, root: str, as_of=AS_OF, now=NOW, long_label: bool = True, **filters) -> DataFrame:
+    from chitwise.plans import reports
+
+    return reports.ticket_statement(_t(spark, root), as_of, now, long_label, **filters)
+
+
+def ticket_search(spark: SparkSession, root: str, **filters) -> DataFrame:
+    from chitwise.plans import reports
+
+    return reports.ticket_search(_t(spark, root), **filters)
+
+
+# --- period roll-forward --------------------------------------------------------------
+
+
+def period_billing(spark: SparkSession, root: str, start=PERIOD_START, end=AS_OF, gross: bool = False) -> DataFrame:
+    from chitwise.operators import period
+
+    t = _t(spark, root)
+    return period.period_billing(t.tickets, t.auctions, start, end, gross)
+
+
+def opening_arrears(spark: SparkSession, root: str, start=PERIOD_START, gross: bool = False) -> DataFrame:
+    from chitwise.operators import period
+
+    t = _t(spark, root)
+    return period.opening_arrears(t.tickets, t.auctions, t.receipts, start, gross)
+
+
+def period_receipts(spark: SparkSession, root: str, start=PERIOD_START, end=AS_OF) -> DataFrame:
+    from chitwise.operators import period
+
+    t = _t(spark, root)
+    return period.period_receipts(t.tickets, t.receipts, start, end)
+
+
+def pending_summary(spark: SparkSession, root: str, end=AS_OF, gross: bool = False) -> DataFrame:
+    from chitwise.operators import period
+
+    t = _t(spark, root)
+    return period.pending_summary(t.tickets, t.auctions, t.receipts, end, gross)
+
+
+def ticket_status(spark: SparkSession, root: str, end=AS_OF) -> DataFrame:
+    from chitwise.operators import period
+
+    t = _t(spark, root)
+    return period.ticket_status(t.tickets, t.chit_groups, t.members, t.auctions, t.bids, t.receipts, end)
+
+
+def ticket_rollforward(spark: SparkSession, root: str, start=PERIOD_START, end=AS_OF, gross: bool = False) -> DataFrame:
+    from chitwise.operators import period
+
+    t = _t(spark, root)
+    return period.ticket_rollforward(
+        t.tickets, t.chit_groups, t.members, t.auctions, t.receipts, start, end, gross
+    ).drop("member_id")
+
+
+# --- positions ------------------------------------------------------------------------
+
+
+def eligible_groups(spark: SparkSession, root: str, branch_id: int = 0) -> DataFrame:
+    from chitwise.operators import positions
+
+    return positions.eligible_groups(_t(spark, root).chit_groups, branch_id)
+
+
+def ticket_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from chitwise.operators import positions
+
+    t = _t(spark, root)
+    return positions.ticket_position(
+        t.tickets, t.members, t.chit_groups, t.receipts, t.auctions, t.bids, t.payouts, t.transfers, as_of
+    )
+
+
+def statement_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from chitwise.operators import positions
+
+    t = _t(spark, root)
+    return positions.statement_position(t.tickets, t.chit_groups, t.receipts, t.payouts, t.bids, t.auctions, as_of)

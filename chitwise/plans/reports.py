@@ -84,3 +84,272 @@ def area_outstanding(
         z("arrear", 4),
         "branch_name",
     ).orderBy(F.col("area_name").asc_nulls_first(), "area_id")
+
+
+def area_collections(
+    t: Tables,
+    start="2025-01-01",
+    end="2025-03-31",
+    gross: bool = False,
+    area_ids=None,
+    branch_id: int = 0,
+) -> DataFrame:
+    """Collections per active area for a period: dues added, opening arrears, cash
+    paid, closing balance and pending dividend of current holdings, with their ledger
+    balances over all time and up to ``end``.  Members count in the area of their
+    latest version when that version is active."""
+    from chitwise.operators.ledger import ledger_balance_both
+    from chitwise.operators.period import ticket_rollforward
+
+    roll = ticket_rollforward(t.tickets, t.chit_groups, t.members, t.auctions, t.receipts, start, end, gross)
+    keys = t.tickets.select(F.col("id").alias("holding_id"), "groupid", "tktno", "tkt_suffix")
+    bal = ledger_balance_both(t.ledger_entries, end)
+    cond = [
+        F.col("groupid") == F.col("group_id"),
+        F.col("member_id") == F.col("l_member"),
+        F.col("tktno") == F.col("ticket_no"),
+        F.col("tkt_suffix") == F.col("l_suffix"),
+    ]
+    per_holding = (
+        roll.join(keys, "holding_id")
+        .join(
+            bal.withColumnRenamed("member_id", "l_member").withColumnRenamed("tkt_suffix", "l_suffix"),
+            cond,
+            "left",
+        )
+    )
+    sums = ["added", "prev_bal", "paid", "balance", "dividend", "running_bal", "running_bal_value"]
+    per_area = (
+        per_holding.join(member_areas(t).filter("member_active"), "member_id")
+        .groupBy("area_id")
+        .agg(*[F.sum(c).alias(c) for c in sums])
+    )
+    return (
+        report_areas(t, branch_id, area_ids)
+        .join(per_area, "area_id", "left")
+        .select(
+            "area_id",
+            "area_name",
+            z("added", 4),
+            z("prev_bal", 4),
+            z("paid", 2),
+            z("balance", 4),
+            z("dividend", 4),
+            z("running_bal", 2),
+            z("running_bal_value", 2),
+            "branch_name",
+        )
+        .orderBy(F.col("area_name").asc_nulls_first(), "area_id")
+    )
+
+
+def monthly_rollforward_series(t: Tables, year: int = 2024, gross: bool = False) -> DataFrame:
+    """Area roll-forward for each month of ``year``: 12 rows per active area, zeros
+    when empty.  Computed in one pass over the year (see ``monthly_rollforward``)."""
+    import datetime as dt
+
+    from chitwise.operators.period import monthly_rollforward
+
+    roll = monthly_rollforward(t.tickets, t.chit_groups, t.members, t.auctions, t.receipts, year, gross)
+    sums = ["added", "prev_bal", "paid", "balance"]
+    per_area = (
+        roll.join(member_areas(t).filter("member_active"), "member_id")
+        .groupBy("area_id", "month")
+        .agg(*[F.sum(c).alias(c) for c in sums])
+    )
+    months = F.sequence(
+        F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 1)), F.expr("INTERVAL 1 MONTH")
+    )
+    grid = t.areas.filter(flag("is_active")).select(F.col("id").alias("area_id"), F.explode(months).alias("month"))
+    return grid.join(per_area, ["area_id", "month"], "left").select(
+        "area_id", "month", z("added", 4), z("prev_bal", 4), z("paid", 2), z("balance", 4)
+    )
+
+
+def group_position(
+    t: Tables,
+    as_of="2025-03-31",
+    branch_id: int = 0,
+    offset: int = 0,
+    limit: int | None = None,
+) -> DataFrame:
+    """Debit, credit and dividend per eligible group over the rows holding its tickets
+    on ``as_of``, ranked in natural group-number order and paged by ``offset`` and
+    ``limit``.  A sum is null when all its inputs are null or missing."""
+    from chitwise.functions.expressions import leading_number
+    from chitwise.functions.ranking import global_rank
+    from chitwise.operators.holdings import holders_as_of
+    from chitwise.operators.positions import eligible_groups, ticket_position
+
+    kept = holders_as_of(t.tickets, t.transfers, as_of).select("holding_id", "group_id")
+    groups = eligible_groups(t.chit_groups, branch_id)
+    pos = ticket_position(
+        t.tickets, t.members, t.chit_groups, t.receipts, t.auctions, t.bids, t.payouts, t.transfers, as_of
+    )
+    sums = (
+        kept.join(groups.select("group_id"), "group_id")
+        .join(pos, "holding_id", "left")
+        .groupBy("group_id")
+        .agg(
+            F.sum("debit").alias("debit"),
+            F.sum("credit").alias("credit"),
+            F.sum("dividend").alias("dividend"),
+        )
+    )
+    branches = t.branches.select(F.col("id").alias("branch_id"), F.col("name").alias("branch_name"))
+    rows = groups.join(sums, "group_id").join(F.broadcast(branches), "branch_id", "left")
+    ranked = global_rank(rows, [leading_number(F.col("group_no")), F.col("group_no"), F.col("group_id")])
+    if offset:
+        ranked = ranked.filter(F.col("rank") > F.lit(int(offset)))
+    if limit is not None:
+        ranked = ranked.filter(F.col("rank") <= F.lit(int(offset) + int(limit)))
+    return ranked.select(
+        "rank",
+        "group_id",
+        "group_no",
+        "branch_name",
+        F.col("debit").cast(money(4)).alias("debit"),
+        F.col("credit").cast(money(4)).alias("credit"),
+        F.col("dividend").cast(money(4)).alias("dividend"),
+    )
+
+
+def ticket_statement(
+    t: Tables,
+    as_of="2025-03-31",
+    now="2025-06-30",
+    long_label: bool = True,
+    group_id: int = 0,
+    fc_no: int | None = None,
+    branch_id: int = 0,
+    member_id: int = 0,
+    name_like: str | None = None,
+    group_no_like: str | None = None,
+    area_ids=None,
+) -> DataFrame:
+    """Statement per current ticket: identity and label, paid-through and cash,
+    payouts, position, milestones, transfer flag, late interest, interest paid,
+    advance and the instalment won; narrowed by up to eight optional filters (each off
+    when 0, empty or None) and listed in natural group-number order."""
+    from chitwise.functions.expressions import leading_number, ticket_label
+    from chitwise.operators.auctions import group_milestones, winning_bid
+    from chitwise.operators.holdings import latest_transfer
+    from chitwise.operators.interest import late_interest
+    from chitwise.operators.ledger import advance_credits, interest_paid
+    from chitwise.operators.positions import statement_position
+
+    holds = ticket_search(t, group_id, fc_no, branch_id, member_id, name_like, group_no_like, area_ids, detail=True)
+    pos = statement_position(t.tickets, t.chit_groups, t.receipts, t.payouts, t.bids, t.auctions, as_of)
+    miles = group_milestones(t.auctions, t.chit_groups).select(
+        "group_id", "shown_first_date", "shown_last_date", "plan_date"
+    )
+    moved = latest_transfer(t.tickets, t.transfers)
+    interest = late_interest(t.tickets, t.chit_groups, t.auctions, t.receipts, t.bids, as_of, now)
+    paid_fees = interest_paid(t.tickets, t.ledger_entries, as_of, group_id)
+    advance = advance_credits(t.tickets, t.ledger_entries).select("holding_id", "advance_inst")
+    won = winning_bid(t.bids, t.auctions).select(
+        F.col("group_id"), "ticket_no", "ticket_suffix", F.col("won_inst").alias("payment_due")
+    )
+    rows = (
+        holds.join(pos, "holding_id", "left")
+        .join(miles, "group_id", "left")
+        .join(moved, "holding_id", "left")
+        .join(interest, "holding_id", "left")
+        .join(paid_fees, "holding_id", "left")
+        .join(advance, "holding_id", "left")
+        .join(won, ["group_id", "ticket_no", "ticket_suffix"], "left")
+    )
+    first_shown = F.when(F.col("shown_first_date").isNull(), F.lit(None).cast("date")).otherwise(
+        F.coalesce(F.col("transfer_date"), F.col("shown_first_date"))
+    )
+    return rows.select(
+        F.col("plan_date").alias("date"),
+        ticket_label(F.col("ticket_no"), F.col("ticket_suffix"), F.col("pct"), long_label).alias("ticket_label"),
+        "member_id",
+        "group_id",
+        "holding_id",
+        "member_name",
+        "group_no",
+        "branch_name",
+        "area_id",
+        "area_name",
+        "paid_through",
+        F.col("paid").alias("payout"),
+        "ticket_suffix",
+        F.col("pct").alias("ticket_percentage"),
+        F.col("cash").alias("cash_paid"),
+        first_shown.alias("first_auction_date"),
+        F.col("shown_last_date").alias("last_auction_date"),
+        F.coalesce(F.col("is_member_transfer"), F.lit(False)).alias("is_member_transfer"),
+        "debit",
+        "credit",
+        "dividend",
+        F.coalesce(F.col("total_days"), F.lit(0)).cast("bigint").alias("total_late_days"),
+        F.coalesce(F.col("total_interest"), F.lit(0)).cast(money(2)).alias("total_interest"),
+        F.coalesce(F.col("paid_interest"), F.lit(0)).cast(money(2)).alias("paid_interest"),
+        F.coalesce(F.col("advance_inst"), F.lit(0)).cast("int").alias("advance_paid_due"),
+        F.coalesce(F.col("payment_due"), F.lit(0)).cast("int").alias("payment_due"),
+        leading_number(F.col("group_no")).alias("group_leading_number"),
+    ).orderBy("group_leading_number", "group_no", "ticket_no", "ticket_suffix", "holding_id")
+
+
+def ticket_search(
+    t: Tables,
+    group_id: int = 0,
+    fc_no: int | None = None,
+    branch_id: int = 0,
+    member_id: int = 0,
+    name_like: str | None = None,
+    group_no_like: str | None = None,
+    area_ids=None,
+    detail: bool = False,
+) -> DataFrame:
+    """Current holdings whose member has a row and whose group exists, narrowed by
+    the filters that are on (0, empty and None mean off): group, collector, branch,
+    member, a name fragment and a group-number fragment (both ignoring case; '/' is
+    ignored in group numbers) and a list of areas."""
+    from chitwise.operators.holdings import current_tickets
+
+    m = latest_members(t.members).select(
+        F.col("id").alias("member_id"),
+        F.col("name").alias("member_name"),
+        "area_id",
+        "area_name",
+        F.col("fcno").alias("fc_no"),
+    )
+    branches = t.branches.select(F.col("id").alias("branchid"), F.col("name").alias("branch_name"))
+    g = t.chit_groups.select(
+        F.col("id").alias("group_id"), F.col("groupno").alias("group_no"), "branchid"
+    ).join(F.broadcast(branches), "branchid", "left")
+    rows = (
+        current_tickets(t.tickets)
+        .select(
+            F.col("id").alias("holding_id"),
+            F.col("groupid").alias("group_id"),
+            F.col("memberid").alias("member_id"),
+            F.col("tktno").alias("ticket_no"),
+            F.col("tkt_suffix").alias("ticket_suffix"),
+            F.col("tkt_percentage").alias("pct"),
+        )
+        .join(m, "member_id")
+        .join(g, "group_id")
+    )
+    if group_id:
+        rows = rows.filter(F.col("group_id") == F.lit(int(group_id)))
+    if fc_no:
+        rows = rows.filter(F.col("fc_no") == F.lit(int(fc_no)))
+    if branch_id:
+        rows = rows.filter(F.col("branchid") == F.lit(int(branch_id)))
+    if member_id:
+        rows = rows.filter(F.col("member_id") == F.lit(int(member_id)))
+    if name_like:
+        rows = rows.filter(F.lower(F.col("member_name")).contains(name_like.lower()))
+    if group_no_like:
+        rows = rows.filter(
+            F.lower(F.regexp_replace(F.col("group_no"), "/", "")).contains(group_no_like.lower())
+        )
+    if area_ids:
+        rows = rows.filter(F.col("area_id").isin([int(a) for a in area_ids]))
+    if detail:
+        return rows
+    return rows.select("holding_id", "group_id", "member_id", "member_name", "group_no")
