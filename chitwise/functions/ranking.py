@@ -30,3 +30,48 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         name, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__n")).cast("bigint")
     )
     return out.drop("__part", "__n", "__off", *[f"__o{i}" for i in range(len(order))])
+
+
+def running_total(
+    df: DataFrame, keys: list[str], order: list[Column], value: str, name: str = "running"
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``keys`` up to and
+    including this one in ``order`` (a total order within each key).
+
+    A plain window partitioned by the keys would put every row of a key in one task;
+    here rows are range-partitioned by (keys, order), so a key with a huge share of
+    the rows spans several partitions.  Each partition sums its part of every key; a
+    small table of those per-partition sums gives each part the total of the parts
+    before it.
+    """
+    okeys = [F.col(k) for k in keys]
+    ords = [c.alias(f"__r{i}") for i, c in enumerate(order)]
+    ocols = [F.col(f"__r{i}") for i in range(len(order))]
+    staged = df.select("*", *ords).repartitionByRange(*okeys, *ocols).withColumn("__part", F.spark_partition_id())
+    local = Window.partitionBy("__part", *keys).orderBy(*ocols).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = staged.withColumn("__local", F.sum(value).over(local))
+    part_sums = staged.groupBy(*keys, "__part").agg(F.sum(value).alias("__ps"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_sums.select(*keys, "__part", F.sum("__ps").over(before).alias("__off"))
+    out = with_local.join(offsets, [*keys, "__part"]).withColumn(
+        name, F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local")
+    )
+    return out.drop("__part", "__local", "__off", *[f"__r{i}" for i in range(len(order))])
+
+
+def top_k_per_group(
+    df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank", salts: int = 64
+) -> DataFrame:
+    """Keep the first ``k`` rows of each group in ``order`` (a total order) and number
+    them 1..k in ``name``.
+
+    Two phases: rows are first ranked within (group, salt) buckets, salt being a hash
+    of the row, keeping only each bucket's first k; the final ranking then sees at
+    most ``salts * k`` rows per group.  A group with a huge share of the rows is thus
+    spread over ``salts`` tasks instead of one.
+    """
+    salted = df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+    w1 = Window.partitionBy(*group, "__salt").orderBy(*order)
+    pre = salted.withColumn("__r", F.row_number().over(w1)).filter(F.col("__r") <= k).drop("__r", "__salt")
+    w2 = Window.partitionBy(*group).orderBy(*order)
+    return pre.withColumn(name, F.row_number().over(w2)).filter(F.col(name) <= k)

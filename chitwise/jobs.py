@@ -326,3 +326,184 @@ def statement_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
 
     t = _t(spark, root)
     return positions.statement_position(t.tickets, t.chit_groups, t.receipts, t.payouts, t.bids, t.auctions, as_of)
+
+
+# --- analytics ------------------------------------------------------------------------
+
+
+def _unpaid(t: Tables, as_of) -> DataFrame:
+    from chitwise.operators import schedule
+
+    return schedule.unpaid_instalments(t.estimates, t.tickets, t.chit_groups, t.receipts, as_of)
+
+
+def arrears_aging(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.arrears_aging(_unpaid(t, as_of), t.members, as_of)
+
+
+def collection_efficiency(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.collection_efficiency(t.estimates, t.tickets, t.receipts, t.members, year)
+
+
+def defaulter_list(spark: SparkSession, root: str, as_of=AS_OF, min_unpaid: int = 3) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.defaulter_list(_unpaid(t, as_of), t.members, min_unpaid)
+
+
+def prized_defaulters(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.prized_defaulters(_unpaid(t, as_of), t.bids, t.auctions, t.payouts, as_of)
+
+
+def payout_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.payout_reconciliation(t.bids, t.auctions, t.tickets, t.chit_groups, t.payouts)
+
+
+def overlapping_receipts(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    return analytics.overlapping_receipts(_t(spark, root).receipts)
+
+
+def member_portfolio(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.member_portfolio(
+        t.members, t.tickets, _unpaid(t, as_of), t.receipts, t.bids, t.auctions, t.ledger_entries, as_of
+    )
+
+
+def group_lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.group_lifecycle_summary(t.chit_groups, t.auctions, t.bids, t.payouts, t.receipts)
+
+
+def auction_discount_stats(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.auction_discount_stats(t.auctions, t.bids, t.chit_groups)
+
+
+def cash_flow_forecast(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.cash_flow_forecast(t.estimates, t.tickets, t.chit_groups, as_of)
+
+
+def collector_workload(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.collector_workload(_unpaid(t, as_of), t.members)
+
+
+def top_overdue_members(spark: SparkSession, root: str, as_of=AS_OF, k: int = 10) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.top_overdue_members(_unpaid(t, as_of), t.chit_groups, k)
+
+
+def group_directory(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.group_directory(t.chit_groups, t.branches)
+
+
+def ticket_labels(spark: SparkSession, root: str, long_label: bool = True) -> DataFrame:
+    from chitwise.operators import analytics
+
+    return analytics.ticket_labels(_t(spark, root).tickets, long_label)
+
+
+def branch_dashboard(spark: SparkSession, root: str, start=PERIOD_START, end=AS_OF) -> DataFrame:
+    from chitwise.operators import analytics, arrears
+
+    t = _t(spark, root)
+    arr = arrears.ticket_arrears(t.estimates, t.tickets, t.chit_groups, t.receipts, t.ledger_entries, end)
+    return analytics.branch_dashboard(t.branches, t.chit_groups, t.tickets, t.receipts, arr, start, end)
+
+
+def fifo_receipt_allocation(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.fifo_receipt_allocation(t.receipts, t.tickets, t.chit_groups)
+
+
+def payment_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.payment_delay_quantiles(t.receipts, t.estimates, t.tickets, t.members)
+
+
+def distinct_payers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.distinct_payers_monthly(t.receipts, t.tickets, t.members)
+
+
+def audit_sample(spark: SparkSession, root: str, fraction: float = 0.02, seed: int = 42) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.audit_sample(t.receipts, t.chit_groups, fraction, seed)
+
+
+def late_entry_audit(spark: SparkSession, root: str, max_lag_days: int = 7) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.late_entry_audit(t.receipts, t.ledger_entries, max_lag_days)
+
+
+def current_members(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.current_members(t.members, t.areas)
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import analytics
+
+    t = _t(spark, root)
+    return analytics.data_quality_report(t.receipts, t.ledger_entries, t.members, t.tickets, t.estimates, t.bids)
+
+
+def interest_outstanding(spark: SparkSession, root: str, as_of=AS_OF, now=NOW) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from chitwise.functions.expressions import money
+    from chitwise.operators import interest, ledger
+
+    t = _t(spark, root)
+    charged = interest.late_interest(t.tickets, t.chit_groups, t.auctions, t.receipts, t.bids, as_of, now)
+    collected = ledger.interest_paid(t.tickets, t.ledger_entries, as_of, 0)
+    return charged.join(collected, "holding_id").select(
+        "holding_id",
+        F.col("total_interest").alias("charged"),
+        F.col("paid_interest").alias("collected"),
+        (F.col("total_interest") - F.col("paid_interest")).cast(money(2)).alias("outstanding"),
+    )
