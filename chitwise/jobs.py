@@ -507,3 +507,54 @@ def interest_outstanding(spark: SparkSession, root: str, as_of=AS_OF, now=NOW) -
         F.col("paid_interest").alias("collected"),
         (F.col("total_interest") - F.col("paid_interest")).cast(money(2)).alias("outstanding"),
     )
+
+
+# --- graph, loading and publishing ----------------------------------------------------
+
+
+def household_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from chitwise.operators import households
+
+    return households.household_clusters(_t(spark, root).members)
+
+
+def ingest_receipts(spark: SparkSession, root: str, clean_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Load the receipts export of ``root``; outputs default to fresh folders under the
+    session's checkpoint folder."""
+    from chitwise.session import scratch_path
+    from chitwise.sources import ingest
+    from chitwise.sources.tables import table_path
+
+    clean_path = clean_path or scratch_path(spark, "receipts-clean")
+    quarantine_path = quarantine_path or scratch_path(spark, "receipts-quarantine")
+    return ingest.ingest_receipts(spark, table_path(root, "receipts"), clean_path, quarantine_path)
+
+
+def ingest_ledger_entries(
+    spark: SparkSession, root: str, clean_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    from chitwise.session import scratch_path
+    from chitwise.sources import ingest
+    from chitwise.sources.tables import table_path
+
+    clean_path = clean_path or scratch_path(spark, "ledger-clean")
+    quarantine_path = quarantine_path or scratch_path(spark, "ledger-quarantine")
+    return ingest.ingest_ledger_entries(spark, table_path(root, "ledger_entries"), clean_path, quarantine_path)
+
+
+def report_snapshots(spark: SparkSession, root: str, year: int = 2024, table_path: str | None = None, **kw) -> DataFrame:
+    from chitwise.plans import publish
+    from chitwise.session import scratch_path
+
+    table_path = table_path or scratch_path(spark, "outstanding-snapshots")
+    return publish.report_snapshots(_t(spark, root), table_path, year, **kw)
+
+
+def report_export(
+    spark: SparkSession, root: str, report: str = "area_outstanding", out_dir: str | None = None, **params
+) -> DataFrame:
+    from chitwise.plans import publish
+    from chitwise.session import scratch_path
+
+    out_dir = out_dir or scratch_path(spark, f"{report}-export")
+    return publish.report_export(_t(spark, root), report, out_dir, **params)
