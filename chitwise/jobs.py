@@ -558,3 +558,34 @@ def report_export(
 
     out_dir = out_dir or scratch_path(spark, f"{report}-export")
     return publish.report_export(_t(spark, root), report, out_dir, **params)
+
+
+# --- web shop -------------------------------------------------------------------------
+
+
+def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Products per category, reading the part table as the catalog (category =
+    ``p_type`` as stored, product = ``p_partkey``)."""
+    from pyspark.sql import functions as F
+
+    from chitwise.commerce import shop
+
+    part = _t(spark, root).part
+    return shop.category_counts(part.select(F.col("p_type").alias("category"), F.col("p_partkey").alias("product_id")))
+
+
+def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Order total lines, reading lineitem as the order lines."""
+    from pyspark.sql import functions as F
+
+    from chitwise.commerce import shop
+
+    li = _t(spark, root).lineitem
+    return shop.order_totals(
+        li.select(
+            F.col("l_orderkey").alias("order_id"),
+            F.col("l_extendedprice").alias("price"),
+            F.col("l_discount").alias("discount"),
+            F.col("l_tax").alias("tax"),
+        )
+    )
