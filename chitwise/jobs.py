@@ -589,3 +589,22 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
             F.col("l_tax").alias("tax"),
         )
     )
+
+
+# --- learned scores -------------------------------------------------------------------
+
+
+def default_risk_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from chitwise.operators import models
+
+    t = _t(spark, root)
+    return models.default_risk_scores(
+        t.tickets, t.chit_groups, t.estimates, t.receipts, t.bids, t.auctions, as_of
+    )
+
+
+def auction_discount_forecast(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    from chitwise.operators import models
+
+    t = _t(spark, root)
+    return models.auction_discount_forecast(t.auctions, t.bids, t.chit_groups, as_of)
