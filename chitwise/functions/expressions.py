@@ -56,7 +56,20 @@ def day_start(value: str | dt.date) -> Column:
 
 
 def flag(c: str | Column) -> Column:
-    """A 0/1 flag column as a boolean test (null counts as not set)."""
+    """Filter test for a 0/1 flag: ``flag = 1``.  Kept a plain comparison so parquet
+    scans can skip row groups on it; a null flag fails the filter."""
+    col = F.col(c) if isinstance(c, str) else c
+    return col == 1
+
+
+def unset(c: str | Column) -> Column:
+    """Filter test for a flag that is not set (0 or null), still pushable to scans."""
+    col = F.col(c) if isinstance(c, str) else c
+    return (col != 1) | col.isNull()
+
+
+def flag_out(c: str | Column) -> Column:
+    """A 0/1 flag as an output boolean, null read as not set."""
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(col == 1, F.lit(False))
 

@@ -20,10 +20,12 @@ from chitwise.functions.expressions import (
     day_end,
     day_start,
     flag,
+    flag_out,
     leading_number,
     money,
     share,
     ticket_label,
+    unset,
 )
 from chitwise.functions.ranking import global_rank, running_total, top_k_per_group
 from chitwise.operators.auctions import auction_register, winning_bid
@@ -360,7 +362,7 @@ def cash_flow_forecast(estimates: DataFrame, tickets: DataFrame, groups: DataFra
     Sum over (schedule row, holding) pairs factors per group: (sum of due amounts) x
     (sum of holding percentages); the pairs themselves are never formed.
     """
-    g = groups.filter(flag("is_active") & ~flag("is_finished")).select(F.col("id").alias("groupid"), "emdue")
+    g = groups.filter(flag("is_active") & unset("is_finished")).select(F.col("id").alias("groupid"), "emdue")
     holds = (
         current_tickets(tickets)
         .groupBy("groupid")
@@ -434,7 +436,7 @@ def branch_dashboard(
     period and outstanding arrears (``arrears`` = ``ticket_arrears`` at ``end``)."""
     g = groups.select(F.col("id").alias("groupid"), F.col("branchid").alias("branch_id"), "is_active", "is_finished")
     active_groups = (
-        g.filter(flag("is_active") & ~flag("is_finished")).groupBy("branch_id").agg(F.count(F.lit(1)).alias("active_groups"))
+        g.filter(flag("is_active") & unset("is_finished")).groupBy("branch_id").agg(F.count(F.lit(1)).alias("active_groups"))
     )
     holds = current_tickets(tickets).join(g.select("groupid", "branch_id"), "groupid")
     hold_stats = holds.groupBy("branch_id").agg(
@@ -607,7 +609,7 @@ def current_members(members: DataFrame, areas: DataFrame) -> DataFrame:
             "area_name",
             "fcno",
             "mapped_phone",
-            flag("is_active").alias("is_active"),
+            flag_out("is_active").alias("is_active"),
             "joined_on",
             "updated_at",
             "versions",

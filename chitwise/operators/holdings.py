@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chitwise.functions.expressions import TICKET_KEY, as_date, date_lit, flag
+from chitwise.functions.expressions import TICKET_KEY, as_date, date_lit, flag, flag_out, unset
 
 MEMBER_COLUMNS = (
     "id",
@@ -58,8 +58,8 @@ def current_holdings(tickets: DataFrame, groups: DataFrame, members: DataFrame)
         F.col("groupno").alias("group_no"),
         F.col("emdue").alias("group_emdue"),
         "duration",
-        flag("is_active").alias("group_active"),
-        flag("is_finished").alias("group_finished"),
+        flag_out("is_active").alias("group_active"),
+        flag_out("is_finished").alias("group_finished"),
     )
     m = latest_members(members).select(
         F.col("id").alias("memberid"), F.col("name").alias("member_name"), "area_id"
@@ -143,7 +143,7 @@ def holders_as_of(tickets: DataFrame, transfers: DataFrame, as_of) -> DataFrame:
         transfers.withColumnRenamed("old_tktno", "tktno").withColumnRenamed("newmember_id", "memberid"),
         [*TICKET_KEY, "memberid"],
     ).select(*TICKET_KEY, "memberid", F.col("transfer_date").alias("j_date"))
-    former = tickets.filter(~flag("active_tkt")).select(F.col("id").alias("group_member_id"), *TICKET_KEY)
+    former = tickets.filter(unset("active_tkt")).select(F.col("id").alias("group_member_id"), *TICKET_KEY)
     exits = (
         transfers.filter(flag("is_active") & (F.col("newmem_joiningdate") >= d))
         .select("group_member_id")
@@ -152,7 +152,7 @@ def holders_as_of(tickets: DataFrame, transfers: DataFrame, as_of) -> DataFrame:
         .distinct()
         .withColumn("has_exit", F.lit(True))
     )
-    current = flag("active_tkt")
+    current = flag_out("active_tkt")
     t_date = F.col("t_date")
     j_date = F.col("j_date")
     has_exit = F.coalesce(F.col("has_exit"), F.lit(False))
@@ -205,7 +205,7 @@ def ownership_history(tickets: DataFrame, transfers: DataFrame) -> DataFrame:
             F.col("memberid").alias("member_id"),
             F.coalesce(F.col("in_date"), F.to_date("joined_at")).alias("valid_from"),
             "valid_to",
-            flag("active_tkt").alias("is_current"),
+            flag_out("active_tkt").alias("is_current"),
         )
     )
 

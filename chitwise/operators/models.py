@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chitwise.functions.expressions import TICKET_KEY, as_date, date_lit, day_end, flag
+from chitwise.functions.expressions import TICKET_KEY, as_date, date_lit, day_end, flag, flag_out, unset
 from chitwise.operators.auctions import auction_register, winning_bid
 from chitwise.operators.holdings import current_tickets
 from chitwise.operators.schedule import covered_instalments, instalment_bounds
@@ -66,7 +66,7 @@ def default_risk_scores(
     horizon = as_of_d + dt.timedelta(days=31)
     known_by = as_of_d - dt.timedelta(days=LATE_AFTER_DAYS)
     holds = current_tickets(tickets).join(
-        groups.filter(~flag("is_finished")).select(F.col("id").alias("groupid"), "duration"), "groupid"
+        groups.filter(unset("is_finished")).select(F.col("id").alias("groupid"), "duration"), "groupid"
     )
     sched = (
         estimates.filter(F.col("auctiondate") <= date_lit(horizon))
@@ -202,7 +202,7 @@ def auction_discount_forecast(auctions: DataFrame, bids: DataFrame, groups: Data
     prize usually goes at a fixed commission rather than by bidding.  Predictions are
     clipped to [0, 1].
     """
-    g = groups.select(F.col("id").alias("group_id"), "amount", "duration", flag("is_active").alias("active"))
+    g = groups.select(F.col("id").alias("group_id"), "amount", "duration", flag_out("is_active").alias("active"))
     reg = (
         auction_register(auctions, bids)
         .filter(F.col("auction_date") <= date_lit(as_of))

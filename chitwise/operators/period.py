@@ -23,6 +23,7 @@ from chitwise.functions.expressions import (
     day_end,
     day_start,
     flag,
+    flag_out,
     money,
 )
 from chitwise.operators.auctions import active_auctions
@@ -343,7 +344,7 @@ def _covered_with_date(receipts: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def member_area_active(members: DataFrame) -> DataFrame:
     return latest_members(members).select(
-        F.col("id").alias("member_id"), "area_id", flag("is_active").alias("member_active")
+        F.col("id").alias("member_id"), "area_id", flag_out("is_active").alias("member_active")
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chitwise.functions.expressions import TICKET_KEY, date_lit, day_end, flag, money, share
+from chitwise.functions.expressions import TICKET_KEY, date_lit, day_end, flag, money, share, unset
 from chitwise.operators.holdings import current_tickets
 
 
@@ -74,7 +74,7 @@ def report_holdings(tickets: DataFrame, groups: DataFrame, estimates: DataFrame,
     """Current active holdings of unfinished groups whose schedule has started by
     ``as_of`` (an estimates row dated on or before it), with the group's instalment."""
     started = estimates.filter(F.col("auctiondate") <= date_lit(as_of)).select("groupid").distinct()
-    g = groups.filter(~flag("is_finished")).select(
+    g = groups.filter(unset("is_finished")).select(
         F.col("id").alias("groupid"), F.col("emdue").alias("group_emdue")
     )
     return current_tickets(tickets).join(g, "groupid").join(started, "groupid", "left_semi")
@@ -111,7 +111,7 @@ def unpaid_detail(
     """``unpaid_instalments`` plus the holding's late-interest option."""
     due = due_estimates(estimates, as_of)
     holds = current_tickets(tickets).join(
-        groups.filter(~flag("is_finished")).select(F.col("id").alias("groupid"), F.col("emdue").alias("group_emdue")),
+        groups.filter(unset("is_finished")).select(F.col("id").alias("groupid"), F.col("emdue").alias("group_emdue")),
         "groupid",
     )
     pairs = holds.join(due.withColumnRenamed("Instno", "inst"), "groupid")

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chitwise.functions.expressions import flag, money
+from chitwise.functions.expressions import flag, flag_out, money
 from chitwise.operators.arrears import holding_outstanding, unallocated_balance
 from chitwise.operators.holdings import latest_members
 from chitwise.sources.tables import Tables
@@ -40,7 +40,7 @@ def z(c: str, scale: int):
 def member_areas(t: Tables) -> DataFrame:
     """member_id, area_id and is_active of each member's latest version."""
     return latest_members(t.members).select(
-        F.col("id").alias("member_id"), "area_id", flag("is_active").alias("member_active")
+        F.col("id").alias("member_id"), "area_id", flag_out("is_active").alias("member_active")
     )
 
 
