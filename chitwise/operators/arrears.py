@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from chitwise.functions.expressions import date_lit, flag, money
 from chitwise.operators.holdings import current_tickets, latest_members
-from chitwise.operators.interest import overdue_fee
-from chitwise.operators.ledger import ledger_balance, member_level_balance
-from chitwise.operators.schedule import instalment_split, report_holdings, unpaid_detail
+from chitwise.operators.interest import with_overdue_fee
+from chitwise.operators.ledger import ledger_balance, ledger_nets, member_level_balance
+from chitwise.operators.schedule import report_holdings, unpaid_detail
 
 
 def _with_ledger(holds: DataFrame, balances: DataFrame) -> DataFrame:
@@ -65,19 +65,26 @@ def holding_outstanding(
     mode: str = "Y",
     prized_rate=Decimal("0.24"),
     unprized_rate=Decimal("0.12"),
+    nets: DataFrame | None = None,
 ) -> DataFrame:
-    """Everything the outstanding report needs per holding, from one set of unpaid
-    instalments: ledger balance, unpaid gross and net dues, dividend, late fees and
-    arrear.  Holdings are those of ``ticket_arrears``."""
+    """Everything the outstanding report needs per holding, from one pass over the
+    unpaid instalments: ledger balance, unpaid gross and net dues, dividend, late fees
+    and arrear.  Holdings are those of ``ticket_arrears``.  ``nets`` may pass in an
+    already built ``ledger_nets`` so one ledger aggregate serves the whole report."""
     holds = report_holdings(tickets, groups, estimates, as_of)
-    unpaid = unpaid_detail(estimates, tickets, groups, receipts, as_of)
-    split = instalment_split(unpaid)
-    fees = overdue_fee(unpaid, payouts, as_of, mode, prized_rate, unprized_rate).groupBy("holding_id").agg(
-        F.sum("fee").alias("late_fee_amt")
+    unpaid = with_overdue_fee(
+        unpaid_detail(estimates, tickets, groups, receipts, as_of), payouts, as_of, mode, prized_rate, unprized_rate
     )
-    per_holding = split.withColumnRenamed("balance", "unpaid_balance").join(fees, "holding_id", "full")
+    per_holding = unpaid.groupBy("holding_id").agg(
+        F.sum("gross_share").alias("amount"),
+        F.sum(F.coalesce(F.col("net_share"), F.lit(0))).alias("unpaid_balance"),
+        F.sum("fee").alias("late_fee_amt"),
+    ).withColumn("dividend", F.col("amount") - F.col("unpaid_balance"))
+    if nets is None:
+        nets = ledger_nets(ledger, as_of)
+    balances = nets.filter(F.col("member_level") == 0).withColumnRenamed("tkt_suffix", "ticket_suffix")
     rows = (
-        _with_ledger(holds, ledger_balance(ledger, as_of))
+        _with_ledger(holds, balances)
         .withColumnRenamed("balance", "ledger_balance")
         .join(per_holding, F.col("id") == F.col("holding_id"), "left")
     )
@@ -108,6 +115,7 @@ def unallocated_balance(
     estimates: DataFrame,
     areas: DataFrame,
     as_of,
+    nets: DataFrame | None = None,
 ) -> DataFrame:
     """Member-level (group -1) balances of members with a started ticket, per active area.
 
@@ -124,7 +132,13 @@ def unallocated_balance(
         .join(holders, "id", "left_semi")
         .select(F.col("id").alias("member_id"), "area_id")
     )
-    bal = qualifying.join(member_level_balance(ledger, as_of), "member_id", "left").withColumn(
+    if nets is None:
+        member_bal = member_level_balance(ledger, as_of)
+    else:
+        member_bal = (
+            nets.filter(F.col("member_level") == 1).groupBy("member_id").agg(F.sum("balance").alias("balance"))
+        )
+    bal = qualifying.join(member_bal, "member_id", "left").withColumn(
         "balance", F.coalesce(F.col("balance"), F.lit(0))
     )
     per_area = bal.groupBy("area_id").agg(

@@ -57,6 +57,20 @@ def ledger_balance(ledger: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def ledger_nets(ledger: DataFrame, as_of) -> DataFrame:
+    """Net (credit - debit) per ledger key at ``as_of`` over distinct active entries,
+    member-level entries included: one scan and one aggregate that serve both the
+    holding balances (``group_id <> -1``) and the member-level ones (``-1``)."""
+    rows = distinct_entries(active_entries(ledger, as_of))
+    net = F.coalesce(F.col("credit"), F.lit(0)) - F.coalesce(F.col("debit"), F.lit(0))
+    # ``member_level`` is computed by the aggregate, so a filter on it cannot be pushed
+    # below the aggregate: both kinds of balance keep sharing one scan and shuffle.
+    return rows.groupBy(*LEDGER_KEY).agg(
+        F.sum(net).cast(money(2)).alias("balance"),
+        F.max((F.col("group_id") == MEMBER_LEVEL_GROUP).cast("int")).alias("member_level"),
+    )
+
+
 def ledger_balance_both(ledger: DataFrame, end) -> DataFrame:
     """Holding-key balances over all dates and up to ``end``, from one scan and one
     aggregate: ``running_bal`` (any date) and ``running_bal_value`` (by ``end``)."""

@@ -59,9 +59,12 @@ def area_outstanding(
     member's latest version; plus member-level money (``others``, ``debit_others``).
     Every active area gets a row, zeros when nothing contributes.
     """
+    from chitwise.operators.ledger import ledger_nets
+
+    nets = ledger_nets(t.ledger_entries, as_of)
     per_holding = holding_outstanding(
         t.estimates, t.tickets, t.chit_groups, t.receipts, t.payouts, t.ledger_entries,
-        as_of, mode, prized_rate, unprized_rate,
+        as_of, mode, prized_rate, unprized_rate, nets=nets,
     )
     sums = ["running_bal", "amount", "balance", "dividend", "late_fee_amt", "arrear"]
     per_area = (
@@ -69,7 +72,7 @@ def area_outstanding(
         .groupBy("area_id")
         .agg(*[F.sum(c).alias(c) for c in sums])
     )
-    unalloc = unallocated_balance(t.ledger_entries, t.members, t.tickets, t.estimates, t.areas, as_of)
+    unalloc = unallocated_balance(t.ledger_entries, t.members, t.tickets, t.estimates, t.areas, as_of, nets=nets)
     out = report_areas(t, branch_id).join(per_area, "area_id", "left").join(unalloc, "area_id", "left")
     return out.select(
         "area_id",
