@@ -112,7 +112,17 @@ def collection_efficiency(
         .groupBy("area_id", "month")
         .agg(F.sum("collected").alias("collected"))
     )
-    joined = billed.join(collected, ["area_id", "month"], "full")
+    # Members without a known area form their own (null) area: match it null-safely.
+    b_side = billed.select(F.col("area_id").alias("b_area"), F.col("month").alias("b_month"), "billed")
+    c_side = collected.select(F.col("area_id").alias("c_area"), F.col("month").alias("c_month"), "collected")
+    joined = b_side.join(
+        c_side, F.col("b_area").eqNullSafe(F.col("c_area")) & (F.col("b_month") == F.col("c_month")), "full"
+    ).select(
+        F.when(F.col("b_month").isNotNull(), F.col("b_area")).otherwise(F.col("c_area")).alias("area_id"),
+        F.coalesce("b_month", "c_month").alias("month"),
+        "billed",
+        "collected",
+    )
     b = F.coalesce(F.col("billed"), F.lit(0)).cast(money(4))
     c = F.coalesce(F.col("collected"), F.lit(0)).cast(money(2))
     return joined.select(
