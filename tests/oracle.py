@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import math
 import os
 import pathlib
 
@@ -32,7 +33,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return float(v)
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, dt.datetime):
@@ -48,9 +49,30 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def _split(rows):
+    """Group rows by their exact (non-float) fields; floats are compared loosely."""
+    out = collections.defaultdict(list)
+    for r in rows:
+        key = tuple(None if isinstance(v, float) else v for v in r)
+        out[key].append(tuple(v for v in r if isinstance(v, float)))
+    return out
+
+
+def _floats_close(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
+
+
 def assert_same(df, con, sql: str) -> None:
-    got = collections.Counter(rows_of_spark(df))
-    want = collections.Counter(rows_of_duck(con, sql))
+    got_rows, want_rows = rows_of_spark(df), rows_of_duck(con, sql)
+    if any(isinstance(v, float) for r in got_rows + want_rows for v in r):
+        got_g, want_g = _split(got_rows), _split(want_rows)
+        assert set(got_g) == set(want_g), f"key mismatch: {list(set(got_g) ^ set(want_g))[:3]}"
+        for k in got_g:
+            a, b = sorted(got_g[k]), sorted(want_g[k])
+            assert len(a) == len(b) and all(_floats_close(x, y) for x, y in zip(a, b)), (k, a[:2], b[:2])
+        return
+    got = collections.Counter(got_rows)
+    want = collections.Counter(want_rows)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
