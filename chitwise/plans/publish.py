@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chitwise.functions.expressions import as_date
 from chitwise.functions.ranking import global_rank
+from chitwise.sources.runs import latest_run, new_run_path
 from chitwise.sources.tables import Tables
 
 REPORTS = ("area_outstanding", "area_collections")
@@ -33,18 +34,6 @@ EXPORT_COLUMNS = [
 ]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _written(spark: SparkSession, path: str) -> bool:
-    """True when a completed write (its ``_SUCCESS`` marker) exists at ``path``."""
-    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(p))
-
-
 def month_ends(year: int) -> list[dt.date]:
     return [dt.date(year, m, calendar.monthrange(year, m)[1]) for m in range(1, 13)]
 
@@ -59,25 +48,30 @@ def report_snapshots(
     """Write the outstanding report at each month-end of ``year`` (or at ``dates``)
     into ``table_path``, one ``report_date=YYYY-MM-DD`` partition per date.
 
-    Each date is its own job writing only its own partition, so rerunning a date
-    replaces that partition alone.  A date whose partition was completely written
-    earlier is skipped unless ``rewrite`` is true, so a run stopped midway resumes
-    where it stopped.  Returns the table's rows for the requested dates.
+    Each date is its own job writing a new run inside its own partition, so rerunning
+    a date replaces that partition alone for readers (its newest run wins) and leaves
+    the other dates untouched.  A date with a completed run is skipped unless
+    ``rewrite`` is true, so a job stopped midway resumes where it stopped.  Returns the
+    table's rows for the requested dates, each from its newest run.
     """
     from chitwise.plans.reports import area_outstanding
 
     wanted = [as_date(d) for d in dates] if dates else month_ends(year)
+    base = table_path.rstrip("/")
     for d in wanted:
-        part = f"{table_path.rstrip('/')}/report_date={d.isoformat()}"
-        if not rewrite and _written(t.spark, part):
+        part = f"{base}/report_date={d.isoformat()}"
+        if not rewrite and latest_run(t.spark, part) is not None:
             continue
-        area_outstanding(t, as_of=d).coalesce(1).write.mode("overwrite").parquet(part)
-    table = t.spark.read.option("basePath", table_path).parquet(
-        *[f"{table_path.rstrip('/')}/report_date={d.isoformat()}" for d in wanted]
-    )
-    return table.select(F.col("report_date").cast("date").alias("report_date"), *[
-        c for c in table.columns if c != "report_date"
-    ])
+        area_outstanding(t, as_of=d).coalesce(1).write.mode("errorifexists").parquet(new_run_path(part))
+    frames = [
+        t.spark.read.parquet(latest_run(t.spark, f"{base}/report_date={d.isoformat()}")).select(
+            F.lit(d).alias("report_date"), "*"
+        )
+        for d in wanted
+    ]
+    from functools import reduce
+
+    return reduce(DataFrame.unionByName, frames)
 
 
 def report_export(
@@ -86,8 +80,8 @@ def report_export(
     out_dir: str,
     **params,
 ) -> DataFrame:
-    """Run ``report`` with ``params`` and write its rows in report order to ``out_dir``,
-    replacing what was there.  The report name and any dates are checked before any
+    """Run ``report`` with ``params`` and write its rows in report order as a new run
+    under ``out_dir`` (the newest run replaces earlier exports for readers).  The report name and any dates are checked before any
     data is read.  Returns the rows with a ``sort_rank`` (area name by code point,
     nulls first, then area id) and the union of both reports' columns."""
     from chitwise.plans import reports
@@ -112,6 +106,7 @@ def report_export(
         # Ascending order puts nulls first; strings compare by code point.
         df.select(*cols), [F.col("area_name"), F.col("area_id")], "sort_rank"
     ).select("sort_rank", *[name for name, _ in EXPORT_COLUMNS])
-    ranked.orderBy("sort_rank").write.mode("overwrite").parquet(out_dir)
-    return t.spark.read.parquet(out_dir).select("sort_rank", *[name for name, _ in EXPORT_COLUMNS])
+    run = new_run_path(out_dir)
+    ranked.orderBy("sort_rank").write.mode("errorifexists").parquet(run)
+    return t.spark.read.parquet(run).select("sort_rank", *[name for name, _ in EXPORT_COLUMNS])
 

@@ -2,8 +2,9 @@
 
 Both loaders check the export's schema against the declared one before reading rows,
 tag every invalid row with the first rule it breaks, drop exact repeats, and write the
-clean table partitioned by month, replacing the previous load of the same output, so
-a rerun over the same input yields the same table.
+clean table partitioned by month as a new run of the output (see ``runs``): the newest
+run replaces the previous load for readers, and a rerun over the same input yields
+the same table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chitwise.sources.runs import new_run_path
 from chitwise.sources.tables import SCHEMAS
 
 
@@ -120,15 +122,16 @@ def _load(
     check_schema(spark, source, table)
     raw = spark.read.schema(SCHEMAS[table]).parquet(source)
     clean, quarantine = cleaner(raw)
+    clean_run = new_run_path(clean_path)
     (
         clean.withColumn("month", F.date_format(F.col(month_of), "yyyy-MM"))
         .repartition("month")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("month")
-        .parquet(clean_path)
+        .parquet(clean_run)
     )
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(clean_path).select(*columns)
+    quarantine.write.mode("errorifexists").parquet(new_run_path(quarantine_path))
+    return spark.read.parquet(clean_run).select(*columns)
 
 
 def ingest_receipts(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> DataFrame:

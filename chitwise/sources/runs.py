@@ -1,0 +1,56 @@
+"""Versioned outputs: every run writes a new folder, readers take the newest complete one.
+
+Jobs never delete or overwrite an output they did not create in the same run.  A job
+writing to ``base`` writes ``base/run=<UTC stamp>-<random>/``; Spark's ``_SUCCESS``
+marker shows the run completed.  "Replacing the previous output" therefore means a
+newer run becomes the one readers see; older runs stay until their owner prunes them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+RUN_PREFIX = "run="
+
+
+def new_run_path(base: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def complete_runs(spark: SparkSession, base: str) -> list[str]:
+    """Paths of the completed runs under ``base``, oldest first."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    runs = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(RUN_PREFIX):
+            done = status.getPath().toString() + "/_SUCCESS"
+            f2, p2 = _fs(spark, done)
+            if f2.exists(p2):
+                runs.append(status.getPath().toString())
+    return sorted(runs)
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    runs = complete_runs(spark, base)
+    return runs[-1] if runs else None
+
+
+def read_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The newest completed run under ``base``."""
+    path = latest_run(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no completed run under {base}")
+    return spark.read.parquet(path)

@@ -1,10 +1,11 @@
 """Idempotent keyed-table sink for streaming aggregates.
 
 An update-mode aggregate emits, per micro-batch, the full new value of every key it
-touched.  ``write_versions`` stores those rows under ``batch_id=<n>``, overwriting that
-one partition, so a micro-batch replayed after a failure rewrites the same rows
-instead of adding them twice.  ``read_latest`` serves the table: for each key, the row
-from its newest batch.  ``compact`` folds the versions into one snapshot partition.
+touched.  ``write_versions`` appends those rows under ``batch_id=<n>``.  A micro-batch
+replayed after a failure appends the same values again under the same batch id, which
+changes nothing for readers: ``read_latest`` serves, for each key, a row of its newest
+batch.  Nothing is ever deleted.  ``compact`` adds one snapshot partition holding the
+latest version of every key.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def write_versions(path: str):
     """A ``foreachBatch`` function writing each micro-batch as its own partition."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+        batch.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
     return sink
 
@@ -31,8 +32,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], into_batch: int) -> None:
-    """Write the latest versions as partition ``batch_id=<into_batch>`` (a batch id at
-    or above every one already written), after which older partitions may be
-    dropped by the table's owner."""
+    """Append the latest versions as partition ``batch_id=<into_batch>`` (a batch id
+    above every one written), after which the table's owner may drop the older
+    partitions."""
     snapshot = read_latest(spark, path, keys)
-    snapshot.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(into_batch)}")
+    snapshot.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={int(into_batch)}")

@@ -40,12 +40,17 @@ def test_receipts_quarantine_and_repeats(spark):
     assert set(got) == {1, 7}
     assert got[1].pay_mode == "CASH" and got[7].pay_mode is None and len(got[1].remarks) == 5000
     assert got[1].is_active is True and str(got[1].receipt_day) == "2025-01-05"
-    reasons = {r.id: r.reason for r in spark.read.parquet(f"{out}/q").collect()}
+    from chitwise.sources.runs import complete_runs, latest_run
+
+    reasons = {r.id: r.reason for r in spark.read.parquet(latest_run(spark, f"{out}/q")).collect()}
     assert reasons == {2: "installfrom_below_1", 3: "range_reversed", 4: "credit_not_positive",
                        5: "bad_is_active", 6: "null_date"}
     again = ingest.ingest_receipts(spark, src, f"{out}/clean", f"{out}/q")
     assert sorted(map(tuple, again.collect())) == first
-    assert any(p.startswith("month=") for p in os.listdir(f"{out}/clean"))
+    # Each load is a new run; the earlier one is left in place, the newest is read.
+    runs = complete_runs(spark, f"{out}/clean")
+    assert len(runs) == 2
+    assert any(p.startswith("month=") for p in os.listdir(runs[-1].removeprefix("file:")))
 
 
 def test_schema_mismatch_fails(spark):
