@@ -212,26 +212,46 @@ def ticket_rollforward(
     start, end, gross: bool = False,
 ) -> DataFrame:
     """Per current holding: dues added in the period, opening arrears, cash paid,
-    pending dividend and closing balance ``max(added + prev_bal - paid, 0)``."""
-    def key_in(df: DataFrame, *cols) -> DataFrame:
-        return df.select(
-            F.col("group_id").alias("groupid"),
-            F.col("ticket_no").alias("tktno"),
-            F.col("ticket_suffix").alias("tkt_suffix"),
-            *cols,
-        )
+    pending dividend and closing balance ``max(added + prev_bal - paid, 0)``.
 
-    added = key_in(period_billing(tickets, auctions, start, end, gross), F.col("billed").alias("added"))
-    prev = key_in(opening_arrears(tickets, auctions, receipts, start, gross), F.col("arrears").alias("prev_bal"))
-    paid = key_in(period_receipts(tickets, receipts, start, end), "paid")
-    pend = key_in(pending_summary(tickets, auctions, receipts, end, gross), F.col("dividend").alias("dividend"))
+    Opening arrears (uncovered before ``start``) and pending dues (uncovered at
+    ``end``) come from one pass: the first covering receipt date of every auctioned
+    (ticket, instalment) decides both, in one conditional aggregate.
+    """
     k = list(TICKET_KEY)
+    start_ts = date_lit(start).cast("timestamp_ntz")
+    end_ts = day_end(end)
+    billed = billed_auctions(auctions, F.col("auctiondate") <= date_lit(end))
+    first_cover = _covered_with_date(receipts, instalment_bounds(billed, "inst"))
+    pairs = billing_keys(tickets).join(billed, "groupid").join(first_cover, [*k, "inst"], "left")
+    cover = F.col("cover_date")
+    opening = (F.col("auctiondate") < date_lit(start)) & (cover.isNull() | (cover >= start_ts))
+    pending = cover.isNull() | (cover >= end_ts)
+    per_key = pairs.groupBy(*k, "key_rows", "key_emdue", "key_pct").agg(
+        F.sum(F.when(opening, F.col("m")).otherwise(0)).alias("m_open"),
+        F.sum(F.when(opening, F.col("s")).otherwise(0)).alias("s_open"),
+        F.sum(F.when(pending, F.col("s")).otherwise(0)).alias("s_pend"),
+    )
+    prev_bal, _ = _amounts(gross, "m_open", "s_open")
+    _, pend_div = _amounts(gross, "m_open", "s_pend")
+    figures = per_key.select(*k, prev_bal.alias("prev_bal"), pend_div.alias("dividend"))
+    added = period_billing(tickets, auctions, start, end, gross).select(
+        F.col("group_id").alias("groupid"),
+        F.col("ticket_no").alias("tktno"),
+        F.col("ticket_suffix").alias("tkt_suffix"),
+        F.col("billed").alias("added"),
+    )
+    paid = period_receipts(tickets, receipts, start, end).select(
+        F.col("group_id").alias("groupid"),
+        F.col("ticket_no").alias("tktno"),
+        F.col("ticket_suffix").alias("tkt_suffix"),
+        "paid",
+    )
     rows = (
         rollforward_holdings(tickets, groups, members)
         .join(added, k, "left")
-        .join(prev, k, "left")
+        .join(figures, k, "left")
         .join(paid, k, "left")
-        .join(pend, k, "left")
     )
     a = F.coalesce(F.col("added"), F.lit(0)).cast(money(4))
     p = F.coalesce(F.col("prev_bal"), F.lit(0)).cast(money(4))
