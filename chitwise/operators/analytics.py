@@ -504,7 +504,13 @@ def fifo_receipt_allocation(receipts: DataFrame, tickets: DataFrame, groups: Dat
         "id", *TICKET_KEY, "credit_value", "date"
     ).join(first.select(*TICKET_KEY), list(TICKET_KEY), "left_semi")
     cum = running_total(rec, list(TICKET_KEY), [F.col("date"), F.col("id")], "credit_value", "c_to")
-    cum = cum.withColumn("c_from", F.col("c_to") - F.col("credit_value")).join(first, list(TICKET_KEY))
+    # Give the running cash the share's six decimals before comparing them: least() of
+    # decimal(38,2) and decimal(38,6) would otherwise round to two.
+    cum = (
+        cum.withColumn("c_to", F.col("c_to").cast("decimal(32,6)"))
+        .withColumn("c_from", (F.col("c_to") - F.col("credit_value")).cast("decimal(32,6)"))
+        .join(first, list(TICKET_KEY))
+    )
     # One instalment of slack on each side keeps quotients rounded at a boundary from
     # missing an instalment; instalments the receipt does not reach get no share.
     lo = F.greatest(F.floor(F.col("c_from") / F.col("s")).cast("int"), F.lit(1))
