@@ -114,6 +114,41 @@ def member_balance_timeseries(ledger: DataFrame) -> DataFrame:
     )
 
 
+def fees_and_advances(tickets: DataFrame, ledger: DataFrame, as_of=None, group_id: int = 0) -> DataFrame:
+    """Per current holding, from one scan and one aggregate of the ledger:
+    ``paid_interest`` (credits of ``LATE_FEE`` entries dated by ``as_of``; no cutoff
+    when it is None), ``advance_inst`` (highest instalment of a credited ``ADVANCE``
+    entry, 0 if none) and ``advance_count``.  ``group_id`` (when not 0) keeps one
+    group's holdings."""
+    from chitwise.operators.holdings import current_tickets
+
+    holds = current_tickets(tickets)
+    if group_id:
+        holds = holds.filter(F.col("groupid") == F.lit(group_id))
+    rows = distinct_entries(active_entries(ledger).filter(F.col("entry_type").isin("LATE_FEE", "ADVANCE")))
+    fee = F.col("entry_type") == "LATE_FEE"
+    if as_of is not None:
+        fee = fee & (F.col("transaction_date") < day_end(as_of))
+    adv = (F.col("entry_type") == "ADVANCE") & (F.col("credit") > 0) & F.col("inst_no").isNotNull()
+    facts = rows.groupBy(*LEDGER_KEY).agg(
+        F.sum(F.when(fee, F.coalesce(F.col("credit"), F.lit(0)))).alias("paid_interest"),
+        F.max(F.when(adv, F.col("inst_no"))).alias("advance_inst"),
+        F.count(F.when(adv, F.lit(1))).alias("advance_count"),
+    )
+    cond = [
+        holds.groupid == facts.group_id,
+        holds.memberid == facts.member_id,
+        holds.tktno == facts.ticket_no,
+        holds.tkt_suffix == facts.tkt_suffix,
+    ]
+    return holds.join(facts, cond, "left").select(
+        F.col("id").alias("holding_id"),
+        F.coalesce(F.col("paid_interest"), F.lit(0)).cast(money(2)).alias("paid_interest"),
+        F.coalesce(F.col("advance_inst"), F.lit(0)).cast("int").alias("advance_inst"),
+        F.coalesce(F.col("advance_count"), F.lit(0)).cast("bigint").alias("advance_count"),
+    )
+
+
 def interest_paid(tickets: DataFrame, ledger: DataFrame, as_of=None, group_id: int = 0) -> DataFrame:
     """Late fees already collected per current holding, from ``LATE_FEE`` entries."""
     from chitwise.operators.holdings import current_tickets

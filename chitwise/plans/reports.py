@@ -238,7 +238,7 @@ def ticket_statement(
     from chitwise.operators.auctions import group_milestones, winning_bid
     from chitwise.operators.holdings import latest_transfer
     from chitwise.operators.interest import late_interest
-    from chitwise.operators.ledger import advance_credits, interest_paid
+    from chitwise.operators.ledger import fees_and_advances
     from chitwise.operators.positions import statement_position
 
     holds = ticket_search(t, group_id, fc_no, branch_id, member_id, name_like, group_no_like, area_ids, detail=True)
@@ -248,8 +248,9 @@ def ticket_statement(
     )
     moved = latest_transfer(t.tickets, t.transfers)
     interest = late_interest(t.tickets, t.chit_groups, t.auctions, t.receipts, t.bids, as_of, now)
-    paid_fees = interest_paid(t.tickets, t.ledger_entries, as_of, group_id)
-    advance = advance_credits(t.tickets, t.ledger_entries).select("holding_id", "advance_inst")
+    ledger_facts = fees_and_advances(t.tickets, t.ledger_entries, as_of, group_id).select(
+        "holding_id", "paid_interest", "advance_inst"
+    )
     won = winning_bid(t.bids, t.auctions).select(
         F.col("group_id"), "ticket_no", "ticket_suffix", F.col("won_inst").alias("payment_due")
     )
@@ -258,8 +259,7 @@ def ticket_statement(
         .join(miles, "group_id", "left")
         .join(moved, "holding_id", "left")
         .join(interest, "holding_id", "left")
-        .join(paid_fees, "holding_id", "left")
-        .join(advance, "holding_id", "left")
+        .join(ledger_facts, "holding_id", "left")
         .join(won, ["group_id", "ticket_no", "ticket_suffix"], "left")
     )
     first_shown = F.when(F.col("shown_first_date").isNull(), F.lit(None).cast("date")).otherwise(

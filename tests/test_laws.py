@@ -161,3 +161,16 @@ def test_partitioning_does_not_change_results(spark, sf001, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert again == base
+
+
+def test_fees_and_advances_agree_with_separate_operators(spark, sf01):
+    from chitwise.operators.ledger import advance_credits, fees_and_advances, interest_paid
+
+    t = Tables(spark, sf01)
+    both = {r.holding_id: (r.paid_interest, r.advance_inst, r.advance_count)
+            for r in fees_and_advances(t.tickets, t.ledger_entries, "2025-03-31").collect()}
+    fees = {r.holding_id: r.paid_interest for r in interest_paid(t.tickets, t.ledger_entries, "2025-03-31").collect()}
+    adv = {r.holding_id: (r.advance_inst, r.advance_count) for r in advance_credits(t.tickets, t.ledger_entries).collect()}
+    assert set(both) == set(fees) == set(adv)
+    for h, (p, i, n) in both.items():
+        assert p == fees[h] and (i, n) == adv[h]
