@@ -222,12 +222,21 @@ def overlapping_receipts(receipts: DataFrame) -> DataFrame:
     rows = distinct_receipts(receipts.filter(flag("is_active"))).select(
         "id", *TICKET_KEY, "installfrom", "installto"
     )
-    spans = rows.filter(F.col("installfrom") <= F.col("installto")).select(
-        F.col("id").alias("a_id"),
-        *TICKET_KEY,
-        F.col("installfrom").alias("a_from"),
-        F.col("installto").alias("a_to"),
-        F.explode(F.sequence("installfrom", "installto")).alias("inst"),
+    # A partner can only start at or before the ticket's last receipt start, so each
+    # range is expanded no further than that: exact, and a receipt with an absurd
+    # upper bound costs no more than its ticket's real span.
+    last_start = rows.groupBy(*TICKET_KEY).agg(F.max("installfrom").alias("last_start"))
+    upper = F.least(F.col("installto"), F.col("last_start"))
+    spans = (
+        rows.join(last_start, list(TICKET_KEY))
+        .filter(F.col("installfrom") <= upper)
+        .select(
+            F.col("id").alias("a_id"),
+            *TICKET_KEY,
+            F.col("installfrom").alias("a_from"),
+            F.col("installto").alias("a_to"),
+            F.explode(F.sequence(F.col("installfrom"), upper)).alias("inst"),
+        )
     )
     starts = rows.filter(F.col("installfrom") <= F.col("installto")).select(
         F.col("id").alias("b_id"),

@@ -195,3 +195,19 @@ def test_rollforward_floor(spark):
     assert max(added + prev - paid, 0) == 0
     df = spark.createDataFrame([(m(500), m(200), m(900))], "a decimal(38,4), p decimal(38,4), c decimal(38,2)")
     assert one(df.select(F.greatest(F.col("a") + F.col("p") - F.col("c"), F.lit(0)).alias("b")), "b") == 0
+
+
+def test_overlap_with_absurd_range_stays_small(spark):
+    from chitwise.operators.analytics import overlapping_receipts
+
+    # Made-up receipts: one claims instalments 1..2,000,000,000.
+    receipts = table(spark, "receipts", [
+        dict(id=1, groupid=1, tktno=1, tkt_suffix="A", installfrom=1, installto=2_000_000_000, credit_value=m(1),
+             date=ts("2025-01-01 00:00:00")),
+        dict(id=2, groupid=1, tktno=1, tkt_suffix="A", installfrom=5, installto=6, credit_value=m(1),
+             date=ts("2025-01-02 00:00:00")),
+        dict(id=3, groupid=1, tktno=1, tkt_suffix="B", installfrom=5, installto=6, credit_value=m(1),
+             date=ts("2025-01-02 00:00:00")),
+    ])
+    rows = [tuple(r) for r in overlapping_receipts(receipts).collect()]
+    assert rows == [(1, 1, "A", 1, 2, 5, 6)]
