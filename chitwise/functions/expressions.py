@@ -137,7 +137,3 @@ def phone_key(phone: Column) -> Column:
     n = F.length(digits)
     key = F.when(n > 10, F.substring(digits, -10, 10)).otherwise(digits)
     return F.when(n >= 8, key)
-
-
-def month_start(c: Column) -> Column:
-    return F.trunc(c.cast("date"), "month")

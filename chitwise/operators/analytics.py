@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from chitwise.functions.expressions import (
     TICKET_KEY,
-    as_date,
     date_lit,
     day_end,
     day_start,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chitwise.functions.expressions import TICKET_KEY, as_date, date_lit, flag, flag_out, unset
+from chitwise.functions.expressions import TICKET_KEY, date_lit, flag, flag_out, unset
 
 MEMBER_COLUMNS = (
     "id",
@@ -86,29 +86,6 @@ def current_holdings(tickets: DataFrame, groups: DataFrame, members: DataFrame)
     )
 
 
-def key_first_holding(tickets: DataFrame) -> DataFrame:
-    """Per ticket key, the lowest-id row among ``tickets`` (already filtered by the
-    caller): its id, member and percentage, plus how many rows the key has and the
-    sum of their own instalments.  Split keys report each suffix apart."""
-    first = F.min_by(F.struct("id", "memberid", "tkt_percentage"), F.col("id"))
-    return (
-        tickets.groupBy(*TICKET_KEY)
-        .agg(
-            first.alias("f"),
-            F.count(F.lit(1)).alias("key_rows"),
-            F.sum("emdue").alias("key_emdue"),
-        )
-        .select(
-            *TICKET_KEY,
-            F.col("f.id").alias("first_id"),
-            F.col("f.memberid").alias("first_member"),
-            F.col("f.tkt_percentage").alias("key_pct"),
-            "key_rows",
-            "key_emdue",
-        )
-    )
-
-
 def _lowest_id_transfer(transfers: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys``, the active transfer with the lowest id."""
     pick = F.min_by(F.struct("id", "newmem_joiningdate"), F.col("id"))
@@ -240,12 +217,3 @@ def latest_transfer(tickets: DataFrame, transfers: DataFrame) -> DataFrame:
             F.when(F.col("hit"), F.col("transfer_date")).alias("transfer_date"),
         )
     )
-
-
-def member_exists(tickets: DataFrame, members: DataFrame) -> DataFrame:
-    """Keep tickets rows whose member has at least one members row."""
-    return tickets.join(members.select(F.col("id").alias("memberid")), "memberid", "left_semi")
-
-
-def as_of_or_none(value):
-    return as_date(value)

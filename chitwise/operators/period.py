@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from chitwise.functions.expressions import (
     TICKET_KEY,
-    as_date,
     date_lit,
     day_end,
     day_start,
@@ -27,7 +26,6 @@ from chitwise.functions.expressions import (
     money,
 )
 from chitwise.operators.auctions import active_auctions
-from chitwise.operators.holdings import latest_members
 from chitwise.operators.schedule import active_receipts, coverage, distinct_receipts, instalment_bounds
 
 
@@ -360,22 +358,3 @@ def _covered_with_date(receipts: DataFrame, bounds: DataFrame) -> DataFrame:
         .groupBy(*TICKET_KEY, "inst")
         .agg(F.min("date").alias("cover_date"))
     )
-
-
-def member_area_active(members: DataFrame) -> DataFrame:
-    return latest_members(members).select(
-        F.col("id").alias("member_id"), "area_id", flag_out("is_active").alias("member_active")
-    )
-
-
-__all__ = [
-    "as_date",
-    "billing_keys",
-    "monthly_rollforward",
-    "opening_arrears",
-    "pending_summary",
-    "period_billing",
-    "period_receipts",
-    "ticket_rollforward",
-    "ticket_status",
-]
