@@ -36,7 +36,8 @@ def running_total(
     df: DataFrame, keys: list[str], order: list[Column], value: str, name: str = "running"
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same ``keys`` up to and
-    including this one in ``order`` (a total order within each key).
+    including this one in ``order`` (ascending column expressions forming a total
+    order within each key; negate a numeric column to order it descending).
 
     A plain window partitioned by the keys would put every row of a key in one task;
     here rows are range-partitioned by (keys, order), so a key with a huge share of
@@ -53,10 +54,12 @@ def running_total(
     part_sums = staged.groupBy(*keys, "__part").agg(F.sum(value).alias("__ps"))
     before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_sums.select(*keys, "__part", F.sum("__ps").over(before).alias("__off"))
-    out = with_local.join(offsets, [*keys, "__part"]).withColumn(
-        name, F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local")
-    )
-    return out.drop("__part", "__local", "__off", *[f"__r{i}" for i in range(len(order))])
+    # Keys may be null (a group of their own), so match them null-safely.
+    off = offsets.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.col("__part").alias("__p"), "__off")
+    cond = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)] + [F.col("__part") == F.col("__p")]
+    out = with_local.join(off, cond).withColumn(name, F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local"))
+    return out.drop("__part", "__p", "__local", "__off", *[f"__k{i}" for i in range(len(keys))],
+                    *[f"__r{i}" for i in range(len(order))])
 
 
 def top_k_per_group(

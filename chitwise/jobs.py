@@ -608,3 +608,12 @@ def auction_discount_forecast(spark: SparkSession, root: str, as_of=AS_OF) -> Da
 
     t = _t(spark, root)
     return models.auction_discount_forecast(t.auctions, t.bids, t.chit_groups, as_of)
+
+
+def collector_visit_list(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Per collector, holdings in arrears at ``as_of`` ranked by amount owed."""
+    from chitwise.operators import analytics, arrears
+
+    t = _t(spark, root)
+    arr = arrears.ticket_arrears(t.estimates, t.tickets, t.chit_groups, t.receipts, t.ledger_entries, as_of)
+    return analytics.collector_visit_list(arr, t.tickets, t.chit_groups, t.members)

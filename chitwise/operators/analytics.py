@@ -718,3 +718,34 @@ def _overlap_ids(receipts: DataFrame) -> DataFrame:
     pairs = overlapping_receipts(receipts)
     ids = pairs.select(F.col("id_a").alias("id")).union(pairs.select(F.col("id_b").alias("id"))).distinct()
     return ids.agg(F.count(F.lit(1)).alias("overlap"))
+
+
+def collector_visit_list(arrears: DataFrame, tickets: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
+    """Per collector, the holdings in arrears ranked by what they owe (largest first,
+    ties by holding id), with the member's name, phone and area to plan visits.
+
+    ``arrears`` is ``ticket_arrears`` at the report date.  The rank within a collector
+    is a running count over a range-partitioned order, so a collector with a huge
+    share of the holdings is numbered by several tasks.
+    """
+    m = _member_attr(
+        members, F.col("fcno").alias("fc_no"), F.col("name").alias("member_name"),
+        F.col("mapped_phone").alias("phone"), "area_id",
+    )
+    h = tickets.select(
+        F.col("id").alias("holding_id"), F.col("groupid").alias("group_id"), F.col("memberid").alias("member_id"),
+        F.col("tktno").alias("ticket_no"), F.col("tkt_suffix").alias("ticket_suffix"),
+    )
+    g = groups.select(F.col("id").alias("group_id"), F.col("groupno").alias("group_no"))
+    owing = (
+        arrears.filter(F.col("arrear") > 0)
+        .join(h, "holding_id")
+        .join(m, "member_id", "left")
+        .join(g, "group_id", "left")
+        .withColumn("one", F.lit(1))
+    )
+    ranked = running_total(owing, ["fc_no"], [-F.col("arrear"), F.col("holding_id")], "one", "visit_rank")
+    return ranked.select(
+        "fc_no", F.col("visit_rank").cast("bigint").alias("visit_rank"), "holding_id", "group_id", "group_no",
+        "ticket_no", "ticket_suffix", "member_id", "member_name", "phone", "area_id", "arrear",
+    )

@@ -22,7 +22,6 @@ from chitwise.functions.expressions import (
     day_end,
     day_start,
     flag,
-    flag_out,
     money,
 )
 from chitwise.operators.auctions import active_auctions
