@@ -43,21 +43,22 @@ def billing_keys(tickets: DataFrame) -> DataFrame:
 
 
 def billed_auctions(auctions: DataFrame, cond) -> DataFrame:
-    """Per (group, instalment) of active auctions meeting ``cond``: the number of
-    (A, B) combinations ``m`` and the dividends ``s`` they carry."""
+    """Per (group, instalment, auction date) of active auctions meeting ``cond``: the
+    number of (A, B) combinations ``m`` and the dividends ``s`` they carry."""
     divs = (
         active_auctions(auctions)
         .groupBy("groupid", F.col("dividend_for").alias("installno"))
         .agg(F.count(F.lit(1)).alias("n_b"), F.sum(F.coalesce(F.col("dividend"), F.lit(0))).alias("s_b"))
     )
     a = active_auctions(auctions).filter(cond).select("groupid", "installno", "auctiondate")
+    # Kept apart by date too: two active auctions of one instalment held on different
+    # days each count in their own period.
     return (
         a.join(divs, ["groupid", "installno"], "left")
-        .groupBy("groupid", F.col("installno").alias("inst"))
+        .groupBy("groupid", F.col("installno").alias("inst"), "auctiondate")
         .agg(
             F.sum(F.coalesce(F.col("n_b"), F.lit(1))).alias("m"),
             F.sum(F.coalesce(F.col("s_b"), F.lit(0))).alias("s"),
-            F.min("auctiondate").alias("auctiondate"),
         )
     )
 
@@ -285,7 +286,7 @@ def monthly_rollforward(
     after = dt.date(year + 1, 1, 1)
     m0 = year * 12
     keys = billing_keys(tickets)
-    billed_m, div_unused = _amounts(gross)
+    billed_m = _amounts(gross)[0]
 
     # Dues added: auctions held in the month, per group and month.
     in_year = (F.col("auctiondate") >= date_lit(first)) & (F.col("auctiondate") < date_lit(after))

@@ -211,3 +211,18 @@ def test_overlap_with_absurd_range_stays_small(spark):
     ])
     rows = [tuple(r) for r in overlapping_receipts(receipts).collect()]
     assert rows == [(1, 1, "A", 1, 2, 5, 6)]
+
+
+def test_same_instalment_auctioned_twice_counts_in_each_period(spark):
+    # Made-up auctions: instalment 3 has two active auctions, one before the period
+    # and one inside it; each bills in its own period.
+    tickets = table(spark, "tickets", [dict(id=1, groupid=1, memberid=1, tktno=1, tkt_suffix="A",
+                                          tkt_percentage=m(100), emdue=m(100), active_tkt=1)])
+    auctions = table(spark, "auctions", [
+        dict(id=1, groupid=1, installno=3, auctiondate=d("2024-12-15"), dividend=m(0), dividend_for=4),
+        dict(id=2, groupid=1, installno=3, auctiondate=d("2025-02-15"), dividend=m(0), dividend_for=4),
+    ])
+    receipts = table(spark, "receipts", [])
+    billed = period.period_billing(tickets, auctions, "2025-01-01", "2025-03-31").collect()[0]
+    opening = period.opening_arrears(tickets, auctions, receipts, "2025-01-01").collect()[0]
+    assert billed.billed == Decimal("100") and opening.arrears == Decimal("100")
