@@ -26,6 +26,8 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def current_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Current active holdings with their group and the member's latest version."""
+
     from chitwise.operators import holdings
 
     t = _t(spark, root)
@@ -33,6 +35,8 @@ def current_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holders_as_of(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Holding rows that held each ticket on ``as_of``, transfers resolved."""
+
     from chitwise.operators import holdings
 
     t = _t(spark, root)
@@ -40,6 +44,8 @@ def holders_as_of(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def ownership_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity period of every active holding row (a history of ticket ownership)."""
+
     from chitwise.operators import holdings
 
     t = _t(spark, root)
@@ -47,6 +53,8 @@ def ownership_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_transfer(spark: SparkSession, root: str) -> DataFrame:
+    """Flags the current holding matched by the newest transfer of the whole table."""
+
     from chitwise.operators import holdings
 
     t = _t(spark, root)
@@ -57,12 +65,16 @@ def latest_transfer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_balance(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Running-account balance per holding key at ``as_of``."""
+
     from chitwise.operators import ledger
 
     return ledger.ledger_balance(_t(spark, root).ledger_entries, as_of)
 
 
 def unallocated_balance(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Member-level balances of members with a started ticket, per active area."""
+
     from chitwise.operators import arrears
 
     t = _t(spark, root)
@@ -70,12 +82,16 @@ def unallocated_balance(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
 
 
 def member_balance_timeseries(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end running balance of each member over all its entries."""
+
     from chitwise.operators import ledger
 
     return ledger.member_balance_timeseries(_t(spark, root).ledger_entries)
 
 
 def interest_paid(spark: SparkSession, root: str, as_of=AS_OF, group_id: int = 0) -> DataFrame:
+    """Late fees already collected per current holding."""
+
     from chitwise.operators import ledger
 
     t = _t(spark, root)
@@ -83,6 +99,8 @@ def interest_paid(spark: SparkSession, root: str, as_of=AS_OF, group_id: int = 0
 
 
 def advance_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Instalment up to which each current holding has an advance credited."""
+
     from chitwise.operators import ledger
 
     t = _t(spark, root)
@@ -93,6 +111,8 @@ def advance_credits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpaid_instalments(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Scheduled instalments due by ``as_of`` that no receipt covers, per holding."""
+
     from chitwise.operators import schedule
 
     t = _t(spark, root)
@@ -100,6 +120,8 @@ def unpaid_instalments(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
 
 
 def instalment_split(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Unpaid gross dues, net dues and the dividend between them, per holding."""
+
     from chitwise.operators import schedule
 
     t = _t(spark, root)
@@ -116,6 +138,8 @@ def overdue_fee(
     prized_rate=Decimal("0.24"),
     unprized_rate=Decimal("0.12"),
 ) -> DataFrame:
+    """Late fee on each unpaid instalment at ``as_of``."""
+
     from chitwise.operators import interest, schedule
 
     t = _t(spark, root)
@@ -124,6 +148,8 @@ def overdue_fee(
 
 
 def ticket_arrears(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Unpaid net dues less the ledger balance, floored at zero, per holding."""
+
     from chitwise.operators import arrears
 
     t = _t(spark, root)
@@ -131,18 +157,24 @@ def ticket_arrears(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def receipt_totals(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Cash, highest instalment covered and receipt count per ticket key."""
+
     from chitwise.operators import schedule
 
     return schedule.receipt_totals(_t(spark, root).receipts, as_of)
 
 
 def payout_totals(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Prize money paid per ticket key up to ``as_of``."""
+
     from chitwise.operators import schedule
 
     return schedule.payout_totals(_t(spark, root).payouts, as_of)
 
 
 def late_interest(spark: SparkSession, root: str, as_of=AS_OF, now=NOW) -> DataFrame:
+    """Days late and late interest per current holding."""
+
     from chitwise.operators import interest
 
     t = _t(spark, root)
@@ -153,6 +185,8 @@ def late_interest(spark: SparkSession, root: str, as_of=AS_OF, now=NOW) -> DataF
 
 
 def winning_bid(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The prized bid of each ticket key, optionally cut off at ``as_of``."""
+
     from chitwise.operators import auctions
 
     t = _t(spark, root)
@@ -160,18 +194,24 @@ def winning_bid(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def dividend_horizon(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Highest instalment funded by a dividend of the auctions held, per group."""
+
     from chitwise.operators import auctions
 
     return auctions.dividend_horizon(_t(spark, root).auctions, as_of)
 
 
 def applied_dividend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Dividend applied to instalments already auctioned, per group."""
+
     from chitwise.operators import auctions
 
     return auctions.applied_dividend(_t(spark, root).auctions, as_of)
 
 
 def prepaid_dividend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Dividend share on instalments paid beyond the dividend horizon, per ticket key."""
+
     from chitwise.operators import auctions
 
     t = _t(spark, root)
@@ -179,6 +219,8 @@ def prepaid_dividend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def unclaimed_dividend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Dividend share on auctioned instalments no receipt covers yet, per ticket key."""
+
     from chitwise.operators import auctions
 
     t = _t(spark, root)
@@ -186,6 +228,8 @@ def unclaimed_dividend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
 
 
 def auction_register(spark: SparkSession, root: str) -> DataFrame:
+    """Auction results per group and instalment: auction, dividend, winner, bids."""
+
     from chitwise.operators import auctions
 
     t = _t(spark, root)
@@ -193,6 +237,8 @@ def auction_register(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """First and last auction of each group and the dates a statement shows."""
+
     from chitwise.operators import auctions
 
     t = _t(spark, root)
@@ -211,6 +257,8 @@ def area_outstanding(
     unprized_rate=Decimal("0.12"),
     branch_id: int = 0,
 ) -> DataFrame:
+    """Outstanding dues report per active area at ``as_of``."""
+
     from chitwise.plans import reports
 
     return reports.area_outstanding(_t(spark, root), as_of, mode, prized_rate, unprized_rate, branch_id)
@@ -225,12 +273,16 @@ def area_collections(
     area_ids=None,
     branch_id: int = 0,
 ) -> DataFrame:
+    """Collections report per active area for a period."""
+
     from chitwise.plans import reports
 
     return reports.area_collections(_t(spark, root), start, end, gross, area_ids, branch_id)
 
 
 def monthly_rollforward_series(spark: SparkSession, root: str, year: int = 2024, gross: bool = False) -> DataFrame:
+    """Month-by-month area roll-forward for a year."""
+
     from chitwise.plans import reports
 
     return reports.monthly_rollforward_series(_t(spark, root), year, gross)
@@ -239,18 +291,24 @@ def monthly_rollforward_series(spark: SparkSession, root: str, year: int = 2024,
 def group_position(
     spark: SparkSession, root: str, as_of=AS_OF, branch_id: int = 0, offset: int = 0, limit: int | None = None
 ) -> DataFrame:
+    """Paged debit, credit and dividend position per eligible group."""
+
     from chitwise.plans import reports
 
     return reports.group_position(_t(spark, root), as_of, branch_id, offset, limit)
 
 
 def ticket_statement(spark: SparkSession, root: str, as_of=AS_OF, now=NOW, long_label: bool = True, **filters) -> DataFrame:
+    """Statement per current ticket with optional filters."""
+
     from chitwise.plans import reports
 
     return reports.ticket_statement(_t(spark, root), as_of, now, long_label, **filters)
 
 
 def ticket_search(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Current holdings narrowed by optional filters."""
+
     from chitwise.plans import reports
 
     return reports.ticket_search(_t(spark, root), **filters)
@@ -260,6 +318,8 @@ def ticket_search(spark: SparkSession, root: str, **filters) -> DataFrame:
 
 
 def period_billing(spark: SparkSession, root: str, start=PERIOD_START, end=AS_OF, gross: bool = False) -> DataFrame:
+    """Dues billed per ticket key for auctions held in a period."""
+
     from chitwise.operators import period
 
     t = _t(spark, root)
@@ -267,6 +327,8 @@ def period_billing(spark: SparkSession, root: str, start=PERIOD_START, end=AS_OF
 
 
 def opening_arrears(spark: SparkSession, root: str, start=PERIOD_START, gross: bool = False) -> DataFrame:
+    """Dues auctioned before a period and still unpaid at its start, per ticket key."""
+
     from chitwise.operators import period
 
     t = _t(spark, root)
@@ -274,6 +336,8 @@ def opening_arrears(spark: SparkSession, root: str, start=PERIOD_START, gross: b
 
 
 def period_receipts(spark: SparkSession, root: str, start=PERIOD_START, end=AS_OF) -> DataFrame:
+    """Cash received in a period per ticket key with a current holder."""
+
     from chitwise.operators import period
 
     t = _t(spark, root)
@@ -281,6 +345,8 @@ def period_receipts(spark: SparkSession, root: str, start=PERIOD_START, end=AS_O
 
 
 def pending_summary(spark: SparkSession, root: str, end=AS_OF, gross: bool = False) -> DataFrame:
+    """Unpaid auctioned instalments at a period end per ticket key, with a range label."""
+
     from chitwise.operators import period
 
     t = _t(spark, root)
@@ -288,6 +354,8 @@ def pending_summary(spark: SparkSession, root: str, end=AS_OF, gross: bool = Fal
 
 
 def ticket_status(spark: SparkSession, root: str, end=AS_OF) -> DataFrame:
+    """Finished, Prized or Not Prized per current holding at a period end."""
+
     from chitwise.operators import period
 
     t = _t(spark, root)
@@ -295,6 +363,8 @@ def ticket_status(spark: SparkSession, root: str, end=AS_OF) -> DataFrame:
 
 
 def ticket_rollforward(spark: SparkSession, root: str, start=PERIOD_START, end=AS_OF, gross: bool = False) -> DataFrame:
+    """Dues added, opening arrears, cash and closing balance per current holding."""
+
     from chitwise.operators import period
 
     t = _t(spark, root)
@@ -307,12 +377,16 @@ def ticket_rollforward(spark: SparkSession, root: str, start=PERIOD_START, end=A
 
 
 def eligible_groups(spark: SparkSession, root: str, branch_id: int = 0) -> DataFrame:
+    """Groups eligible for position reports."""
+
     from chitwise.operators import positions
 
     return positions.eligible_groups(_t(spark, root).chit_groups, branch_id)
 
 
 def ticket_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Debit, credit and dividend position per active holding in an active group."""
+
     from chitwise.operators import positions
 
     t = _t(spark, root)
@@ -322,6 +396,8 @@ def ticket_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def statement_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Statement-style position per current holding."""
+
     from chitwise.operators import positions
 
     t = _t(spark, root)
@@ -338,6 +414,8 @@ def _unpaid(t: Tables, as_of) -> DataFrame:
 
 
 def arrears_aging(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Unpaid instalments by age bucket and area."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -345,6 +423,8 @@ def arrears_aging(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def collection_efficiency(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Net dues scheduled against cash collected per area and month."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -352,6 +432,8 @@ def collection_efficiency(spark: SparkSession, root: str, year: int = 2024) -> D
 
 
 def defaulter_list(spark: SparkSession, root: str, as_of=AS_OF, min_unpaid: int = 3) -> DataFrame:
+    """Current holdings with at least ``min_unpaid`` unpaid instalments."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -359,6 +441,8 @@ def defaulter_list(spark: SparkSession, root: str, as_of=AS_OF, min_unpaid: int
 
 
 def prized_defaulters(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Holdings that won and then left later instalments unpaid."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -366,6 +450,8 @@ def prized_defaulters(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def payout_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Prize money paid to each winning ticket against what it is owed."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -373,12 +459,16 @@ def payout_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overlapping_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of active receipts of one ticket that share an instalment."""
+
     from chitwise.operators import analytics
 
     return analytics.overlapping_receipts(_t(spark, root).receipts)
 
 
 def member_portfolio(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """One profile row per member with current holdings."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -388,6 +478,8 @@ def member_portfolio(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def group_lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Auctions held, progress, discounts, dividends, prizes and cash per group."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -395,6 +487,8 @@ def group_lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def auction_discount_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Winning discount ratios by group size, chit value and stage."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -402,6 +496,8 @@ def auction_discount_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cash_flow_forecast(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Expected net instalment inflow per future month."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -409,6 +505,8 @@ def cash_flow_forecast(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
 
 
 def collector_workload(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Unpaid holdings, members, instalments and dues per collector."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -416,6 +514,8 @@ def collector_workload(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
 
 
 def top_overdue_members(spark: SparkSession, root: str, as_of=AS_OF, k: int = 10) -> DataFrame:
+    """Top ``k`` members by unpaid net dues in each branch."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -423,6 +523,8 @@ def top_overdue_members(spark: SparkSession, root: str, as_of=AS_OF, k: int = 10
 
 
 def group_directory(spark: SparkSession, root: str) -> DataFrame:
+    """All groups in natural group-number order."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -430,12 +532,16 @@ def group_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticket_labels(spark: SparkSession, root: str, long_label: bool = True) -> DataFrame:
+    """Printable label per current holding."""
+
     from chitwise.operators import analytics
 
     return analytics.ticket_labels(_t(spark, root).tickets, long_label)
 
 
 def branch_dashboard(spark: SparkSession, root: str, start=PERIOD_START, end=AS_OF) -> DataFrame:
+    """Groups, holdings, members, period collections and arrears per branch."""
+
     from chitwise.operators import analytics, arrears
 
     t = _t(spark, root)
@@ -444,6 +550,8 @@ def branch_dashboard(spark: SparkSession, root: str, start=PERIOD_START, end=AS_
 
 
 def fifo_receipt_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticket's cash allocated to its instalments oldest first."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -451,6 +559,8 @@ def fifo_receipt_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate payment-delay quantiles per area."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -458,6 +568,8 @@ def payment_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_payers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts and approximate distinct payers per area and month."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -465,6 +577,8 @@ def distinct_payers_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, root: str, fraction: float = 0.02, seed: int = 42) -> DataFrame:
+    """Repeatable random sample of receipts at a fixed fraction."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -472,6 +586,8 @@ def audit_sample(spark: SparkSession, root: str, fraction: float = 0.02, seed: i
 
 
 def late_entry_audit(spark: SparkSession, root: str, max_lag_days: int = 7) -> DataFrame:
+    """Receipts and ledger entries keyed in long after their business date."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -479,6 +595,8 @@ def late_entry_audit(spark: SparkSession, root: str, max_lag_days: int = 7) -> D
 
 
 def current_members(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of each member with its version count."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -486,6 +604,8 @@ def current_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows failing each data check per raw table."""
+
     from chitwise.operators import analytics
 
     t = _t(spark, root)
@@ -493,6 +613,8 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interest_outstanding(spark: SparkSession, root: str, as_of=AS_OF, now=NOW) -> DataFrame:
+    """Late interest charged but not yet collected per current holding."""
+
     from pyspark.sql import functions as F
 
     from chitwise.functions.expressions import money
@@ -513,6 +635,8 @@ def interest_outstanding(spark: SparkSession, root: str, as_of=AS_OF, now=NOW) -
 
 
 def household_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Members linked into households by shared phone numbers."""
+
     from chitwise.operators import households
 
     return households.household_clusters(_t(spark, root).members)
@@ -533,6 +657,8 @@ def ingest_receipts(spark: SparkSession, root: str, clean_path: str | None = Non
 def ingest_ledger_entries(
     spark: SparkSession, root: str, clean_path: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
+    """Load the running-account export of ``root`` as a clean, validated table."""
+
     from chitwise.session import scratch_path
     from chitwise.sources import ingest
     from chitwise.sources.tables import table_path
@@ -543,6 +669,8 @@ def ingest_ledger_entries(
 
 
 def report_snapshots(spark: SparkSession, root: str, year: int = 2024, table_path: str | None = None, **kw) -> DataFrame:
+    """Month-end snapshots of the outstanding report written to a report table."""
+
     from chitwise.plans import publish
     from chitwise.session import scratch_path
 
@@ -553,6 +681,8 @@ def report_snapshots(spark: SparkSession, root: str, year: int = 2024, table_pat
 def report_export(
     spark: SparkSession, root: str, report: str = "area_outstanding", out_dir: str | None = None, **params
 ) -> DataFrame:
+    """Run an area report and write it in report order as a new run folder."""
+
     from chitwise.plans import publish
     from chitwise.session import scratch_path
 
@@ -595,6 +725,8 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_risk_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Risk that each current holding's next instalment stays unpaid 30 days."""
+
     from chitwise.operators import models
 
     t = _t(spark, root)
@@ -604,6 +736,8 @@ def default_risk_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
 
 
 def auction_discount_forecast(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Forecast of each running group's next winning discount ratio."""
+
     from chitwise.operators import models
 
     t = _t(spark, root)
