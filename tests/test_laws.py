@@ -174,3 +174,15 @@ def test_fees_and_advances_agree_with_separate_operators(spark, sf01):
     assert set(both) == set(fees) == set(adv)
     for h, (p, i, n) in both.items():
         assert p == fees[h] and (i, n) == adv[h]
+
+
+@pytest.mark.parametrize("partitions", ["1", "5", "17"])
+def test_ranked_report_does_not_depend_on_partitioning(spark, sf01, partitions):
+    base = sorted(tuple(r) for r in jobs.group_position(spark, sf01).collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        again = sorted(tuple(r) for r in jobs.group_position(spark, sf01).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert again == base
