@@ -226,3 +226,23 @@ def test_same_instalment_auctioned_twice_counts_in_each_period(spark):
     billed = period.period_billing(tickets, auctions, "2025-01-01", "2025-03-31").collect()[0]
     opening = period.opening_arrears(tickets, auctions, receipts, "2025-01-01").collect()[0]
     assert billed.billed == Decimal("100") and opening.arrears == Decimal("100")
+
+
+def test_holder_rule_one_keeps_former_holder_before_a_later_exit(spark):
+    # Made-up transfers: the lowest-id transfer on the ticket is undated, and another
+    # one away from the former holder is dated after the report date.
+    tickets = table(spark, "tickets", [
+        dict(id=1, groupid=1, memberid=10, tktno=4, tkt_suffix="A", tkt_percentage=m(100), emdue=m(1), active_tkt=0),
+        dict(id=2, groupid=1, memberid=20, tktno=4, tkt_suffix="A", tkt_percentage=m(100), emdue=m(1), active_tkt=1),
+    ])
+    transfers = table(spark, "transfers", [
+        dict(id=5, group_member_id=1, groupid=1, old_tktno=4, tkt_suffix="A", newmember_id=20, newmem_joiningdate=None),
+        dict(id=6, group_member_id=1, groupid=1, old_tktno=4, tkt_suffix="A", newmember_id=20,
+             newmem_joiningdate=d("2025-06-01")),
+    ])
+    kept = {r.holding_id for r in holdings.holders_as_of(tickets, transfers, "2025-03-31").collect()}
+    assert kept == {1}
+    later = {r.holding_id for r in holdings.holders_as_of(tickets, transfers, "2025-07-01").collect()}
+    # After the exit date there is no exit any more; the undated first transfer leaves
+    # the former holder unexplained (rule 2) and the new holder has no dated join.
+    assert later == {2}
