@@ -246,3 +246,17 @@ def test_holder_rule_one_keeps_former_holder_before_a_later_exit(spark):
     # After the exit date there is no exit any more; the undated first transfer leaves
     # the former holder unexplained (rule 2) and the new holder has no dated join.
     assert later == {2}
+
+
+def test_overdue_fee_prized_rate_after_payout(spark):
+    # Made-up: the ticket was paid its prize for instalment 3; instalment 5 is 30 days
+    # overdue: 1000 * 0.24 * 30 / 365 = 19.726 -> 19.73 -> 20.
+    unpaid = spark.createDataFrame(
+        [(1, 1, 1, "A", 5, d("2025-03-01"), m(1000), "Y"), (1, 1, 1, "A", 3, d("2025-03-01"), m(1000), "Y")],
+        "holding_id long, group_id long, ticket_no int, ticket_suffix string, inst_no int, due_date date,"
+        " gross_share decimal(38,4), late_opt string",
+    )
+    payouts = table(spark, "payouts", [dict(groupid=1, tktno=1, tkt_suffix="A", installment_no=3,
+                                          debit_value=m(5000), date=ts("2025-01-10 00:00:00"))])
+    got = {r.inst_no: (r.rate, r.fee) for r in interest.overdue_fee(unpaid, payouts, "2025-03-31").collect()}
+    assert got == {5: (Decimal("0.2400"), Decimal("20.00")), 3: (Decimal("0.1200"), Decimal("10.00"))}
