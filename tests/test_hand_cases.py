@@ -260,3 +260,26 @@ def test_overdue_fee_prized_rate_after_payout(spark):
                                           debit_value=m(5000), date=ts("2025-01-10 00:00:00"))])
     got = {r.inst_no: (r.rate, r.fee) for r in interest.overdue_fee(unpaid, payouts, "2025-03-31").collect()}
     assert got == {5: (Decimal("0.2400"), Decimal("20.00")), 3: (Decimal("0.1200"), Decimal("10.00"))}
+
+
+def test_late_interest_prized_branch(spark):
+    # Made-up: the ticket won instalment 2.  Instalment 3 (auctioned 1 Jan) is paid by a
+    # receipt ending at 3 on 31 Jan: 30 days at the prized 24%.  Instalment 4 (1 Feb)
+    # has no receipt: it runs to as_of (31 Mar), 58 days at 24%.
+    # Per instalment: 20000 * 100% / 20 = 1000; 1000 * 0.24 / 365 * 30 = 19.73 and
+    # * 58 = 38.14.
+    tickets = table(spark, "tickets", [dict(id=1, groupid=1, memberid=1, tktno=1, tkt_suffix="A",
+                                          tkt_percentage=m(100), emdue=m(1000), active_tkt=1,
+                                          pm_late_fee_perc=m(24), npm_late_fee_perc=m(12))])
+    groups = table(spark, "chit_groups", [dict(id=1, groupno="1/A", emdue=m(1000), amount=m(20000), duration=20)])
+    auctions = table(spark, "auctions", [
+        dict(id=12, groupid=1, installno=2, auctiondate=d("2025-04-15"), dividend_for=3),
+        dict(id=13, groupid=1, installno=3, auctiondate=d("2025-01-01"), dividend_for=4),
+        dict(id=14, groupid=1, installno=4, auctiondate=d("2025-02-01"), dividend_for=5),
+    ])
+    receipts = table(spark, "receipts", [dict(id=5, groupid=1, tktno=1, tkt_suffix="A", installfrom=3, installto=3,
+                                            credit_value=m(1000), date=ts("2025-01-31 15:00:00"))])
+    bids = table(spark, "bids", [dict(auctionentryid=12, groupid=1, tktno=1, tkt_suffix="A", installno=2,
+                                    is_prizedmember=1, maxaucdisc=m(100))])
+    r = interest.late_interest(tickets, groups, auctions, receipts, bids, "2025-03-31", "2025-06-30").collect()[0]
+    assert r.total_days == 30 + 58 and r.total_interest == Decimal("19.73") + Decimal("38.14")
