@@ -283,3 +283,15 @@ def test_late_interest_prized_branch(spark):
                                     is_prizedmember=1, maxaucdisc=m(100))])
     r = interest.late_interest(tickets, groups, auctions, receipts, bids, "2025-03-31", "2025-06-30").collect()[0]
     assert r.total_days == 30 + 58 and r.total_interest == Decimal("19.73") + Decimal("38.14")
+
+
+def test_single_instalment_label_and_short_ticket_label(spark):
+    from chitwise.operators.analytics import ticket_labels
+
+    tickets, groups, _, receipts = _unpaid_setup(spark)
+    auctions = table(spark, "auctions", [dict(id=13, groupid=1, installno=3, auctiondate=d("2025-03-01"),
+                                              dividend=m(10), dividend_for=4)])
+    pend = period.pending_summary(tickets, auctions, receipts, "2025-05-31").collect()[0]
+    assert (pend.min_inst, pend.max_inst, pend.label) == (3, 3, "3")
+    assert [r.label for r in ticket_labels(tickets, long_label=False).collect()] == ["3"]
+    assert [r.label for r in ticket_labels(tickets).collect()] == ["3 - A / 100.00%"]
