@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the reports are tuned for.  Adaptive execution re-plans joins from runtime
 # sizes (small sides become broadcasts only after their size is measured), coalesces
@@ -45,23 +45,38 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables and streaming state.
 
-    Jobs that cut lineage or keep streaming state write below it.  When the setting is
-    absent (a local session) a folder is created under the system temporary folder and
-    recorded in the session, so every later call agrees.
+    It is the one named by ``spark.checkpoint.dir``, else the one given to
+    ``SparkContext.setCheckpointDir``.  A local session without either gets a folder
+    under the system temporary folder; on a cluster that would be invisible to the
+    executors, so there the job stops with an error before any work starts.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="chitwise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chitwise-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the checkpoint folder for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
