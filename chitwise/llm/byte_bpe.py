@@ -4,10 +4,10 @@ Texts are cut into words (pre-tokens) with their positions.  The words of the wh
 corpus are shuffled together, every distinct one is encoded once, and its ids go back to
 where it occurred, to be put in order by position.
 
-Positions travel packed: texts are taken in blocks of bounded size, and a block sends one
-row for each of its distinct words, with all places where the word stands.  That keeps the
-shuffle at a fraction of the text's size.  Words that fill a good part of a block are dealt
-over several tasks, each of which encodes them once.
+Everything travels packed, because a row for every word would be many times the text.
+Texts are taken in blocks of bounded size.  A block sends its distinct words in one bundle
+per word bucket, and one more bundle with the positions, as word numbers in text order.
+A word has one row per block at most, so frequent words do not crowd a task.
 """
 
 from __future__ import annotations
@@ -16,23 +16,23 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 8 << 20
-FREQUENT = 1e-3  # share of a block's words from which a word is dealt over SPREAD tasks
-SPREAD = 64
-PIECES = "block long, salt long, word string, places binary, texts array<bigint>, counts array<int>"
-SPELLED = "block long, places binary, ids binary, texts array<bigint>, counts array<int>"
+BLOCK_CHARS = 16 << 20
+KNOWN_WORDS = 1 << 20  # distinct words that a task remembers at a time
+BUNDLES = "block long, bucket int, words binary, places binary, texts array<bigint>, counts array<int>"
 
 
 def read_file(path: str) -> bytes:
@@ -57,19 +57,19 @@ def default_rank_file() -> str:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Ascending positions as gaps, in the smallest width that holds them."""
-    gaps = np.diff(numbers, prepend=0)
-    width = next(w for w in (1, 2, 4) if gaps.max(initial=0) < 1 << (8 * w))
-    return bytes([width]) + gaps.astype(f"<u{width}").tobytes()
+    """Compress unsigned numbers, their low bytes first and apart from the high ones."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64))
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (block, word, places) for each distinct word of a block of texts, and one row
-    without a word that lists the block's texts and how many words each has."""
+def _bundles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each block of texts a row per bucket with its distinct words there, and one
+    row with the number of the word at every position."""
     split = regex.compile(SPLIT)
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
@@ -78,53 +78,59 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while at < len(keys):
             words, counts, size, first = [], [], 0, at
             while at < len(keys) and (size < BLOCK_CHARS or at == first):
-                found = split.findall(texts[at].as_py() or "")
+                text = texts[at].as_py() or ""
+                found = split.findall(text)
                 words += found
                 counts.append(len(found))
-                size += sum(map(len, found))
+                size += len(text)
                 at += 1
             codes, distinct = pd.factorize(np.array(words, dtype=object))
-            order = np.argsort(codes, kind="stable")
-            n = len(distinct)
-            times = np.bincount(codes, minlength=n)
-            ends = np.cumsum(times)
-            places = [_pack(order[a:b]) for a, b in zip(ends - times, ends)]
-            salt = np.where(times > FREQUENT * len(words), block % SPREAD, 0)
+            del words
+            common = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+            number = np.empty(len(distinct), np.int64)
+            number[common] = np.arange(len(distinct))  # frequent words get small numbers
+            distinct = distinct[common]
+            bucket = (pd.util.hash_array(distinct, categorize=False) % buckets).astype(np.int64)
+            grouped = distinct[np.argsort(bucket, kind="stable")]
+            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+            # A lone 0xff never occurs in UTF-8, so it can part the words.
+            bundles = [
+                zstandard.compress("\udcff".join(part).encode("utf-8", "surrogateescape"))
+                for part in np.split(grouped, ends[:-1])
+            ]
+            none = [None] * buckets
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(n + 1, block), pa.int64()),
-                    pa.array(np.r_[block, salt], pa.int64()),
-                    pa.array([None, *distinct], pa.string()),
-                    pa.array([None, *places], pa.binary()),
-                    pa.array([keys[first:at]] + [None] * n, pa.list_(pa.int64())),
-                    pa.array([counts] + [None] * n, pa.list_(pa.int32())),
+                    pa.array(np.full(buckets + 1, block), pa.int64()),
+                    pa.array([*range(buckets), block % buckets], pa.int32()),
+                    pa.array([*bundles, _pack(bucket)], pa.binary()),
+                    pa.array([*none, _pack(number[codes])], pa.binary()),
+                    pa.array([*none, keys[first:at]], pa.list_(pa.int64())),
+                    pa.array([*none, counts], pa.list_(pa.int32())),
                 ],
-                names=["block", "salt", "word", "places", "texts", "counts"],
+                names=["block", "bucket", "words", "places", "texts", "counts"],
             )
             block += 1
 
 
 def _assemble(block: pa.Table) -> pa.Table:
     """Put the ids of a block's words in order and cut them into texts."""
-    words = block.column("places").is_valid().to_numpy(zero_copy_only=False)
-    head = int(np.flatnonzero(~words)[0])
-    texts, counts = block.column("texts")[head].as_py(), np.array(block.column("counts")[head].as_py())
-    spelled = block.filter(pa.array(words))
-    ids = [np.frombuffer(x, "<u4") for x in spelled.column("ids").to_pylist()]
-    places = [_unpack(x) for x in spelled.column("places").to_pylist()]
-    word_at = np.zeros(int(counts.sum()), np.int64)
-    for i, here in enumerate(places):
-        word_at[here] = i
-    lengths = np.array([len(x) for x in ids], np.int64)
-    starts = np.cumsum(lengths) - lengths
-    each = lengths[word_at] if len(ids) else word_at
+    rows = block.to_pylist()
+    head = next(r for r in rows if r["places"] is not None)
+    spelled = [_unpack(r["words"]) for r in sorted((r for r in rows if r["places"] is None), key=lambda r: r["bucket"])]
+    # A bundle holds the number of its words, their lengths, and their ids.
+    lengths = np.concatenate([s[1 : 1 + s[0]] for s in spelled]).astype(np.int64)
+    ids = np.concatenate([s[1 + s[0] :] for s in spelled])
+    order = np.argsort(_unpack(head["words"]), kind="stable")
+    starts, sizes = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    starts[order], sizes[order] = np.cumsum(lengths) - lengths, lengths
+    words = _unpack(head["places"])
+    each = sizes[words]
     ends = np.r_[0, np.cumsum(each)]
-    flat = np.zeros(0, "<u4")
-    if len(ids):
-        flat = np.concatenate(ids)[np.repeat(starts[word_at] - ends[:-1], each) + np.arange(ends[-1])]
-    offsets = ends[np.r_[0, np.cumsum(counts)]]
+    flat = ids[np.repeat(starts[words] - ends[:-1], each) + np.arange(ends[-1])]
+    offsets = ends[np.r_[0, np.cumsum(head["counts"])].astype(np.int64)]
     out = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat.astype(np.int32)))
-    return pa.table({"key": pa.array(texts, pa.int64()), "token_ids": out})
+    return pa.table({"key": pa.array(head["texts"], pa.int64()), "token_ids": out})
 
 
 def encode(docs: DataFrame, key: str, text: str = "text", rank_file: str | None = None) -> DataFrame:
@@ -136,25 +142,32 @@ def encode(docs: DataFrame, key: str, text: str = "text", rank_file: str | None
     or null key is kept as it is.  Other columns are left out; join them by the key.
     """
     table = read_file(rank_file or default_rank_file())
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _word_encoding(table)
-        last, spelled = None, None
+        encoding, known = _word_encoding(table), {}
         for batch in batches:
-            found = []
-            for word in batch.column("word").to_pylist():
-                if word != last:  # rows come sorted by word
-                    last = word
-                    spelled = None if word is None else np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                found.append(spelled)
-            ids = pa.array(found, pa.binary())
-            columns = [batch.column("block"), batch.column("places"), ids, batch.column("texts"), batch.column("counts")]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "places", "ids", "texts", "counts"])
-
-    pieces = docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(_blocks, PIECES)
-    spelled = pieces.repartition("word", "salt").sortWithinPartitions("word").mapInArrow(spell, SPELLED)
-    ids = spelled.groupBy("block").applyInArrow(_assemble, "key long, token_ids array<int>")
-    return ids.withColumnRenamed("key", key)
+            out = []
+            for words, places in zip(batch.column("words").to_pylist(), batch.column("places").is_valid().to_pylist()):
+                if places:
+                    out.append(words)
+                    continue
+                packed = zstandard.decompress(words)
+                ids = []
+                for word in packed.split(b"\xff") if packed else []:
+                    found = known.get(word)
+                    if found is None:
+                        found = known[word] = encoding.encode_ordinary(word.decode())
+                    ids.append(found)
+                out.append(_pack(np.array([len(ids), *map(len, ids), *chain.from_iterable(ids)], np.uint32)))
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+            yield batch.set_column(batch.schema.get_field_index("words"), "words", pa.array(out, pa.binary()))
+
+    rows = docs.select(F.col(key).cast("long"), F.col(text))
+    bundles = rows.mapInArrow(lambda batches: _bundles(batches, buckets), BUNDLES)
+    spelled = bundles.repartition(buckets, "bucket").mapInArrow(spell, BUNDLES)
+    return spelled.groupBy("block").applyInArrow(_assemble, "key long, token_ids array<int>").withColumnRenamed("key", key)
 
 
 def decoder(rank_file: str | None = None):
