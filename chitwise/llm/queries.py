@@ -61,3 +61,31 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     listed = joined(F.filter("found", lambda s: s["kind"].isin(base)))
     return found.select("doc_id", *map(of, base), F.sha2(listed, 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by a classifier learned from the labelled ones."""
+    from chitwise.llm.labelled import is_held_out
+    from chitwise.llm.quality import learn_quality, quality
+
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scored = quality(docs, learn_quality(docs, table(spark, root, "labels"))).drop("text")
+    return scored.select(
+        "doc_id", is_held_out("doc_id").alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, with its offending sentences."""
+    from chitwise.llm.labelled import is_held_out
+    from chitwise.llm.toxicity import learn_toxic_words, toxicity
+
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity(docs, learn_toxic_words(docs, table(spark, root, "labels"))).drop("text")
+    return scored.select(
+        "doc_id",
+        is_held_out("doc_id").alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "offending",
+    )
