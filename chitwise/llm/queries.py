@@ -89,3 +89,13 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
         "offending",
     )
+
+
+def mix_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """How often to use each document so that the languages' tokens meet their targets:
+    weights between the corpus' own shares and even ones."""
+    from chitwise.llm.mixing import learn_domains, mixed, tempered
+
+    docs = table(spark, root, "documents")
+    weights = tempered(docs, "lang", 0.5)
+    return mixed(docs.select("doc_id", "source", "text"), learn_domains(docs, "lang", list(weights)), weights).drop("text")
