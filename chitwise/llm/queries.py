@@ -99,3 +99,10 @@ def mix_corpus(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     weights = tempered(docs, "lang", 0.5)
     return mixed(docs.select("doc_id", "source", "text"), learn_domains(docs, "lang", list(weights)), weights).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the class of near copies it belongs to."""
+    from chitwise.llm.near_duplicates import near_duplicates
+
+    return near_duplicates(table(spark, root, "documents"))
