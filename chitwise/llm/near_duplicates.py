@@ -132,8 +132,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     texts are never duplicates; empty ones equal each other.  Keys may repeat; null keys
     come last in a class.  Texts are told apart by a 64-bit hash.
 
-    Bucket members are first compared with two of them only, then with all that are still
-    in another class, so that no link is lost and a group of copies costs a few pairs each.
+    The members of a bucket are first compared with two of them, then, as long as that
+    finds links, with the one that has most links, and at last with all that are still in
+    another class.  So a group of copies costs a few pairs each, and no link that could
+    join two classes is left out.
     """
     weights = shingle_weights(docs, text, size)
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("node"), F.col(text).alias("text"))
@@ -155,21 +157,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     buckets = distinct.select("node", F.posexplode("bands").alias("band", "bucket"))
     ends = buckets.groupBy("band", "bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     shared = stored(buckets.join(ends, ["band", "bucket"]), "buckets")
-    spoke = F.explode(F.array("low", "high")).alias("hub")
-    pairs = shared.select("node", spoke).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    tested = stored(pairs.filter("a < b").distinct(), "pairs")
-    texts = rows.select("node", "text")
-    links = stored(_verified(tested, texts, weights, threshold, size), "links")
-    classes = connected_components(links, "a", "b")
-
-    # What shares a bucket but not a class yet is compared pair by pair.
-    placed = shared.select("band", "bucket", "node").join(classes, "node", "left").select("band", "bucket", "node", F.coalesce("component", "node").alias("part"))
-    split = placed.groupBy("band", "bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p < q").drop("p", "q")
-    open_ = stored(placed.join(split, ["band", "bucket"]), "open")
-    other = open_.select("band", "bucket", F.col("node").alias("b"), F.col("part").alias("part_b"))
-    rest = open_.withColumnRenamed("node", "a").join(other, ["band", "bucket"]).filter("part <> part_b and a < b").select("a", "b").distinct()
-    more = stored(_verified(rest.join(tested, ["a", "b"], "left_anti"), texts, weights, threshold, size), "links")
-    classes = connected_components(links.union(more), "a", "b")
+    wanted = shared.select("node").distinct()
+    texts = stored(rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidates")
+    hubs = shared.select("node", F.explode(F.array("low", "high")).alias("hub"))
+    tested = stored(_pairs(hubs, "node", "hub"), "pairs")
+    links = new = stored(_verified(tested, texts, weights, threshold, size), "links")
+    members, classes = shared.select("band", "bucket", "node"), None
+    while classes is None or new.count():
+        classes = connected_components(links, "a", "b")
+        degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+        placed = members.join(classes, "node", "left").join(degree, "node", "left")
+        placed = placed.withColumns({"component": F.coalesce("component", "node"), "degree": F.coalesce("degree", F.lit(0))})
+        best = F.max(F.struct("degree", "node", "component"))
+        heads = placed.groupBy("band", "bucket").agg(best.alias("head"), F.min("component").alias("p"), F.max("component").alias("q"))
+        open_ = stored(placed.join(heads.filter("p < q").drop("p", "q"), ["band", "bucket"]), "open")
+        pairs = _pairs(open_.filter("component <> head.component").select("node", F.col("head.node").alias("hub")), "node", "hub")
+        fresh = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        new = stored(_verified(fresh, texts, weights, threshold, size), "links")
+        tested, links = tested.union(fresh), links.union(new)
+
+    # What shares a bucket but no class by now is compared pair by pair.
+    other = open_.select("band", "bucket", F.col("node").alias("hub"), F.col("component").alias("other"))
+    rest = _pairs(open_.join(other, ["band", "bucket"]).filter("component < other"), "node", "hub")
+    new = stored(_verified(rest.join(tested, ["a", "b"], "left_anti"), texts, weights, threshold, size), "links")
+    classes = connected_components(links.union(new), "a", "b")
 
     grouped = sketched.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = grouped.filter("not missing").groupBy("component").agg(F.min("doc").alias("class_id"))
@@ -180,16 +191,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     ).withColumn("kept", F.col(key).eqNullSafe(F.col("class_id")))
 
 
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """The distinct pairs of two columns, smaller first, without a row's pair with itself."""
+    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).filter("a < b").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float, size: int) -> DataFrame:
     """The pairs of text hashes whose texts are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = stored(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidates")
-    side = [needed.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
+    side = [texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = similarity(batch.column("text_a"), batch.column("text_b"), weights, size)
-            yield batch.select(["a", "b"]).append_column("similarity", pa.array(alike)).filter(pa.array(alike >= threshold))
+            yield batch.select(["a", "b"]).filter(pa.array(alike >= threshold))
 
     beside = pairs.join(side[0], "a").join(side[1], "b").select("a", "b", "text_a", "text_b")
-    return beside.mapInArrow(verify, "a long, b long, similarity double")
+    return beside.mapInArrow(verify, "a long, b long")
