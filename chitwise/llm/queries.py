@@ -106,3 +106,19 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     from chitwise.llm.near_duplicates import near_duplicates
 
     return near_duplicates(table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector the twenty others with the largest inner product."""
+    from chitwise.llm.vector_search import largest_products
+
+    rows = table(spark, root, "embeddings")
+    found = largest_products(rows, rows.filter("vec_id % 20 = 0"), "vec_id", "embedding", k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its links of cosine 0.95 or more and the component they form."""
+    from chitwise.llm.vector_duplicates import near_duplicate_vectors
+
+    return near_duplicate_vectors(table(spark, root, "embeddings"), "vec_id", "embedding")
