@@ -84,15 +84,16 @@ def _moved(rate: Column, pull: Column, least: float) -> Column:
     return F.greatest(F.lit(least), rate - F.aggregate(terms, F.lit(0.0), lambda sum_, x: sum_ + x))
 
 
-def fit_rates(scored: DataFrame, targets: list[float], least: float = 0.0, tolerance: float = 1e-3, steps: int = 200) -> Rates:
+def fit_rates(scored: DataFrame, targets: list[float], least: float = 0.0, tolerance: float = 2e-3) -> Rates:
     """Fit document rates of at least ``least`` whose expected domain tokens match
     ``targets``, by projected gradient descent on the squared relative misses.
 
     Rates start at 1.  Distances between rates are weighted by tokens and a domain's miss
     by its tokens, which bounds the curvature by one, so the full gradient step is safe
     whatever the data.  Each step is one aggregate over ``scored``, of which only a sum
-    per domain comes back.  It ends when every target is met within ``tolerance``, when a
-    step no longer helps (targets can be out of reach), or after ``steps``.
+    per domain comes back.  It ends when every target is met within ``tolerance``, or when a
+    step takes off less than a twentieth of the squared misses, as the floor can put
+    targets out of reach.
     """
 
     def expected(rate: Column) -> list[float]:
@@ -104,9 +105,10 @@ def fit_rates(scored: DataFrame, targets: list[float], least: float = 0.0, toler
     before = math.inf
     while True:
         miss = max(abs(n - t) / t if t else n / max(sum(start), 1.0) for n, t in zip(now, targets))
-        if miss <= tolerance or before - miss < tolerance / 100 or len(pulls) == steps:
+        loss = sum((n - t) ** 2 / s for n, t, s in zip(now, targets, start) if s)
+        if miss <= tolerance or loss > 0.95 * before:
             return Rates(pulls, least, miss)
-        before = miss
+        before = loss
         pulls.append([(n - t) / s if s else 0.0 for n, t, s in zip(now, targets, start)])
         now = expected(rate_of(Rates(pulls, least, miss)))
 
@@ -130,8 +132,11 @@ def mixed(docs: DataFrame, model: dict[str, list[float]], weights: dict[str, flo
 
     With ``total`` None, the mixture has as many tokens as the documents, or with a
     ``least`` rate as many as it takes to cut no domain below it.  The scored documents
-    are stored once, so pass only the columns to be carried along.
+    are stored once, so pass only the columns to be carried along.  Without any domain
+    every rate is 1.
     """
+    if not model:
+        return docs.withColumns({"tokens": F.size(_words(F.col(text))).cast("long"), "shares": F.array().cast("array<double>"), "rate": F.lit(1.0)})
     scored = stored(domain_shares(docs, model, text), "shares")
     goal = [weights[d] / sum(weights.values()) for d in model]
     have = scored.agg(*[F.sum(F.col("tokens") * F.col("shares")[i]).alias(f"d{i}") for i in range(len(goal))]).first()
