@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chitwise.session import stored
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
@@ -13,11 +15,13 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     ``order`` must be a total order (end it with a unique column) so ranks are
     distinct and repeatable.  Rows are range-partitioned by the order, numbered inside
     each partition, and shifted by the row counts of the partitions before them; only
-    those counts (one row per partition) are gathered in one place.
+    those counts (one row per partition) are gathered in one place.  The partitioned rows
+    are stored once, because the bounds of the partitions are sampled anew in every pass;
+    so drop columns that are not needed first.
     """
     keys = [F.col(f"__o{i}") for i in range(len(order))]
     staged = df.select("*", *[c.alias(f"__o{i}") for i, c in enumerate(order)])
-    ranged = staged.repartitionByRange(*keys).withColumn("__part", F.spark_partition_id())
+    ranged = stored(staged.repartitionByRange(*keys).withColumn("__part", F.spark_partition_id()), "ranked")
     within = Window.partitionBy("__part").orderBy(*keys)
     numbered = ranged.withColumn("__n", F.row_number().over(within))
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__c"))
@@ -25,8 +29,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         "__part",
         (F.sum("__c").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
     )
-    # One row per partition: bounded by the partition count, not by the data.
-    out = numbered.join(F.broadcast(offsets), "__part").withColumn(
+    out = numbered.join(offsets, "__part").withColumn(
         name, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__n")).cast("bigint")
     )
     return out.drop("__part", "__n", "__off", *[f"__o{i}" for i in range(len(order))])
@@ -43,12 +46,14 @@ def running_total(
     here rows are range-partitioned by (keys, order), so a key with a huge share of
     the rows spans several partitions.  Each partition sums its part of every key; a
     small table of those per-partition sums gives each part the total of the parts
-    before it.
+    before it.  The partitioned rows are stored once, as the bounds of the partitions are
+    sampled anew in every pass.
     """
     okeys = [F.col(k) for k in keys]
     ords = [c.alias(f"__r{i}") for i, c in enumerate(order)]
     ocols = [F.col(f"__r{i}") for i in range(len(order))]
-    staged = df.select("*", *ords).repartitionByRange(*okeys, *ocols).withColumn("__part", F.spark_partition_id())
+    ranged = df.select("*", *ords).repartitionByRange(*okeys, *ocols)
+    staged = stored(ranged.withColumn("__part", F.spark_partition_id()), "running")
     local = Window.partitionBy("__part", *keys).orderBy(*ocols).rowsBetween(Window.unboundedPreceding, 0)
     with_local = staged.withColumn("__local", F.sum(value).over(local))
     part_sums = staged.groupBy(*keys, "__part").agg(F.sum(value).alias("__ps"))

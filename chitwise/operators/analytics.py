@@ -429,7 +429,7 @@ def top_overdue_members(unpaid: DataFrame, groups: DataFrame, k: int = 10) -> Da
 def group_directory(groups: DataFrame, branches: DataFrame) -> DataFrame:
     """All groups in natural group-number order with branch and leading number."""
     b = branches.select(F.col("id").alias("branchid"), F.col("name").alias("branch_name"))
-    rows = groups.join(F.broadcast(b), "branchid", "left").select(
+    rows = groups.join(b, "branchid", "left").select(
         F.col("id").alias("group_id"),
         F.col("groupno").alias("group_no"),
         leading_number(F.col("groupno")).alias("leading_number"),
@@ -625,7 +625,7 @@ def current_members(members: DataFrame, areas: DataFrame) -> DataFrame:
     known = areas.select(F.col("id").alias("area_id"), F.lit(True).alias("area_known"))
     return (
         latest_members(members)
-        .join(F.broadcast(known), "area_id", "left")
+        .join(known, "area_id", "left")
         .select(
             "id",
             "name",

@@ -5,48 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chitwise.functions.components import connected_components
 from chitwise.functions.expressions import phone_key
 
 
-def household_clusters(members: DataFrame, max_rounds: int = 200) -> DataFrame:
+def household_clusters(members: DataFrame) -> DataFrame:
     """Connected components of members linked by a phone key in any of their versions.
 
-    The graph is kept bipartite (member - phone) rather than expanded to member pairs,
-    so a phone shared by very many members costs one edge per member, not one per
-    pair.  Each round every phone takes the smallest label of its members and every
-    member the smallest label of its phones (both plain aggregates with map-side
-    combining); labels start as member ids, so they settle on the smallest member id
-    of the component.  Labels are checkpointed to the shared checkpoint folder each
-    round to keep the plan short.  ``max_rounds`` only guards against a runaway loop:
-    the loop ends when no label changes, and failing to converge raises.
+    Each member is linked to the phone's smallest member id rather than to all that share
+    it, so a phone with very many members costs one edge per member, not one per pair.
+    The rounds grow with the logarithm of the longest chain, and a cluster is named by its
+    smallest member id.  Members who share their phones with nobody are left out.
     """
-    from chitwise.session import checkpoint_root
-
-    spark = members.sparkSession
-    checkpoint_root(spark)
-    edges = (
+    owned = (
         members.select(F.col("id").alias("member_id"), phone_key(F.col("mapped_phone")).alias("phone"))
         .filter(F.col("phone").isNotNull() & F.col("member_id").isNotNull())
         .distinct()
     )
-    shared = edges.groupBy("phone").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("phone")
-    edges = edges.join(shared, "phone", "left_semi").checkpoint()
-    labels = edges.select("member_id").distinct().withColumn("label", F.col("member_id")).checkpoint()
-    for _ in range(max_rounds):
-        phone_label = edges.join(labels, "member_id").groupBy("phone").agg(F.min("label").alias("label"))
-        proposed = edges.join(phone_label, "phone").groupBy("member_id").agg(F.min("label").alias("new_label"))
-        updated = (
-            labels.join(proposed, "member_id", "left")
-            .select("member_id", F.least("label", F.coalesce("new_label", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.drop("old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"household labels did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "member_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
+    first = owned.groupBy("phone").agg(F.min("member_id").alias("first_id"))
+    linked = connected_components(owned.join(first, "phone"), "member_id", "first_id")
+    sizes = linked.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return linked.join(sizes, "component").select(
+        F.col("node").alias("member_id"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("bigint")
     )

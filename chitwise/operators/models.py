@@ -29,11 +29,6 @@ def _day(c):
     return F.datediff(c, F.lit("1970-01-01").cast("date"))
 
 
-RISK_FEATURES = [
-    "f_rate", "f_n", "f_recent", "f_stage", "f_won", "f_pct", "f_open", "f_prev_open", "f_hold", "f_mem", "f_grp",
-    "f_paid_ahead",
-]
-
 # The features the model uses by default: the others carried no extra signal in
 # held-out checks.
 MODEL_FEATURES = ["f_hold", "f_mem", "f_open", "f_prev_open", "f_recent", "f_paid_ahead"]
@@ -154,9 +149,7 @@ def default_risk_scores(
     target = feats.filter((F.col("due") > date_lit(as_of_d)) & (F.col("due") <= date_lit(horizon)))
     nearest = target.groupBy("id").agg(F.min("due").alias("due"))
     scored = model.transform(assemble.transform(target.join(nearest, ["id", "due"])))
-    return scored.select(
-        F.col("id").alias("holding_id"), vector_to_array("probability")[1].alias("score"), *RISK_FEATURES
-    )
+    return scored.select(F.col("id").alias("holding_id"), vector_to_array("probability")[1].alias("score"))
 
 
 def _open_before(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def report_areas(t: Tables, branch_id: int = 0, area_ids=None) -> DataFrame:
     if area_ids:
         areas = areas.filter(F.col("id").isin([int(a) for a in area_ids]))
     branches = t.branches.select(F.col("id").alias("branch_id"), F.col("name").alias("branch_name"))
-    return areas.join(F.broadcast(branches), "branch_id", "left").select(
+    return areas.join(branches, "branch_id", "left").select(
         F.col("id").alias("area_id"), F.col("areaname").alias("area_name"), "branch_name"
     )
 
@@ -200,7 +200,7 @@ def group_position(
         )
     )
     branches = t.branches.select(F.col("id").alias("branch_id"), F.col("name").alias("branch_name"))
-    rows = groups.join(sums, "group_id").join(F.broadcast(branches), "branch_id", "left")
+    rows = groups.join(sums, "group_id").join(branches, "branch_id", "left")
     ranked = global_rank(rows, [leading_number(F.col("group_no")), F.col("group_no"), F.col("group_id")])
     if offset:
         ranked = ranked.filter(F.col("rank") > F.lit(int(offset)))
@@ -323,7 +323,7 @@ def ticket_search(
     branches = t.branches.select(F.col("id").alias("branchid"), F.col("name").alias("branch_name"))
     g = t.chit_groups.select(
         F.col("id").alias("group_id"), F.col("groupno").alias("group_no"), "branchid"
-    ).join(F.broadcast(branches), "branchid", "left")
+    ).join(branches, "branchid", "left")
     rows = (
         current_tickets(t.tickets)
         .select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 import collections
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -186,3 +187,43 @@ def test_ranked_report_does_not_depend_on_partitioning(spark, sf01, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert again == base
+
+
+def test_fifo_allocates_what_was_paid_whatever_the_partitions(spark, data_root):
+    """Allocations of a ticket sum to the lesser of its cash and its whole dues."""
+    from chitwise.functions.expressions import TICKET_KEY, share
+
+    root = os.path.join(data_root, "sf0.1")
+    t = Tables(spark, root)
+    key = list(TICKET_KEY)
+    holders = t.tickets.filter("active_tkt = 1").groupBy(*key).agg(F.min_by("tkt_percentage", "id").alias("pct"))
+    dues = holders.join(t.chit_groups.select(F.col("id").alias("groupid"), "emdue", "duration"), "groupid")
+    dues = dues.select(*key, (share(F.col("emdue"), F.col("pct")) * F.col("duration")).alias("dues"))
+    cash = t.receipts.filter("is_active = 1").dropDuplicates(["id"]).groupBy(*key).agg(F.sum("credit_value").alias("cash"))
+    want = cash.join(dues, key).select(*key, F.least(F.col("cash").cast("double"), F.col("dues").cast("double")).alias("want"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("8", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            got = jobs.fifo_receipt_allocation(spark, root).groupBy("group_id", "ticket_no", "ticket_suffix").agg(F.sum("allocated").alias("got"))
+            both = want.join(got.toDF(*key, "got"), key, "left")
+            wrong = both.filter(F.abs(F.coalesce(F.col("got").cast("double"), F.lit(0.0)) - F.greatest("want", F.lit(0.0))) > 0.05)
+            assert wrong.count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_ranks_are_distinct_over_many_rows(spark):
+    rows = spark.range(3_000_000).withColumn("v", F.col("id") * 7919 % 1_000_003).withColumn("wide", F.sha2(F.col("id").cast("string"), 256))
+    ranked = global_rank(rows, [F.col("v"), F.col("id")])
+    count, distinct, top, width = ranked.agg(F.count("*"), F.count_distinct("rank"), F.max("rank"), F.max(F.length("wide"))).first()
+    assert (count, distinct, top, width) == (3_000_000, 3_000_000, 3_000_000, 64)
+
+
+def test_a_long_chain_of_phones_is_one_household(spark):
+    """Made-up members, each sharing one phone with the next."""
+    from chitwise.operators.households import household_clusters
+
+    phones = [(i, f"98{i + d:08d}") for i in range(600) for d in (0, 1)]
+    found = household_clusters(spark.createDataFrame(phones, "id long, mapped_phone string")).collect()
+    assert {(r.cluster_id, r.cluster_size) for r in found} == {(0, 600)} and len(found) == 600
