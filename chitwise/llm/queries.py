@@ -122,3 +122,11 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     from chitwise.llm.vector_duplicates import near_duplicate_vectors
 
     return near_duplicate_vectors(table(spark, root, "embeddings"), "vec_id", "embedding")
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    from chitwise.llm.repeated_passages import without_repeats
+
+    left = without_repeats(table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
