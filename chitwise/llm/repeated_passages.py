@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chitwise.llm.textbytes import slices, span_hashes
+from chitwise.llm.textbytes import mix, slices, span_hashes
 from chitwise.session import stored
 
 LENGTH, GRAM = 50, 20
@@ -42,7 +42,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring 50-byte strings with one anchor: the anchor, the text, and the
     first and last start of a string, counted from the text's begin."""
     starts = np.arange(max(len(data) - GRAM + 1, 0))
-    least = span_hashes(data, starts, starts + GRAM) >> np.uint64(16) if len(starts) else np.zeros(0, np.uint64)
+    least = span_hashes(data, starts, starts + GRAM) if len(starts) else np.zeros(0, np.uint64)
     width, covered = LENGTH - GRAM + 1, 1
     while covered < width and len(least):
         step = min(covered, width - covered)
@@ -52,7 +52,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     new = np.r_[True, (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])][: len(least)] & whole
     first = np.flatnonzero(new)
     ends = np.flatnonzero(whole & np.r_[~whole[1:] | new[1:], True][: len(least)])
-    return least[first].astype(np.int64), doc[first], first - offsets[doc[first]], ends - offsets[doc[first]]
+    # The least of many hashes is small, so they are spread again.
+    return (mix(least[first]) >> np.uint64(16)).astype(np.int64), doc[first], first - offsets[doc[first]], ends - offsets[doc[first]]
 
 
 def _spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
