@@ -111,14 +111,15 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Null and empty texts stay empty.  Keys are whole numbers and should be unique: a row
     without a key stays whole, and rows with the same key are not compared.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # More buckets than tasks, since sorting one takes many times its size.
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = rows.filter("doc is not null")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc").to_numpy()
-            for at, _, data, offsets in slices(batch.column("text"), 1 << 22):
+            for at, _, data, offsets in slices(batch.column("text"), 1 << 21):
                 code, doc, first, last = anchors(data, offsets)
                 order = np.argsort(code)
                 code, place = code[order], (first << 8 | (last - first))[order]
