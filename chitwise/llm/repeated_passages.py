@@ -185,9 +185,24 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def refine(bucket: pa.Table) -> pa.Table:
         doc, first, size = (_unpack(bucket.column(c).to_pylist()) for c in ("docs", "firsts", "sizes"))
-        data = np.frombuffer(b"".join(zstandard.decompress(p) for p in bucket.column("parts").to_pylist()), np.uint8)
-        part, begin, end = repeats(data, size, doc)
-        return pa.table({"doc": doc[part], "first": first[part] + begin, "last": first[part] + end})
+        data = b"".join(zstandard.decompress(p) for p in bucket.column("parts").to_pylist())
+        ends = np.cumsum(size)
+        raw = [data[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())]
+        earliest: dict[bytes, int] = {}
+        for own, content in zip(doc.tolist(), raw):
+            if earliest.setdefault(content, own) > own:
+                earliest[content] = own
+        # Only the first of equal parts has to be compared with the others.
+        copied = np.array([earliest[content] for content in raw], np.int64) < doc
+        kept = np.flatnonzero(~copied)
+        rest = np.frombuffer(b"".join(raw[i] for i in kept), np.uint8)
+        part, begin, end = repeats(rest, size[kept], doc[kept])
+        part = kept[part]
+        return pa.table({
+            "doc": np.r_[doc[copied], doc[part]],
+            "first": np.r_[first[copied], first[part] + begin],
+            "last": np.r_[first[copied] + size[copied] - LENGTH, first[part] + end],
+        })
 
     runs = (
         parts.filter("bucket >= 0").groupBy("bucket").applyInArrow(refine, "doc long, first long, last long")
