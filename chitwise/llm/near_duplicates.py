@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chitwise.functions.components import connected_components
@@ -24,6 +24,7 @@ from chitwise.session import stored
 
 BANDS, BAND_ROWS = 20, 5
 SAMPLES = BANDS * BAND_ROWS
+DIGESTS = -(-SAMPLES // 7)
 FREQUENCY_BITS = 16  # size of the table of document frequencies
 LEVELS, STEPS = 96, 8  # weights are rounded to STEPS levels per factor e
 VARIATES = 1 << 14
@@ -84,9 +85,10 @@ def _draws() -> np.ndarray:
 
 
 def band_keys(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """A key per text and band; a text without words has zeros."""
+    """For each text a key per band, then seven bits of every sample, seven samples to a
+    number; a text without words has zeros."""
     doc, code, times = _features(data, offsets, size)
-    out = np.zeros((len(offsets) - 1, BANDS), np.uint64)
+    out = np.zeros((len(offsets) - 1, BANDS + DIGESTS), np.uint64)
     if not len(code):
         return out
     weight = times * weights[(code >> np.uint64(48 - FREQUENCY_BITS)).astype(np.int64)]
@@ -94,13 +96,15 @@ def band_keys(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, size:
     first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
     factors = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
     spread, draws, tail = mix(code), _draws(), np.uint64((1 << 40) - 1)
-    keys = np.zeros((BANDS, len(first)), np.uint64)
+    keys = np.zeros((BANDS + DIGESTS, len(first)), np.uint64)
     for i, factor in enumerate(factors):
         own = spread * factor
         own ^= own >> np.uint64(31)
         drawn = draws[row + (own >> np.uint64(50)).astype(np.int64)] | own & tail
         band = i // BAND_ROWS
-        keys[band] = mix(keys[band] + np.minimum.reduceat(drawn, first) + np.uint64(i))
+        least = np.minimum.reduceat(drawn, first)
+        keys[band] = mix(keys[band] + least + np.uint64(i))
+        keys[BANDS + i // 7] |= (mix(least) >> np.uint64(57)) << np.uint64(8 * (i % 7))
     out[doc[first]] = keys.T
     return out
 
@@ -134,17 +138,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
 
     The members of a bucket are first compared with two of them, then, as long as that
     finds links, with the one that has most links, and at last with all that are still in
-    another class.  So a group of copies costs a few pairs each, and no link that could
-    join two classes is left out.
+    another class and not too different by their samples.  So a group of copies costs a few
+    pairs each, and links that could join two classes are not left out.
     """
     weights = shingle_weights(docs, text, size)
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("node"), F.col(text).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.concatenate([band_keys(d, o, weights, size) for _, _, d, o in slices(batch.column("text"))]) if len(batch) else np.zeros((0, BANDS), np.uint64)
+            keys = np.concatenate([band_keys(d, o, weights, size) for _, _, d, o in slices(batch.column("text"))]) if len(batch) else np.zeros((0, BANDS + DIGESTS), np.uint64)
             valid = pa.array(keys.any(axis=1))
-            bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
+            bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))
             missing = batch.column("text").is_null()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), batch.column("node"), missing, pa.compute.if_else(valid, bands, None)],
@@ -152,9 +156,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
             )
 
     kind = docs.schema[key].dataType.simpleString()
+    # ``bands`` also holds the digests of the samples.
     sketched = stored(rows.mapInArrow(sketch, f"doc {kind}, node long, missing boolean, bands array<bigint>"), "sketches")
     distinct = sketched.filter("bands is not null").groupBy("node").agg(F.first("bands").alias("bands"))
-    buckets = distinct.select("node", F.posexplode("bands").alias("band", "bucket"))
+    buckets = distinct.select("node", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "bucket"))
     ends = buckets.groupBy("band", "bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     shared = stored(buckets.join(ends, ["band", "bucket"]), "buckets")
     wanted = shared.select("node").distinct()
@@ -176,9 +181,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         new = stored(_verified(fresh, texts, weights, threshold, size), "links")
         tested, links = tested.union(fresh), links.union(new)
 
-    # What shares a bucket but no class by now is compared pair by pair.
-    other = open_.select("band", "bucket", F.col("node").alias("hub"), F.col("component").alias("other"))
-    rest = _pairs(open_.join(other, ["band", "bucket"]).filter("component < other"), "node", "hub")
+    # What shares a bucket but no class by now is compared pair by pair, once for the first
+    # bucket that two texts share, unless their samples tell that they are too different.
+    left = open_.join(distinct, "node").select("band", "bucket", "node", "component", "bands")
+    other = left.toDF("its_band", "its_bucket", "hub", "other", "others")
+    same_band = F.zip_with(F.slice("bands", 1, BANDS), F.slice("others", 1, BANDS), lambda x, y: x == y)
+    close = (F.col("component") < F.col("other")) & (_different_samples("bands", "others") <= _most_different(threshold))
+    once = F.array_position(same_band, True) == F.col("band") + 1
+    met = left.join(other, F.expr("band = its_band and bucket = its_bucket") & close & once)
+    rest = _pairs(met, "node", "hub")
     new = stored(_verified(rest.join(tested, ["a", "b"], "left_anti"), texts, weights, threshold, size), "links")
     classes = connected_components(links.union(new), "a", "b")
 
@@ -191,6 +202,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     ).withColumn("kept", F.col(key).eqNullSafe(F.col("class_id")))
 
 
+def _most_different(threshold: float) -> int:
+    """How many samples of texts as similar as ``threshold`` may differ: the expected
+    number and four and a half standard deviations, which one pair in 300,000 exceeds."""
+    return int(SAMPLES * (1 - threshold) + 4.5 * (SAMPLES * threshold * (1 - threshold)) ** 0.5)
+
+
+def _different_samples(one: str, other: str) -> Column:
+    """How many samples differ in two columns of ``band_keys``.  Adding 127 to a byte below
+    128 sets its highest bit unless the byte is zero."""
+    high, low = 0x0080808080808080, 0x007F7F7F7F7F7F7F
+    differ = [
+        F.bit_count((F.col(one)[i].bitwiseXOR(F.col(other)[i]) + F.lit(low)).bitwiseAND(F.lit(high)))
+        for i in range(BANDS, BANDS + DIGESTS)
+    ]
+    return sum(differ[1:], differ[0])
+
+
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     """The distinct pairs of two columns, smaller first, without a row's pair with itself."""
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).filter("a < b").distinct()
