@@ -24,7 +24,7 @@ from chitwise.session import stored
 
 BANDS, BAND_ROWS = 20, 5
 SAMPLES = BANDS * BAND_ROWS
-DIGESTS = -(-SAMPLES // 7)
+FINE_SAMPLES = 400  # of texts in buckets whose members are compared pair by pair
 FREQUENCY_BITS = 16  # size of the table of document frequencies
 LEVELS, STEPS = 96, 8  # weights are rounded to STEPS levels per factor e
 VARIATES = 1 << 14
@@ -84,26 +84,27 @@ def _draws() -> np.ndarray:
     return rank.reshape(-1).astype(np.uint64) << np.uint64(40)
 
 
-def band_keys(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+def band_keys(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, size: int, samples: int = SAMPLES) -> np.ndarray:
     """For each text a key per band, then seven bits of every sample, seven samples to a
-    number; a text without words has zeros."""
+    number; a text without words has zeros.  Samples beyond SAMPLES belong to no band."""
     doc, code, times = _features(data, offsets, size)
-    out = np.zeros((len(offsets) - 1, BANDS + DIGESTS), np.uint64)
+    out = np.zeros((len(offsets) - 1, BANDS + -(-samples // 7)), np.uint64)
     if not len(code):
         return out
     weight = times * weights[(code >> np.uint64(48 - FREQUENCY_BITS)).astype(np.int64)]
     row = np.minimum(np.rint(STEPS * np.log(weight)), LEVELS - 1).astype(np.int64) * VARIATES
     first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
-    factors = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+    factors = mix(np.arange(1, samples + 1, dtype=np.uint64)) | np.uint64(1)
     spread, draws, tail = mix(code), _draws(), np.uint64((1 << 40) - 1)
-    keys = np.zeros((BANDS + DIGESTS, len(first)), np.uint64)
+    keys = np.zeros((out.shape[1], len(first)), np.uint64)
     for i, factor in enumerate(factors):
         own = spread * factor
         own ^= own >> np.uint64(31)
         drawn = draws[row + (own >> np.uint64(50)).astype(np.int64)] | own & tail
-        band = i // BAND_ROWS
         least = np.minimum.reduceat(drawn, first)
-        keys[band] = mix(keys[band] + least + np.uint64(i))
+        if i < SAMPLES:
+            band = i // BAND_ROWS
+            keys[band] = mix(keys[band] + least + np.uint64(i))
         keys[BANDS + i // 7] |= (mix(least) >> np.uint64(57)) << np.uint64(8 * (i % 7))
     out[doc[first]] = keys.T
     return out
@@ -144,22 +145,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     weights = shingle_weights(docs, text, size)
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("node"), F.col(text).alias("text"))
 
+    def keys_of(texts: pa.Array, samples: int, width: int | None = None) -> pa.Array:
+        keys = np.concatenate([band_keys(d, o, weights, size, samples)[:, :width] for _, _, d, o in slices(texts)])
+        bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))
+        return pa.compute.if_else(pa.array(keys.any(axis=1)), bands, None)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.concatenate([band_keys(d, o, weights, size) for _, _, d, o in slices(batch.column("text"))]) if len(batch) else np.zeros((0, BANDS + DIGESTS), np.uint64)
-            valid = pa.array(keys.any(axis=1))
-            bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))
-            missing = batch.column("text").is_null()
+        for batch in filter(len, batches):
+            texts = batch.column("text")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("node"), missing, pa.compute.if_else(valid, bands, None)],
-                names=["doc", "node", "missing", "bands"],
+                [batch.column("doc"), batch.column("node"), texts.is_null(), keys_of(texts, SAMPLES, BANDS)], names=["doc", "node", "missing", "bands"]
             )
 
+    def sample_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_arrays([batch.column("node"), keys_of(batch.column("text"), FINE_SAMPLES)], names=["node", "bands"])
+
     kind = docs.schema[key].dataType.simpleString()
-    # ``bands`` also holds the digests of the samples.
     sketched = stored(rows.mapInArrow(sketch, f"doc {kind}, node long, missing boolean, bands array<bigint>"), "sketches")
     distinct = sketched.filter("bands is not null").groupBy("node").agg(F.first("bands").alias("bands"))
-    buckets = distinct.select("node", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "bucket"))
+    buckets = distinct.select("node", F.posexplode("bands").alias("band", "bucket"))
     ends = buckets.groupBy("band", "bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     shared = stored(buckets.join(ends, ["band", "bucket"]), "buckets")
     wanted = shared.select("node").distinct()
@@ -182,8 +187,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         tested, links = tested.union(fresh), links.union(new)
 
     # What shares a bucket but no class by now is compared pair by pair, once for the first
-    # bucket that two texts share, unless their samples tell that they are too different.
-    left = open_.join(distinct, "node").select("band", "bucket", "node", "component", "bands")
+    # bucket that two texts share, unless many more samples tell that they are too different.
+    fine = texts.join(open_.select("node").distinct(), "node", "left_semi").mapInArrow(sample_finely, "node long, bands array<bigint>")
+    left = open_.join(fine, "node").select("band", "bucket", "node", "component", "bands")
     other = left.toDF("its_band", "its_bucket", "hub", "other", "others")
     same_band = F.zip_with(F.slice("bands", 1, BANDS), F.slice("others", 1, BANDS), lambda x, y: x == y)
     close = (F.col("component") < F.col("other")) & (_different_samples("bands", "others") <= _most_different(threshold))
@@ -205,7 +211,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
 def _most_different(threshold: float) -> int:
     """How many samples of texts as similar as ``threshold`` may differ: the expected
     number and four and a half standard deviations, which one pair in 300,000 exceeds."""
-    return int(SAMPLES * (1 - threshold) + 4.5 * (SAMPLES * threshold * (1 - threshold)) ** 0.5)
+    return int(FINE_SAMPLES * (1 - threshold) + 4.5 * (FINE_SAMPLES * threshold * (1 - threshold)) ** 0.5)
 
 
 def _different_samples(one: str, other: str) -> Column:
@@ -214,7 +220,7 @@ def _different_samples(one: str, other: str) -> Column:
     high, low = 0x0080808080808080, 0x007F7F7F7F7F7F7F
     differ = [
         F.bit_count((F.col(one)[i].bitwiseXOR(F.col(other)[i]) + F.lit(low)).bitwiseAND(F.lit(high)))
-        for i in range(BANDS, BANDS + DIGESTS)
+        for i in range(BANDS, BANDS + -(-FINE_SAMPLES // 7))
     ]
     return sum(differ[1:], differ[0])
 

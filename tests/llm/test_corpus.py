@@ -4,6 +4,7 @@ brute-force results, exact round trips and held-out accuracy."""
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -72,6 +73,32 @@ def test_near_copies_form_the_classes_of_a_brute_force_comparison(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_group_around_the_threshold_keeps_its_links_and_no_others(spark):
+    """Versions of one text, most of them less similar to each other than the threshold."""
+    base, texts = words(5, 150), []
+    for seed in range(150):
+        version, rng = list(base), random.Random(seed)
+        for at in rng.sample(range(150), rng.randint(1, 9)):
+            version[at] = f"v{seed}"
+        texts.append(version)
+    shingles = [{tuple(t[i : i + 5]) for i in range(146)} for t in texts]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates(rows).collect()}
+
+    def classes(threshold: float) -> dict[int, int]:
+        lowest = list(range(150))
+        for i, j in itertools.combinations(range(150), 2):
+            if len(shingles[i] & shingles[j]) >= threshold * len(shingles[i] | shingles[j]):
+                low, high = sorted((lowest[i], lowest[j]))
+                lowest = [low if x == high else x for x in lowest]
+        return dict(enumerate(lowest))
+
+    surely, perhaps = classes(0.84), classes(0.76)  # weights move a similarity a little
+    assert all(found[i] == found[surely[i]] for i in found)
+    assert all(perhaps[i] == perhaps[found[i]] for i in found)
+    assert len(set(found.values())) > 1
+
+
 def test_secrets_equal_plain_regular_expressions(spark):
     parts = ["token", "=", ":", " ", '"', "'", "Secret", "abcdef12", "AKIA", "K", "Api_Key", "PASSWORD", "0123456789abcdef", "é", "\n", "-", "A1B2C3D4E5F6G7H8"]
     rng = random.Random(4)
