@@ -10,13 +10,13 @@ from chitwise.functions.expressions import MEMBER_LEVEL_GROUP, day_end, flag, mo
 LEDGER_KEY = ("group_id", "member_id", "ticket_no", "tkt_suffix")
 
 
-def distinct_entries(ledger: DataFrame) -> DataFrame:
-    """Ledger rows with exact repeats removed.
+def distinct_entries(ledger: DataFrame, *more: str) -> DataFrame:
+    """The id, key, amounts and ``more`` columns of ledger rows, exact repeats removed.
 
-    Rows equal in id are copies, so de-duplicating on id alone is exact; the aggregate
-    is partial on the map side, so a heavily repeated id collapses before the shuffle.
+    With only the columns that are needed, repeats are removed by hashing on the map side
+    and after the shuffle; carrying all text columns along would take two sorts.
     """
-    return ledger.dropDuplicates(["id"])
+    return ledger.select("id", *LEDGER_KEY, "credit", "debit", *more).distinct()
 
 
 def active_entries(ledger: DataFrame, as_of=None) -> DataFrame:
@@ -75,7 +75,7 @@ def ledger_balance_both(ledger: DataFrame, end) -> DataFrame:
     """Holding-key balances over all dates and up to ``end``, from one scan and one
     aggregate: ``running_bal`` (any date) and ``running_bal_value`` (by ``end``)."""
     rows = distinct_entries(
-        active_entries(ledger).filter(F.col("group_id") != MEMBER_LEVEL_GROUP)
+        active_entries(ledger).filter(F.col("group_id") != MEMBER_LEVEL_GROUP), "transaction_date"
     )
     net = F.coalesce(F.col("credit"), F.lit(0)) - F.coalesce(F.col("debit"), F.lit(0))
     in_range = F.col("transaction_date") < day_end(end)
@@ -103,7 +103,7 @@ def member_balance_timeseries(ledger: DataFrame) -> DataFrame:
     """
     from pyspark.sql.window import Window
 
-    rows = distinct_entries(active_entries(ledger))
+    rows = distinct_entries(active_entries(ledger), "transaction_date")
     monthly = rows.groupBy("member_id", F.trunc(F.to_date("transaction_date"), "month").alias("month")).agg(
         F.sum(F.coalesce(F.col("credit"), F.lit(0))).cast(money(2)).alias("month_credit"),
         F.sum(F.coalesce(F.col("debit"), F.lit(0))).cast(money(2)).alias("month_debit"),
@@ -125,7 +125,8 @@ def fees_and_advances(tickets: DataFrame, ledger: DataFrame, as_of=None, group_i
     holds = current_tickets(tickets)
     if group_id:
         holds = holds.filter(F.col("groupid") == F.lit(group_id))
-    rows = distinct_entries(active_entries(ledger).filter(F.col("entry_type").isin("LATE_FEE", "ADVANCE")))
+    wanted = active_entries(ledger).filter(F.col("entry_type").isin("LATE_FEE", "ADVANCE"))
+    rows = distinct_entries(wanted, "entry_type", "transaction_date", "inst_no")
     fee = F.col("entry_type") == "LATE_FEE"
     if as_of is not None:
         fee = fee & (F.col("transaction_date") < day_end(as_of))
@@ -180,7 +181,8 @@ def advance_credits(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
     rows = distinct_entries(
         active_entries(ledger).filter(
             (F.col("entry_type") == "ADVANCE") & (F.col("credit") > 0) & F.col("inst_no").isNotNull()
-        )
+        ),
+        "inst_no",
     )
     adv = rows.groupBy(*LEDGER_KEY).agg(
         F.max("inst_no").alias("advance_inst"), F.count(F.lit(1)).alias("advance_count")

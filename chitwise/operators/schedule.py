@@ -144,7 +144,7 @@ def instalment_split(unpaid: DataFrame) -> DataFrame:
 def receipt_totals(receipts: DataFrame, as_of) -> DataFrame:
     """Per ticket key: cash received, highest instalment covered and receipt count,
     over distinct active receipts dated on or before ``as_of``."""
-    rows = distinct_receipts(active_receipts(receipts, as_of))
+    rows = active_receipts(receipts, as_of).select("id", *TICKET_KEY, "credit_value", "installto").distinct()
     return rows.groupBy(*TICKET_KEY).agg(
         F.sum("credit_value").cast(money(2)).alias("cash"),
         F.max("installto").alias("paid_through"),

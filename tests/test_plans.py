@@ -33,3 +33,9 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
     # The long narration column is never read for a balance.
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("narration" not in s and "entered_at" not in s for s in schemas), schemas
+
+
+@pytest.mark.parametrize("name", ["ledger_balance", "receipt_totals"])
+def test_repeats_are_removed_without_a_sort(spark, sf001, name):
+    text = plan(getattr(jobs, name)(spark, sf001))
+    assert "HashAggregate" in text and "Sort" not in text
