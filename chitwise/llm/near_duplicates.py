@@ -24,7 +24,7 @@ from chitwise.session import stored
 
 BANDS, BAND_ROWS = 20, 5
 SAMPLES = BANDS * BAND_ROWS
-FINE_SAMPLES = 400  # of texts in buckets whose members are compared pair by pair
+FINE_SAMPLES = 21 * 64  # of texts in buckets whose members are compared pair by pair
 FREQUENCY_BITS = 16  # size of the table of document frequencies
 LEVELS, STEPS = 96, 8  # weights are rounded to STEPS levels per factor e
 VARIATES = 1 << 14
@@ -85,10 +85,10 @@ def _draws() -> np.ndarray:
 
 
 def band_keys(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, size: int, samples: int = SAMPLES) -> np.ndarray:
-    """For each text a key per band, then seven bits of every sample, seven samples to a
+    """For each text a key per band, then one bit of every sample, 64 samples to a
     number; a text without words has zeros.  Samples beyond SAMPLES belong to no band."""
     doc, code, times = _features(data, offsets, size)
-    out = np.zeros((len(offsets) - 1, BANDS + -(-samples // 7)), np.uint64)
+    out = np.zeros((len(offsets) - 1, BANDS + -(-samples // 64)), np.uint64)
     if not len(code):
         return out
     weight = times * weights[(code >> np.uint64(48 - FREQUENCY_BITS)).astype(np.int64)]
@@ -105,7 +105,7 @@ def band_keys(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, size:
         if i < SAMPLES:
             band = i // BAND_ROWS
             keys[band] = mix(keys[band] + least + np.uint64(i))
-        keys[BANDS + i // 7] |= (mix(least) >> np.uint64(57)) << np.uint64(8 * (i % 7))
+        keys[BANDS + i // 64] |= (mix(least) >> np.uint64(63)) << np.uint64(i % 64)
     out[doc[first]] = keys.T
     return out
 
@@ -209,19 +209,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
 
 
 def _most_different(threshold: float) -> int:
-    """How many samples of texts as similar as ``threshold`` may differ: the expected
-    number and four and a half standard deviations, which one pair in 300,000 exceeds."""
-    return int(FINE_SAMPLES * (1 - threshold) + 4.5 * (FINE_SAMPLES * threshold * (1 - threshold)) ** 0.5)
+    """In how many of FINE_SAMPLES bits texts as similar as ``threshold`` may differ: the
+    expected number and four and a half standard deviations, which one pair in 300,000
+    exceeds.  Half of the samples that differ have the same bit."""
+    chance = (1 - threshold) / 2
+    return int(FINE_SAMPLES * chance + 4.5 * (FINE_SAMPLES * chance * (1 - chance)) ** 0.5)
 
 
 def _different_samples(one: str, other: str) -> Column:
-    """How many samples differ in two columns of ``band_keys``.  Adding 127 to a byte below
-    128 sets its highest bit unless the byte is zero."""
-    high, low = 0x0080808080808080, 0x007F7F7F7F7F7F7F
-    differ = [
-        F.bit_count((F.col(one)[i].bitwiseXOR(F.col(other)[i]) + F.lit(low)).bitwiseAND(F.lit(high)))
-        for i in range(BANDS, BANDS + -(-FINE_SAMPLES // 7))
-    ]
+    """How many of the samples' bits differ in two columns of ``band_keys``."""
+    differ = [F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(BANDS, BANDS + FINE_SAMPLES // 64)]
     return sum(differ[1:], differ[0])
 
 
