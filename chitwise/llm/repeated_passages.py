@@ -122,7 +122,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             for at, _, data, offsets in slices(batch.column("text"), 1 << 21):
                 code, doc, first, last = anchors(data, offsets)
                 order = np.argsort(code)
-                code, place = code[order], (first << 8 | (last - first))[order]
+                code, place = code[order], (first << 32 | (last - first))[order]
                 cuts = np.searchsorted(code, np.arange(1, buckets) * ((1 << 48) // buckets))
                 columns = [np.split(np.diff(code, prepend=0), cuts), np.split(ids[at:][doc][order], cuts), np.split(place, cuts)]
                 starts = [int(c[0]) if len(c) else 0 for c in np.split(code, cuts)]
@@ -159,7 +159,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 doc, raw = batch.column("doc")[i].as_py(), batch.column("text")[i].as_py().encode()
                 marks = batch.column("marks")[i].values
                 for code, place in zip(marks.field("code").to_numpy(), marks.field("place").to_numpy()):
-                    first, last = int(place >> 8), int((place >> 8) + (place & 255))
+                    first, last = int(place >> 32), int((place >> 32) + (place & 0xFFFFFFFF))
                     part = raw[first : last + LENGTH]
                     # A part that an earlier text of this batch has is repeated as a whole,
                     # so a frequent passage is asked for once per batch.

@@ -116,7 +116,10 @@ def test_secrets_equal_plain_regular_expressions(spark):
         assert not any(text[s.start : s.end] in row.masked for s in row.secrets)
 
 
-def test_passages_equal_a_brute_force_removal(docs):
+def test_passages_equal_a_brute_force_removal(spark, docs):
+    # Long stretches with a short period, at different places of their texts.
+    periodic = ["and " * 500, "one " + "and " * 400 + "end", "-" * 700, "=" + "-" * 900, " " * 306, "a" + " " * 400]
+    docs = docs.union(spark.createDataFrame([(100 + i, t, "", "") for i, t in enumerate(periodic)], SCHEMA))
     seen: dict[bytes, int] = {}
     for row in without_repeats(docs).orderBy("doc_id").collect():
         raw = (docs_text(docs)[row.doc_id] or "").encode()
