@@ -84,8 +84,10 @@ def _bundles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
                 counts.append(len(found))
                 size += len(text)
                 at += 1
-            codes, distinct = pd.factorize(np.array(words, dtype=object))
-            del words
+            # Arrow compares whole words, also behind a NUL character.
+            coded = pa.array(words, pa.large_string()).dictionary_encode()
+            codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False)
+            del words, coded
             common = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
             number = np.empty(len(distinct), np.int64)
             number[common] = np.arange(len(distinct))  # frequent words get small numbers

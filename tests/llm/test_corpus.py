@@ -60,7 +60,8 @@ def test_encoding_equals_the_library_and_round_trips(spark, docs):
     ranks = byte_bpe.parse_ranks(byte_bpe.read_file(byte_bpe.default_rank_file()))
     whole = tiktoken.Encoding("whole", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     odd = [(100, "it's  \n\n 12three—…  ", "", ""), (100, "<|endoftext|>\x00 x", "", ""), (None, "a" * 5000, "", "")]
-    rows = docs.union(spark.createDataFrame(odd, SCHEMA))
+    nul = [(200 + i, t, "", "") for i, t in enumerate(["!", "!\0", "\0\0", "\0", "!\0?"])]
+    rows = docs.union(spark.createDataFrame(odd, SCHEMA)).union(spark.createDataFrame(nul, SCHEMA).coalesce(1))
     got = byte_bpe.encode(rows, "doc_id").withColumn("back", byte_bpe.decoder()("token_ids")).collect()
     want = collections.Counter((r.doc_id, tuple(whole.encode_ordinary(r.text or "")), (r.text or "").encode()) for r in rows.collect())
     assert collections.Counter((r.doc_id, tuple(r.token_ids), bytes(r.back)) for r in got) == want
