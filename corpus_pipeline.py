@@ -25,9 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each class of near copies, and all documents without one."""
-    copies = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each class of near copies, and all documents without a text.
+
+    A doc_id may repeat or be missing, so documents are told apart by it and their text;
+    of those that have both in common, one stays.
+    """
+    text = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text")
+    named = docs.withColumn("__name", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", text))
+    classes = stored(near_duplicates(named, "__name"), "classes")
+    copies = classes.filter("not kept").select("__name")
+    same = classes.filter("kept and __name.text is not null").groupBy("__name").count().filter("count > 1").select("__name")
+    single = named.join(copies.union(same), "__name", "left_anti")
+    first = named.join(same, "__name", "left_semi").dropDuplicates(["__name"])
+    return single.union(first).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

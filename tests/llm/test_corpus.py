@@ -12,6 +12,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from chitwise.llm import byte_bpe, queries
 from chitwise.llm.mixing import learn_domains, mixed, repeated
 from chitwise.llm.near_duplicates import near_duplicates
@@ -74,6 +75,14 @@ def test_near_copies_form_the_classes_of_a_brute_force_comparison(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_a_class_stays_where_keys_repeat_or_are_missing(spark):
+    a, b, c = (" ".join(words(seed, 40)) for seed in (6, 7, 8))
+    rows = [(2, a), (1, a), (1, a), (3, a), (3, b), (None, a), (None, c), (None, c), (4, None), (4, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in rows], SCHEMA)
+    left = collections.Counter((r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert left == collections.Counter([(1, a), (3, b), (None, c), (4, None), (4, None), (None, None)])
+
+
 def test_a_group_around_the_threshold_keeps_its_links_and_no_others(spark):
     """Versions of one text, most of them less similar to each other than the threshold."""
     base, texts = words(5, 150), []
