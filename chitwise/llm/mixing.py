@@ -8,21 +8,24 @@ Everything runs on built-in column functions.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chitwise.session import stored
 
 BUCKETS = 4096
+SLACK = 1e-5
 
 
 class Rates(NamedTuple):
-    """``pulls`` holds one vector over the domains for each step of the fit; replaying
-    them gives a document's rate.  ``miss`` is the largest relative miss of a target."""
+    """A document's rate is one less its shares' part of ``pull``, a number per domain, but
+    not below ``least``.  ``miss`` is the largest relative miss of a target."""
 
-    pulls: list[list[float]]
+    pull: list[float]
     least: float
     miss: float
 
@@ -78,57 +81,74 @@ def domain_shares(docs: DataFrame, model: dict[str, list[float]], text: str = "t
     return scored.withColumn("shares", F.transform("__odds", lambda x: x / whole)).drop("__odds")
 
 
-def _moved(rate: Column, pull: Column, least: float) -> Column:
-    """One projected step: a document moves by its shares of the pull, not below ``least``."""
-    terms = F.zip_with("shares", pull, lambda share, p: share * p)
-    return F.greatest(F.lit(least), rate - F.aggregate(terms, F.lit(0.0), lambda sum_, x: sum_ + x))
+def _free_rate(pull: list[float]) -> Column:
+    """The rate of a row with ``shares`` before the floor."""
+    return reduce(lambda rate, i: rate - F.lit(float(pull[i])) * F.col("shares")[i], range(len(pull)), F.lit(1.0))
 
 
 def fit_rates(scored: DataFrame, targets: list[float], least: float = 0.0, tolerance: float = 2e-3) -> Rates:
     """Fit document rates of at least ``least`` whose expected domain tokens match
-    ``targets``, by projected gradient descent on the squared relative misses.
-
-    Rates start at 1.  Distances between rates are weighted by tokens and a domain's miss
-    by its tokens, which bounds the curvature by one, so the full gradient step is safe
-    whatever the data.  Each step is one aggregate over ``scored``, of which only a sum
-    per domain comes back.  It ends when every target is met within ``tolerance``, or when a
-    step takes off less than a twentieth of the squared misses, as the floor can put
-    targets out of reach.
-    """
-
-    def expected(rate: Column) -> list[float]:
-        sums = [F.sum(rate * F.col("tokens") * F.col("shares")[i]) for i in range(len(targets))]
-        return [value or 0.0 for value in scored.agg(*[s.alias(f"d{i}") for i, s in enumerate(sums)]).first()]
+    ``targets``: of all such rates those closest to 1, weighted by tokens.
 
-    start = now = expected(F.lit(1.0))
-    pulls: list[list[float]] = []
-    before = math.inf
+    They follow from one number per domain, the minimum of a convex function that Newton
+    steps find in a few rounds, also for domains that are hard to tell apart.  Each round is
+    one aggregate over ``scored``, of which only sums per domain and pair of domains come
+    back.  It ends when every target is met within ``tolerance``, or at the minimum: as the
+    floor can put targets out of reach, ``SLACK`` trades the distance from 1 for the misses.
+    """
+    size = len(targets)
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+    goal = np.array(targets)
+
+    def measured(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The function without its slack, the expected tokens, and their change with the pull."""
+        share, free = [F.col("shares")[i] for i in range(size)], F.col("__free")
+        rated = scored.select("tokens", "shares", _free_rate(list(pull)).alias("__free")).withColumn("__rate", F.greatest(F.lit(float(least)), free))
+        moving = F.when(free >= least - 1e-12, F.col("tokens")).otherwise(0)
+        sums = [F.sum(F.col("tokens") * F.col("__rate") * (free - F.col("__rate") / 2))]
+        sums += [F.sum(F.col("tokens") * F.col("__rate") * s) for s in share]
+        sums += [F.sum(moving * share[i] * share[j]) for i, j in pairs]
+        cost, *rest = [value or 0.0 for value in rated.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()]
+        curve = np.zeros((size, size))
+        for (i, j), value in zip(pairs, rest[size:]):
+            curve[i, j] = curve[j, i] = value
+        return cost + float(goal @ pull), np.array(rest[:size]), curve
+
+    pull = np.full(size, min(0.0, 1.0 - least))
+    cost, now, curve = measured(pull)
+    scale = np.maximum(now, 1e-9 * max(now.sum(), 1.0))
+    cost += SLACK / 2 * float(scale @ pull**2)
     while True:
-        miss = max(abs(n - t) / t if t else n / max(sum(start), 1.0) for n, t in zip(now, targets))
-        loss = sum((n - t) ** 2 / s for n, t, s in zip(now, targets, start) if s)
-        if miss <= tolerance or loss > 0.95 * before:
-            return Rates(pulls, least, miss)
-        before = loss
-        pulls.append([(n - t) / s if s else 0.0 for n, t, s in zip(now, targets, start)])
-        now = expected(rate_of(Rates(pulls, least, miss)))
+        miss = float(max(abs(n - t) / t if t else n / max(scale.sum(), 1.0) for n, t in zip(now, targets)))
+        slope = goal - now + SLACK * scale * pull
+        step = -np.linalg.solve(curve + np.diag(SLACK * scale), slope)
+        fall = float(slope @ step)
+        if miss <= tolerance or -fall <= 1e-9 * max(scale.sum(), abs(cost)):
+            return Rates(pull.tolist(), least, miss)
+        part = 1.0
+        while True:
+            moved = pull + part * step
+            after, now, curve = measured(moved)
+            after += SLACK / 2 * float(scale @ moved**2)
+            if after <= cost + 1e-4 * part * fall:
+                break
+            if -part * fall <= 1e-12 * abs(cost):  # no more than rounding is left to gain
+                return Rates(pull.tolist(), least, miss)
+            # Where the slope along the step would vanish if it changed evenly.
+            end = max(0.0, float((goal - now + SLACK * scale * moved) @ step))
+            part *= min(0.5, max(0.01, fall / (fall - end)))
+        pull, cost = moved, after
 
 
 def rate_of(rates: Rates) -> Column:
     """The fitted rate of a row with ``shares``."""
-    if not rates.pulls:
-        return F.lit(max(1.0, rates.least))
-    flat = _numbers([p for pull in rates.pulls for p in pull])
-    size = len(rates.pulls[0])
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(len(rates.pulls) - 1)),
-        F.lit(1.0),
-        lambda rate, step: _moved(rate, F.slice(flat, step * size + 1, F.lit(size)), rates.least),
-    )
+    return F.greatest(F.lit(float(rates.least)), _free_rate(rates.pull))
 
 
 def mixed(docs: DataFrame, model: dict[str, list[float]], weights: dict[str, float], text: str = "text", least: float = 0.0, total: float | None = None) -> DataFrame:
     """Add ``tokens``, ``shares`` and ``rate``: how often each document is to be used so
-    that the domains' tokens stand in the ratio of ``weights``.
+    that the domains' tokens stand in the ratio of ``weights``; and ``miss``, the same for
+    all rows: by which part of it a domain's tokens miss their target at most.
 
     With ``total`` None, the mixture has as many tokens as the documents, or with a
     ``least`` rate as many as it takes to cut no domain below it.  The scored documents
@@ -136,14 +156,15 @@ def mixed(docs: DataFrame, model: dict[str, list[float]], weights: dict[str, flo
     every rate is 1.
     """
     if not model:
-        return docs.withColumns({"tokens": F.size(_words(F.col(text))).cast("long"), "shares": F.array().cast("array<double>"), "rate": F.lit(1.0)})
+        return docs.withColumns({"tokens": F.size(_words(F.col(text))).cast("long"), "shares": F.array().cast("array<double>"), "rate": F.lit(1.0), "miss": F.lit(0.0)})
     scored = stored(domain_shares(docs, model, text), "shares")
     goal = [weights[d] / sum(weights.values()) for d in model]
     have = scored.agg(*[F.sum(F.col("tokens") * F.col("shares")[i]).alias(f"d{i}") for i in range(len(goal))]).first()
     if total is None:
         have = [h or 0.0 for h in have]
         total = max(sum(have), *[least * h / g for h, g in zip(have, goal) if g])
-    return scored.withColumn("rate", rate_of(fit_rates(scored, [total * g for g in goal], least)))
+    rates = fit_rates(scored, [total * g for g in goal], least)
+    return scored.withColumns({"rate": rate_of(rates), "miss": F.lit(float(rates.miss))})
 
 
 def tempered(docs: DataFrame, domain: str, power: float) -> dict[str, float]:
@@ -156,6 +177,6 @@ def tempered(docs: DataFrame, domain: str, power: float) -> dict[str, float]:
 def repeated(docs: DataFrame, seed: int = 11) -> DataFrame:
     """Use each row ``rate`` times: the whole part always, one more with the chance of the
     fraction, decided by a hash of the row's text and seed."""
-    chance = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns if c not in ("shares", "rate", "tokens")]), F.lit(1 << 30)) / float(1 << 30)
+    chance = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns if c not in ("shares", "rate", "tokens", "miss")]), F.lit(1 << 30)) / float(1 << 30)
     copies = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).cast("int")
     return docs.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("__copy")

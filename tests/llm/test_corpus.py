@@ -14,7 +14,7 @@ import pytest
 
 import corpus_pipeline
 from chitwise.llm import byte_bpe, queries
-from chitwise.llm.mixing import learn_domains, mixed, repeated
+from chitwise.llm.mixing import fit_rates, learn_domains, mixed, rate_of, repeated
 from chitwise.llm.near_duplicates import near_duplicates
 from chitwise.llm.repeated_passages import without_repeats
 from chitwise.llm.secret_scan import redacted, secret_spans
@@ -165,6 +165,18 @@ def test_mixture_meets_its_targets(spark):
     assert more.select("doc_id").distinct().count() == 401 and more.count() > len(rows)
 
 
+def test_targets_of_domains_that_are_hard_to_tell_apart_are_met(spark):
+    rows = [(100, [0.55, 0.45]), (100, [0.45, 0.55]), (50, [0.5, 0.5])]
+    scored = spark.createDataFrame(rows, "tokens long, shares array<double>")
+    rates = fit_rates(scored, [130.0, 120.0])
+    got = np.array([r.rate * r.tokens * np.array(r.shares) for r in scored.withColumn("rate", rate_of(rates)).collect()]).sum(axis=0)
+    assert np.allclose(got, [130, 120], rtol=2e-3) and rates.miss <= 2e-3
+    # No rates give one domain everything: the closest use the first row only.
+    far = fit_rates(scored, [250.0, 0.0])
+    used = [r.rate for r in scored.withColumn("rate", rate_of(far)).collect()]
+    assert used[0] > 1 and used[1:] == [0, 0] and far.miss > 0.1
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(1)
