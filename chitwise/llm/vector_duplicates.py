@@ -21,13 +21,19 @@ def linked(graph: SmallWorld, queries: np.ndarray, threshold: float, recall: flo
     """Pairs (query, node) with a cosine of at least ``threshold``.
 
     The beam is widened for all queries until an audited part of them finds the share
-    ``recall`` of its true links, and for a query as long as its whole beam is linked."""
+    ``recall`` of its true links, and for a query as long as its whole beam is linked.
+    As few or no queries may have a link here, the same is asked of some of the graph's own
+    vectors, moved about as far as a link allows."""
     size = len(graph.vectors)
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = (queries[audited] @ graph.vectors.T >= threshold).sum()
+    own = graph.vectors[np.linspace(0, size - 1, min(AUDITED, size)).astype(int)]
+    shift = np.random.default_rng(5).standard_normal(own.shape).astype(own.dtype)
+    moved = own + (1 - threshold**2) ** 0.5 * shift / np.linalg.norm(shift, axis=1, keepdims=True)
+    moved = (moved / np.linalg.norm(moved, axis=1, keepdims=True)).astype(own.dtype)
     beam = min(beam, size)
-    while beam < size and (graph.search(queries[audited], beam)[1] >= threshold).sum() < recall * truth:
-        beam = min(2 * beam, size)
+    for audited in (queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)], moved):
+        truth = (audited @ graph.vectors.T >= threshold).sum()
+        while beam < size and (graph.search(audited, beam)[1] >= threshold).sum() < recall * truth:
+            beam = min(2 * beam, size)
     pairs = []
     todo = np.arange(len(queries))
     while len(todo):

@@ -19,7 +19,7 @@ from chitwise.llm.near_duplicates import near_duplicates
 from chitwise.llm.repeated_passages import without_repeats
 from chitwise.llm.secret_scan import redacted, secret_spans
 from chitwise.llm.sharding import interleaved_shards
-from chitwise.llm.vector_duplicates import near_duplicate_vectors
+from chitwise.llm.vector_duplicates import linked, near_duplicate_vectors
 from chitwise.llm.vector_search import largest_products
 
 SCHEMA = "doc_id long, text string, source string, lang string"
@@ -209,6 +209,21 @@ def test_linked_vectors_equal_a_brute_force_comparison(vectors):
     assert {part[i] for i in range(300, 330)} == {0} and {part[i] for i in range(400, 410)} == {1} and part[1001] == 1001
 
 
+def test_a_rare_link_is_found_in_a_graph_that_needs_a_wide_beam():
+    class Narrow:
+        vectors = np.linalg.qr(np.random.default_rng(2).standard_normal((200, 200)))[0]
+
+        def search(self, queries, beam):
+            alike = queries @ self.vectors.T
+            best = np.argsort(-alike, axis=1)
+            nodes = best[:, :beam] if beam >= 64 else best[:, -beam:]
+            return nodes, np.take_along_axis(alike, nodes, axis=1)
+
+    queries = np.linalg.qr(np.random.default_rng(3).standard_normal((200, 200)))[0]
+    queries[1] = Narrow.vectors[5]
+    assert [side.tolist() for side in linked(Narrow(), queries, 0.95)] == [[1], [5]]
+
+
 @pytest.mark.parametrize(("job", "label", "least"), [(queries.score_quality, "quality", 0.97), (queries.score_toxicity, "toxic", 0.93)])
 def test_classifiers_hold_on_labels_they_have_not_seen(spark, data_root, job, label, least):
     root = os.path.join(data_root, "sf0.1")
