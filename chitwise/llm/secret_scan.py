@@ -1,4 +1,5 @@
-"""Find credentials in texts with one pass of a combined automaton."""
+"""Find credentials in texts in two steps: one pass of a combined automaton finds the texts
+with a rule's mark, and the rule's own automaton finds the matches there."""
 
 from __future__ import annotations
 
