@@ -130,3 +130,30 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
     left = without_repeats(table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to web archives and read back from them."""
+    from chitwise.llm.warc import read_archives, write_archives
+    from chitwise.session import scratch_path
+
+    index = write_archives(table(spark, root, "pages"), scratch_path(spark, "archives"))
+    return read_archives(index, payloads=False).select(
+        F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
+    )
+
+
+def infill_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its middle moved to the end, and the text rebuilt from that."""
+    from chitwise.llm.infilling import infilled, restored
+
+    moved = infilled(table(spark, root, "documents").select("doc_id", "text"))
+    return moved.select(
+        "doc_id",
+        "infilled.n",
+        "infilled.form",
+        "infilled.prefix_chars",
+        "infilled.middle_chars",
+        F.sha2("infilled.output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("infilled.output"), F.col("infilled.form")), 256).alias("restored_sha256"),
+    )
