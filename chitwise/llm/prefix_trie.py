@@ -149,13 +149,12 @@ def prefix_trie(
     nodes = stored(nodes, "trie-nodes")
 
     below = nodes.agg(
-        F.count_if(F.col("depth") == 1).alias("n_children"),
-        F.greatest(F.sum("leaves"), F.lit(1)).alias("n_leaves"),
-        F.coalesce(F.sum("saved"), F.lit(0)).alias("saved_tokens"),
-    )
+        F.count_if(F.col("depth") == 1).alias("n_children"), F.sum("leaves").alias("n_leaves"), F.sum("saved").alias("saved_tokens")
+    ).first()
     columns = ["node", "top", "depth", "conv", "n_convs", "n_children", "n_leaves", "saved_tokens"]
-    top = ends.agg(F.min("conv").alias("conv"), F.count("*").alias("n_convs")).filter("n_convs > 0").join(F.broadcast(below))
-    top = top.withColumns({"node": root, "top": F.lit(None).cast(NAME), "depth": F.lit(0).cast("long")}).select(columns)
+    top = ends.agg(F.min("conv").alias("conv"), F.count("*").alias("n_convs")).filter("n_convs > 0")
+    top = top.withColumns({"node": root, "top": F.lit(None).cast(NAME), "depth": F.lit(0).cast("long"), "n_children": F.lit(below[0])})
+    top = top.withColumns({"n_leaves": F.lit(below[1] or 1), "saved_tokens": F.lit(below[2] or 0).cast("long")}).select(columns)
     trie = nodes.join(_grafted(nodes, steps, longest), "node").select(columns).union(top)
 
     parents = nodes.select(F.col("node").alias("top"), F.col("conv").alias("parent_conv_id"))
