@@ -39,8 +39,15 @@ def running_total(
     df: DataFrame, keys: list[str], order: list[Column], value: str, name: str = "running"
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same ``keys`` up to and
-    including this one in ``order`` (ascending column expressions forming a total
-    order within each key; negate a numeric column to order it descending).
+    including this one in ``order``; see ``running_totals``."""
+    return running_totals(df, keys, order, {name: value})
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, str]) -> DataFrame:
+    """Add, for each name in ``values``, the sum of the column it stands for over the rows
+    of the same ``keys`` up to and including this one in ``order`` (ascending column
+    expressions forming a total order within each key; negate a numeric column to order it
+    descending).
 
     A plain window partitioned by the keys would put every row of a key in one task;
     here rows are range-partitioned by (keys, order), so a key with a huge share of
@@ -55,15 +62,20 @@ def running_total(
     ranged = df.select("*", *ords).repartitionByRange(*okeys, *ocols)
     staged = stored(ranged.withColumn("__part", F.spark_partition_id()), "running")
     local = Window.partitionBy("__part", *keys).orderBy(*ocols).rowsBetween(Window.unboundedPreceding, 0)
-    with_local = staged.withColumn("__local", F.sum(value).over(local))
-    part_sums = staged.groupBy(*keys, "__part").agg(F.sum(value).alias("__ps"))
+    locals_ = {f"__local{i}": F.sum(value).over(local) for i, value in enumerate(values.values())}
+    part_sums = staged.groupBy(*keys, "__part").agg(*[F.sum(value).alias(f"__ps{i}") for i, value in enumerate(values.values())])
     before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_sums.select(*keys, "__part", F.sum("__ps").over(before).alias("__off"))
     # Keys may be null (a group of their own), so match them null-safely.
-    off = offsets.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.col("__part").alias("__p"), "__off")
+    off = part_sums.select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+        F.col("__part").alias("__p"),
+        *[F.sum(f"__ps{i}").over(before).alias(f"__off{i}") for i in range(len(values))],
+    )
     cond = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)] + [F.col("__part") == F.col("__p")]
-    out = with_local.join(off, cond).withColumn(name, F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local"))
-    return out.drop("__part", "__p", "__local", "__off", *[f"__k{i}" for i in range(len(keys))],
+    out = staged.withColumns(locals_).join(off, cond).withColumns(
+        {name: F.coalesce(F.col(f"__off{i}"), F.lit(0)) + F.col(f"__local{i}") for i, name in enumerate(values)}
+    )
+    return out.drop("__part", "__p", *locals_, *[f"__off{i}" for i in range(len(values))], *[f"__k{i}" for i in range(len(keys))],
                     *[f"__r{i}" for i in range(len(order))])
 
 

@@ -22,6 +22,15 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _target(spark: SparkSession, what: str, table: str | None, folder: str | None) -> tuple[str, str]:
+    """The name and folder of an output table; by default fresh ones below the session's
+    checkpoint folder."""
+    from chitwise.session import scratch_path
+
+    folder = folder or scratch_path(spark, what)
+    return table or folder.rsplit("/", 1)[-1].replace("-", "_"), folder
+
+
 # --- holdings and members -------------------------------------------------------------
 
 
@@ -631,6 +640,47 @@ def interest_outstanding(spark: SparkSession, root: str, as_of=AS_OF, now=NOW) -
     )
 
 
+# --- cash flows and the monthly close ---------------------------------------------------
+
+
+def ticket_passbook(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction of each ticket in date order, with running totals."""
+
+    from chitwise.operators import cashflows
+
+    t = _t(spark, root)
+    return cashflows.ticket_passbook(t.receipts, t.payouts, t.ledger_entries)
+
+
+def group_funding_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a group had paid out more than it had collected."""
+
+    from chitwise.operators import cashflows
+
+    t = _t(spark, root)
+    return cashflows.group_funding_gaps(t.receipts, t.payouts)
+
+
+def ticket_yield(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly rate that each ticket of a finished group earned or cost."""
+
+    from chitwise.operators import cashflows
+
+    t = _t(spark, root)
+    return cashflows.ticket_yield(t.chit_groups, t.receipts, t.payouts)
+
+
+def monthly_ledger_close(
+    spark: SparkSession, root: str, table: str | None = None, folder: str | None = None, months: list[str] | None = None
+) -> DataFrame:
+    """Close the running account month by month in ``table``, by default a fresh one."""
+
+    from chitwise.operators import closing
+
+    table, folder = _target(spark, "ledger_close", table, folder)
+    return closing.close_months(_t(spark, root).ledger_entries, table, folder, months)
+
+
 # --- graph, loading and publishing ----------------------------------------------------
 
 
