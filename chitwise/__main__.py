@@ -5,7 +5,7 @@
         --start 2025-01-01 --end 2025-03-31 --area-ids 3,7
 
 Each run writes a new ``run=<stamp>`` folder under the output folder, rows in report
-order with a ``sort_rank`` column.  Unknown report names and malformed dates are
+order with a ``sort_rank`` column, and lets the table named ``--table`` point there.  Unknown report names and malformed dates are
 rejected before any data is read.
 """
 
@@ -22,6 +22,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("report", choices=REPORTS)
     p.add_argument("tables", help="folder holding <table>.parquet exports")
     p.add_argument("out_dir", help="output folder; each run adds a new run folder")
+    p.add_argument("--table", help="name of the table that holds the report; its own name by default")
     p.add_argument("--as-of", dest="as_of")
     p.add_argument("--start")
     p.add_argument("--end")
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     from chitwise.session import build_session
 
     spark = build_session(app_name=f"chitwise-{ns.report}", master=ns.master)
-    rows = jobs.report_export(spark, ns.tables, ns.report, out_dir=ns.out_dir, **params)
+    rows = jobs.report_export(spark, ns.tables, ns.report, table=ns.table or ns.report, folder=ns.out_dir, **params)
     print(f"wrote {rows.count()} rows of {ns.report} under {ns.out_dir}")
     return 0
 

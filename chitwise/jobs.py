@@ -603,13 +603,17 @@ def late_entry_audit(spark: SparkSession, root: str, max_lag_days: int = 7) -> D
     return analytics.late_entry_audit(t.receipts, t.ledger_entries, max_lag_days)
 
 
-def current_members(spark: SparkSession, root: str) -> DataFrame:
-    """Latest version of each member with its version count."""
+def current_members(spark: SparkSession, root: str, table: str | None = None, folder: str | None = None) -> DataFrame:
+    """Merge the export's member versions into the member table, by default a fresh one,
+    and return it: the latest version of each member with its version count."""
 
-    from chitwise.operators import analytics
+    from chitwise.operators import analytics, member_table
 
     t = _t(spark, root)
-    return analytics.current_members(t.members, t.areas)
+    table, folder = _target(spark, "members", table, folder)
+    member_table.create_member_table(spark, table, folder)
+    member_table.merge_members(t.members, table)
+    return analytics.with_known_areas(spark.table(table), t.areas)
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -692,52 +696,49 @@ def household_clusters(spark: SparkSession, root: str) -> DataFrame:
     return households.household_clusters(_t(spark, root).members)
 
 
-def ingest_receipts(spark: SparkSession, root: str, clean_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
-    """Load the receipts export of ``root``; outputs default to fresh folders under the
-    session's checkpoint folder."""
+def named_tables_load(spark: SparkSession, root: str, prefix: str = "tbl_", folder: str | None = None) -> DataFrame:
+    """Load every export into a named table; returns their numbers of columns and rows."""
     from chitwise.session import scratch_path
+    from chitwise.sources import office
+
+    return office.load_named_tables(spark, root, folder or scratch_path(spark, "office-tables"), prefix)
+
+
+def ingest_receipts(spark: SparkSession, root: str, table: str | None = None, folder: str | None = None) -> DataFrame:
+    """Load the receipts export of ``root`` into ``table``, by default a fresh one."""
     from chitwise.sources import ingest
     from chitwise.sources.tables import table_path
 
-    clean_path = clean_path or scratch_path(spark, "receipts-clean")
-    quarantine_path = quarantine_path or scratch_path(spark, "receipts-quarantine")
-    return ingest.ingest_receipts(spark, table_path(root, "receipts"), clean_path, quarantine_path)
+    return ingest.ingest_receipts(spark, table_path(root, "receipts"), *_target(spark, "receipts-clean", table, folder))
 
 
-def ingest_ledger_entries(
-    spark: SparkSession, root: str, clean_path: str | None = None, quarantine_path: str | None = None
-) -> DataFrame:
+def ingest_ledger_entries(spark: SparkSession, root: str, table: str | None = None, folder: str | None = None) -> DataFrame:
     """Load the running-account export of ``root`` as a clean, validated table."""
 
-    from chitwise.session import scratch_path
     from chitwise.sources import ingest
     from chitwise.sources.tables import table_path
 
-    clean_path = clean_path or scratch_path(spark, "ledger-clean")
-    quarantine_path = quarantine_path or scratch_path(spark, "ledger-quarantine")
-    return ingest.ingest_ledger_entries(spark, table_path(root, "ledger_entries"), clean_path, quarantine_path)
+    return ingest.ingest_ledger_entries(spark, table_path(root, "ledger_entries"), *_target(spark, "ledger-clean", table, folder))
 
 
-def report_snapshots(spark: SparkSession, root: str, year: int = 2024, table_path: str | None = None, **kw) -> DataFrame:
+def report_snapshots(
+    spark: SparkSession, root: str, year: int = 2024, table: str | None = None, folder: str | None = None, **kw
+) -> DataFrame:
     """Month-end snapshots of the outstanding report written to a report table."""
 
     from chitwise.plans import publish
-    from chitwise.session import scratch_path
 
-    table_path = table_path or scratch_path(spark, "outstanding-snapshots")
-    return publish.report_snapshots(_t(spark, root), table_path, year, **kw)
+    return publish.report_snapshots(_t(spark, root), *_target(spark, "outstanding-snapshots", table, folder), year, **kw)
 
 
 def report_export(
-    spark: SparkSession, root: str, report: str = "area_outstanding", out_dir: str | None = None, **params
+    spark: SparkSession, root: str, report: str = "area_outstanding", table: str | None = None, folder: str | None = None, **params
 ) -> DataFrame:
-    """Run an area report and write it in report order as a new run folder."""
+    """Run an area report and let ``table`` hold its rows, in report order."""
 
     from chitwise.plans import publish
-    from chitwise.session import scratch_path
 
-    out_dir = out_dir or scratch_path(spark, f"{report}-export")
-    return publish.report_export(_t(spark, root), report, out_dir, **params)
+    return publish.report_export(_t(spark, root), report, *_target(spark, f"{report}-export", table, folder), **params)
 
 
 # --- web shop -------------------------------------------------------------------------

@@ -622,10 +622,14 @@ def late_entry_audit(receipts: DataFrame, ledger: DataFrame, max_lag_days: int =
 def current_members(members: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per member id: its latest version, the number of distinct versions and
     whether its area is known."""
+    return with_known_areas(latest_members(members), areas)
+
+
+def with_known_areas(current: DataFrame, areas: DataFrame) -> DataFrame:
+    """Current members, of a table or just picked, and whether their area is known."""
     known = areas.select(F.col("id").alias("area_id"), F.lit(True).alias("area_known"))
     return (
-        latest_members(members)
-        .join(known, "area_id", "left")
+        current.join(known, "area_id", "left")
         .select(
             "id",
             "name",

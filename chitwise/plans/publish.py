@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chitwise.functions.expressions import as_date
 from chitwise.functions.ranking import global_rank
-from chitwise.sources.runs import latest_run, new_run_path
+from chitwise.sources.named_tables import create_table, replace_partitions, save_table
 from chitwise.sources.tables import Tables
 
 REPORTS = ("area_outstanding", "area_collections")
@@ -38,51 +38,41 @@ def month_ends(year: int) -> list[dt.date]:
     return [dt.date(year, m, calendar.monthrange(year, m)[1]) for m in range(1, 13)]
 
 
-def report_snapshots(
-    t: Tables,
-    table_path: str,
-    year: int = 2024,
-    dates=None,
-    rewrite: bool = False,
-) -> DataFrame:
-    """Write the outstanding report at each month-end of ``year`` (or at ``dates``)
-    into ``table_path``, one ``report_date=YYYY-MM-DD`` partition per date.
-
-    Each date is its own job writing a new run inside its own partition, so rerunning
-    a date replaces that partition alone for readers (its newest run wins) and leaves
-    the other dates untouched.  A date with a completed run is skipped unless
-    ``rewrite`` is true, so a job stopped midway resumes where it stopped.  Returns the
-    table's rows for the requested dates, each from its newest run.
+def report_snapshots(t: Tables, table: str, folder: str, year: int = 2024, dates=None, rewrite: bool = False) -> DataFrame:
+    """Write the outstanding report at each month-end of ``year`` (or at ``dates``) into the
+    named table ``table``, one partition per ``report_date``.
+
+    Each date is written on its own, so running a date again replaces its partition and
+    leaves the others untouched.  A date that is there already is skipped unless ``rewrite``
+    is true, so a job stopped midway resumes where it stopped.  Returns the table's rows for
+    the requested dates.
     """
     from chitwise.plans.reports import area_outstanding
 
     wanted = [as_date(d) for d in dates] if dates else month_ends(year)
-    base = table_path.rstrip("/")
-    for d in wanted:
-        part = f"{base}/report_date={d.isoformat()}"
-        if not rewrite and latest_run(t.spark, part) is not None:
-            continue
-        area_outstanding(t, as_of=d).coalesce(1).write.mode("errorifexists").parquet(new_run_path(part))
-    frames = [
-        t.spark.read.parquet(latest_run(t.spark, f"{base}/report_date={d.isoformat()}")).select(
-            F.lit(d).alias("report_date"), "*"
-        )
-        for d in wanted
-    ]
-    from functools import reduce
 
-    return reduce(DataFrame.unionByName, frames)
+    def report(day: dt.date) -> DataFrame:
+        return area_outstanding(t, as_of=day).withColumn("report_date", F.lit(day))
+
+    create_table(t.spark, table, report(wanted[0]).schema, folder, ["report_date"])
+    there = {r[0] for r in t.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for day in wanted:
+        if rewrite or f"report_date={day}" not in there:
+            replace_partitions(table, report(day))
+    rows = t.spark.table(table).filter(F.col("report_date").isin(wanted))
+    return rows.select("report_date", *[c for c in rows.columns if c != "report_date"])
 
 
 def report_export(
     t: Tables,
     report: str,
-    out_dir: str,
+    table: str,
+    folder: str,
     **params,
 ) -> DataFrame:
-    """Run ``report`` with ``params`` and write its rows in report order as a new run
-    under ``out_dir`` (the newest run replaces earlier exports for readers).  The report name and any dates are checked before any
-    data is read.  Returns the rows with a ``sort_rank`` (area name by code point,
+    """Run ``report`` with ``params`` and let the named table ``table`` hold its rows, in
+    report order, with the files below ``folder``.  The report name and any dates are checked
+    before any data is read.  Returns the rows with a ``sort_rank`` (area name by code point,
     nulls first, then area id) and the union of both reports' columns."""
     from chitwise.plans import reports
 
@@ -106,7 +96,4 @@ def report_export(
         # Ascending order puts nulls first; strings compare by code point.
         df.select(*cols), [F.col("area_name"), F.col("area_id")], "sort_rank"
     ).select("sort_rank", *[name for name, _ in EXPORT_COLUMNS])
-    run = new_run_path(out_dir)
-    ranked.orderBy("sort_rank").write.mode("errorifexists").parquet(run)
-    return t.spark.read.parquet(run).select("sort_rank", *[name for name, _ in EXPORT_COLUMNS])
-
+    return save_table(ranked.orderBy("sort_rank"), table, folder)

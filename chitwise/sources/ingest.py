@@ -1,10 +1,9 @@
 """Load raw exports into clean, typed tables; quarantine what fails validation.
 
 Both loaders check the export's schema against the declared one before reading rows,
-tag every invalid row with the first rule it breaks, drop exact repeats, and write the
-clean table partitioned by month as a new run of the output (see ``runs``): the newest
-run replaces the previous load for readers, and a rerun over the same input yields
-the same table.
+tag every invalid row with the first rule it breaks, drop exact repeats, and write a named
+table partitioned by month.  Another load replaces its rows, so a rerun over the same input
+yields the same table.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chitwise.sources.runs import new_run_path
+from chitwise.sources.named_tables import save_table
 from chitwise.sources.tables import SCHEMAS
 
 
@@ -109,39 +108,20 @@ def clean_ledger_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def _load(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    clean_path: str,
-    quarantine_path: str,
-    cleaner,
-    month_of: str,
-    columns: list[str],
-) -> DataFrame:
-    check_schema(spark, source, table)
-    raw = spark.read.schema(SCHEMAS[table]).parquet(source)
-    clean, quarantine = cleaner(raw)
-    clean_run = new_run_path(clean_path)
-    (
-        clean.withColumn("month", F.date_format(F.col(month_of), "yyyy-MM"))
-        .repartition("month")
-        .write.mode("errorifexists")
-        .partitionBy("month")
-        .parquet(clean_run)
-    )
-    quarantine.write.mode("errorifexists").parquet(new_run_path(quarantine_path))
-    return spark.read.parquet(clean_run).select(*columns)
+def _load(spark: SparkSession, source: str, export: str, table: str, folder: str, cleaner, month_of: str, columns: list[str]) -> DataFrame:
+    check_schema(spark, source, export)
+    clean, rejected = cleaner(spark.read.schema(SCHEMAS[export]).parquet(source))
+    month = F.trunc(F.col(month_of).cast("date"), "month")
+    save_table(rejected, f"{table}_rejected", f"{folder}/rejected")
+    return save_table(clean.withColumn("month", month), table, f"{folder}/clean", ["month"]).select(*columns)
 
 
-def ingest_receipts(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Validate and load a receipts export; returns the clean table as written."""
-    return _load(spark, source, "receipts", clean_path, quarantine_path, clean_receipts, "date", RECEIPT_COLUMNS)
+def ingest_receipts(spark: SparkSession, source: str, table: str, folder: str) -> DataFrame:
+    """Validate a receipts export and load it into ``table``, with its files in ``folder``;
+    returns the clean table.  Invalid rows and their reasons are in ``<table>_rejected``."""
+    return _load(spark, source, "receipts", table, folder, clean_receipts, "date", RECEIPT_COLUMNS)
 
 
-def ingest_ledger_entries(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Validate and load a running-account export; returns the clean table as written."""
-    return _load(
-        spark, source, "ledger_entries", clean_path, quarantine_path, clean_ledger_entries,
-        "transaction_date", LEDGER_COLUMNS,
-    )
+def ingest_ledger_entries(spark: SparkSession, source: str, table: str, folder: str) -> DataFrame:
+    """Validate a running-account export and load it into ``table``, like receipts."""
+    return _load(spark, source, "ledger_entries", table, folder, clean_ledger_entries, "transaction_date", LEDGER_COLUMNS)

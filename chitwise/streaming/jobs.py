@@ -1,174 +1,122 @@
 """Streaming jobs: ledger balances, receipt ingest, member changes and daily area
 collections, each kept current from a stream of exported rows.
 
-Streams arrive in ``entered_at`` (keying) order.  A business date weeks in the past is
-normal and never a reason to drop a row: watermarks are set on the arrival column
-only, where they bound the de-duplication state.  Exact copies share their arrival
-time, so a copy re-delivered after its original has left the state is older than the
-watermark and is dropped as already counted.
-
-Every job takes the streaming DataFrame, an output path and a checkpoint path; it
-starts the query and returns the ``StreamingQuery``.  Restarting with the same
-checkpoint resumes without losing or double counting rows.
+A business date weeks in the past is normal, and so is a row that is delivered twice or
+first delivered after a month: no job has a watermark, and none drops a row for its age.
+
+Every job takes the streaming DataFrame, the name of its table, a folder for the table's
+files and a checkpoint path; it starts the query and returns the ``StreamingQuery``.  The
+table has one row per key at any time.  Restarting with the same checkpoint and table
+resumes without losing or double counting rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from chitwise.functions.expressions import money
+from chitwise.functions.expressions import TICKET_KEY, flag, money
+from chitwise.operators.member_table import create_member_table, merge_members
 from chitwise.sources.ingest import clean_receipts
-from chitwise.streaming.sinks import write_versions
+from chitwise.sources.named_tables import create_table, key_part, replace_partitions
+from chitwise.streaming.sinks import add_totals, first_deliveries, note
 
 BALANCE_KEY = ["group_id", "member_id", "ticket_no", "ticket_suffix"]
+NOTED = "id bigint, month date, batch bigint"
+BALANCES = (
+    "group_id bigint, member_id bigint, ticket_no int, ticket_suffix string, credit_total decimal(38,2), debit_total decimal(38,2),"
+    " entries bigint, last_entered_at timestamp_ntz, batch bigint, part int"
+)
+COLLECTIONS = "day date, area_id bigint, collected decimal(38,2), receipts bigint, batch bigint, part int"
 
 
-def dedup_arrivals(df: DataFrame, delay: str) -> DataFrame:
-    """Drop repeated deliveries of a row (same id, same keying time).
+def _start(rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], interval: str | None) -> StreamingQuery:
+    """Run ``apply`` on every micro-batch: on all that has arrived, or every ``interval``."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
-    The watermark sits on the keying time, as a session-zone timestamp because event
-    time must be one; it only bounds how long ids are remembered.
-    """
-    return (
-        df.withColumn("__arrival", F.col("entered_at").cast("timestamp"))
-        .withWatermark("__arrival", delay)
-        .dropDuplicates(["id", "__arrival"])
-        .drop("__arrival")
-    )
-
-
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if interval:
-        return writer.trigger(processingTime=interval)
-    return writer
-
-
-def ledger_balances(
-    entries: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    dedup_delay: str = "7 days",
-    available_now: bool = True,
-    interval: str | None = None,
-) -> StreamingQuery:
+
+def _month(day: str) -> Column:
+    return F.trunc(F.col(day).cast("date"), "month")
+
+
+def _create(rows: DataFrame, name: str, columns: str, folder: str, partition_by: list[str]) -> None:
+    create_table(rows.sparkSession, name, T.StructType.fromDDL(columns), f"{folder.rstrip('/')}/{name}", partition_by)
+
+
+def ledger_balances(entries: DataFrame, table: str, folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep ticket ledger balances current from a stream of ledger entries.
 
-    Distinct active ticket entries (``group_id <> -1``) are summed per holding key;
-    each micro-batch writes the new totals of the keys it touched.
+    Distinct active ticket entries (``group_id <> -1``) are summed per holding key.  The
+    table ``<table>_noted`` remembers which entries have been counted.
     """
-    rows = (
-        dedup_arrivals(entries.filter((F.col("is_active") == 1) & (F.col("group_id") != -1)), dedup_delay)
-    )
-    totals = rows.groupBy(
-        "group_id", "member_id", "ticket_no", F.col("tkt_suffix").alias("ticket_suffix")
-    ).agg(
-        F.sum(F.coalesce(F.col("credit"), F.lit(0))).cast(money(2)).alias("credit_total"),
-        F.sum(F.coalesce(F.col("debit"), F.lit(0))).cast(money(2)).alias("debit_total"),
-        F.count(F.lit(1)).alias("entries"),
-        F.max("entered_at").alias("last_entered_at"),
-    ).withColumn("balance", (F.col("credit_total") - F.col("debit_total")).cast(money(2)))
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_versions(table_path))
-    )
-    return _trigger(writer, available_now, interval).start()
-
-
-def receipt_ingest(
-    receipts: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    dedup_delay: str = "7 days",
-    available_now: bool = True,
-    interval: str | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append arriving receipts to the clean table exactly once, partitioned by
-    receipt month; invalid rows go to the quarantine folder with their reason.
-
-    Both outputs use Spark's file sink, whose commit log makes each micro-batch's files
-    visible exactly once even when the batch is retried.
-    """
-    clean, quarantine = clean_receipts(receipts)
-    clean = dedup_arrivals(clean, dedup_delay).withColumn("month", F.date_format("receipt_day", "yyyy-MM"))
-    w1 = (
-        clean.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("month")
-        .option("path", table_path)
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/clean")
-    )
-    w2 = (
-        quarantine.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine")
-    )
-    return _trigger(w1, available_now, interval).start(), _trigger(w2, available_now, interval).start()
-
-
-MEMBER_VALUES = ["name", "area_id", "area_name", "fcno", "mapped_phone", "is_active", "joined_on", "updated_at"]
-
-
-def member_changes(
-    members: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Apply a stream of member versions to the member table.
+    noted = f"{table}_noted"
+    _create(entries, table, BALANCES, folder, ["part"])
+    _create(entries, noted, NOTED, folder, ["month", "batch"])
 
-    Versions may arrive out of order: the state keeps, per member, the version with
-    the greatest ``updated_at`` and the number of distinct versions seen, so an older
-    version arriving later never replaces a newer one.  De-duplication has no
-    watermark here because old versions legitimately arrive late; its state is one
-    entry per (member, version), the size of the member dimension.
-    """
-    versions = members.dropDuplicates(["id", "updated_at"])
-    latest = versions.groupBy("id").agg(
-        F.max_by(F.struct(*MEMBER_VALUES), F.col("updated_at")).alias("m"),
-        F.count(F.lit(1)).alias("versions"),
-    ).select("id", "m.*", "versions")
-    writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_versions(table_path))
-    )
-    return _trigger(writer, available_now, interval).start()
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(flag("is_active") & (F.col("group_id") != -1)).withColumn("month", _month("entered_at"))
+        fresh = first_deliveries(rows, batch_id, noted)
+        note(fresh, noted)
+        totals = fresh.groupBy("group_id", "member_id", "ticket_no", F.col("tkt_suffix").alias("ticket_suffix")).agg(
+            F.sum(F.coalesce("credit", F.lit(0))).cast(money(2)).alias("credit_total"),
+            F.sum(F.coalesce("debit", F.lit(0))).cast(money(2)).alias("debit_total"),
+            F.count("*").alias("entries"),
+            F.max("entered_at").alias("last_entered_at"),
+        )
+        add_totals(table, totals.withColumn("part", key_part(BALANCE_KEY)), BALANCE_KEY, batch_id, latest=("last_entered_at",))
+
+    return _start(entries, checkpoint, apply, interval)
+
+
+def receipt_ingest(receipts: DataFrame, table: str, folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Append arriving receipts to the clean table exactly once, in partitions by receipt
+    month and batch; invalid rows go to ``<table>_rejected`` with their reason."""
+    rejected = f"{table}_rejected"
+    clean, invalid = clean_receipts(receipts)
+
+    def columns(rows: DataFrame) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+    _create(receipts, table, f"{columns(clean)}, month date, batch bigint", folder, ["month", "batch"])
+    _create(receipts, rejected, f"{columns(invalid)}, batch bigint", folder, ["batch"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        clean, invalid = clean_receipts(batch)
+        replace_partitions(table, first_deliveries(clean.withColumn("month", _month("receipt_day")), batch_id, table))
+        replace_partitions(rejected, invalid.withColumn("batch", F.lit(batch_id)))
+
+    return _start(receipts, checkpoint, apply, interval)
+
+
+def member_changes(members: DataFrame, table: str, folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Apply a stream of member versions to the member table, in whatever order they come."""
+    create_member_table(members.sparkSession, table, folder)
+    return _start(members, checkpoint, lambda batch, _: merge_members(batch, table), interval)
 
 
 def area_collections(
-    receipts: DataFrame,
-    key_areas: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    dedup_delay: str = "7 days",
-    available_now: bool = True,
-    interval: str | None = None,
+    receipts: DataFrame, key_areas: DataFrame, table: str, folder: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Daily cash collected per area, maintained from the receipt stream.
 
-    ``key_areas`` maps a ticket key (groupid, tktno, tkt_suffix) to its area; it is a
-    static table joined to each micro-batch.  Totals are kept per (receipt day, area),
-    so a receipt keyed in late updates its own day.
+    ``key_areas`` maps a ticket key (groupid, tktno, tkt_suffix) to its area.  Totals are
+    kept per receipt day and area, so a receipt keyed in late updates its own day.
     """
-    rows = (
-        dedup_arrivals(receipts.filter(F.col("is_active") == 1), dedup_delay)
-        .join(key_areas, ["groupid", "tktno", "tkt_suffix"], "left")
-    )
-    daily = rows.groupBy(F.to_date("date").alias("day"), "area_id").agg(
-        F.sum("credit_value").cast(money(2)).alias("collected"),
-        F.count(F.lit(1)).alias("receipts"),
-    )
-    writer = (
-        daily.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_versions(table_path))
-    )
-    return _trigger(writer, available_now, interval).start()
+    noted = f"{table}_noted"
+    _create(receipts, table, COLLECTIONS, folder, ["part"])
+    _create(receipts, noted, NOTED, folder, ["month", "batch"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch.filter(flag("is_active")).withColumn("month", _month("date")), batch_id, noted)
+        note(fresh, noted)
+        daily = fresh.join(key_areas, list(TICKET_KEY), "left").groupBy(F.to_date("date").alias("day"), "area_id").agg(
+            F.sum("credit_value").cast(money(2)).alias("collected"), F.count("*").alias("receipts")
+        )
+        add_totals(table, daily.withColumn("part", key_part(["day", "area_id"])), ["day", "area_id"], batch_id)
+
+    return _start(receipts, checkpoint, apply, interval)

@@ -74,28 +74,32 @@ def test_audit_sample_is_repeatable_and_within_bounds(spark, sf01):
 def test_export_and_snapshots_match_the_report(spark, sf001):
     report = {r.area_id: r for r in jobs.area_outstanding(spark, sf001).collect()}
     out = tempfile.mkdtemp(prefix="chitwise-export-")
-    exported = jobs.report_export(spark, sf001, "area_outstanding", out_dir=out).orderBy("sort_rank").collect()
+    exported = jobs.report_export(spark, sf001, "area_outstanding", table="test_export", folder=out).orderBy("sort_rank").collect()
     assert [r.sort_rank for r in exported] == list(range(1, len(report) + 1))
     names = [(r.area_name, r.area_id) for r in exported]
     assert names == sorted(names, key=lambda x: ("" if x[0] is None else "\x01" + x[0], x[1]))
     for r in exported:
         assert r.running_bal == report[r.area_id].running_bal and r.arrear == report[r.area_id].arrear
         assert r.added is None and r.paid is None
-    table = tempfile.mkdtemp(prefix="chitwise-snap-")
-    snap = jobs.report_snapshots(spark, sf001, table_path=table, dates=["2025-03-31", "2024-12-31"])
+    where = {"table": "test_snapshots", "folder": tempfile.mkdtemp(prefix="chitwise-snap-")}
+    snap = jobs.report_snapshots(spark, sf001, **where, dates=["2025-03-31", "2024-12-31"])
     first = sorted(tuple(r) for r in snap.collect())
     assert {r.report_date.isoformat() for r in snap.collect()} == {"2025-03-31", "2024-12-31"}
     mar = {tuple(r)[1:] for r in snap.filter("report_date = '2025-03-31'").collect()}
     assert mar == {tuple(r) for r in report.values()}
     # A second run skips dates already written and returns the same rows.
-    again = jobs.report_snapshots(spark, sf001, table_path=table, dates=["2025-03-31", "2024-12-31"])
+    again = jobs.report_snapshots(spark, sf001, **where, dates=["2025-03-31", "2024-12-31"])
     assert sorted(tuple(r) for r in again.collect()) == first
+    # Writing one date again replaces it alone.
+    jobs.report_snapshots(spark, sf001, **where, dates=["2024-12-31"], rewrite=True)
+    columns = ["report_date", *report[min(report)].asDict()]
+    assert sorted(tuple(r) for r in spark.table("test_snapshots").select(columns).collect()) == first
 
 
 def test_export_rejects_bad_requests_before_reading(spark):
     import pytest
 
     with pytest.raises(ValueError):
-        jobs.report_export(spark, "/nonexistent", "no_such_report", out_dir=tempfile.mkdtemp())
+        jobs.report_export(spark, "/nonexistent", "no_such_report")
     with pytest.raises(ValueError):
-        jobs.report_export(spark, "/nonexistent", "area_outstanding", out_dir=tempfile.mkdtemp(), as_of="2025-13-45")
+        jobs.report_export(spark, "/nonexistent", "area_outstanding", as_of="2025-13-45")

@@ -34,30 +34,27 @@ def test_receipts_quarantine_and_repeats(spark):
     ]
     src = _write(table(spark, "receipts", rows), "receipts.parquet")
     out = tempfile.mkdtemp(prefix="chitwise-ingest-out-")
-    clean = ingest.ingest_receipts(spark, src, f"{out}/clean", f"{out}/q")
+    clean = ingest.ingest_receipts(spark, src, "test_receipts", out)
     first = sorted(map(tuple, clean.collect()))
     got = {r.id: r for r in clean.collect()}
     assert set(got) == {1, 7}
     assert got[1].pay_mode == "CASH" and got[7].pay_mode is None and len(got[1].remarks) == 5000
     assert got[1].is_active is True and str(got[1].receipt_day) == "2025-01-05"
-    from chitwise.sources.runs import complete_runs, latest_run
-
-    reasons = {r.id: r.reason for r in spark.read.parquet(latest_run(spark, f"{out}/q")).collect()}
+    reasons = {r.id: r.reason for r in spark.table("test_receipts_rejected").collect()}
     assert reasons == {2: "installfrom_below_1", 3: "range_reversed", 4: "credit_not_positive",
                        5: "bad_is_active", 6: "null_date"}
-    again = ingest.ingest_receipts(spark, src, f"{out}/clean", f"{out}/q")
+    again = ingest.ingest_receipts(spark, src, "test_receipts", out)
     assert sorted(map(tuple, again.collect())) == first
-    # Each load is a new run; the earlier one is left in place, the newest is read.
-    runs = complete_runs(spark, f"{out}/clean")
-    assert len(runs) == 2
-    assert any(p.startswith("month=") for p in os.listdir(runs[-1].removeprefix("file:")))
+    # A plain read after two loads gives each row once, and months are partitions.
+    assert spark.table("test_receipts").count() == 2 and spark.table("test_receipts_rejected").count() == 5
+    assert [r[0] for r in spark.sql("SHOW PARTITIONS test_receipts").collect()] == ["month=2025-01-01"]
 
 
 def test_schema_mismatch_fails(spark):
     df = table(spark, "receipts", []).withColumn("credit_value", F.col("credit_value").cast("double"))
     src = _write(df, "receipts.parquet")
     with pytest.raises(ingest.SchemaMismatch):
-        ingest.ingest_receipts(spark, src, tempfile.mkdtemp(), tempfile.mkdtemp())
+        ingest.ingest_receipts(spark, src, "test_mismatch", tempfile.mkdtemp())
 
 
 def test_ledger_amounts_filled(spark):
@@ -68,6 +65,6 @@ def test_ledger_amounts_filled(spark):
             {**base, "id": 3, "credit": None}, {**base, "id": 4, "ticket_no": None}, {**base, "id": 5, "debit": m(-1)}]
     src = _write(table(spark, "ledger_entries", rows), "ledger_entries.parquet")
     out = tempfile.mkdtemp()
-    got = {r.id: r for r in ingest.ingest_ledger_entries(spark, src, f"{out}/c", f"{out}/q").collect()}
+    got = {r.id: r for r in ingest.ingest_ledger_entries(spark, src, "test_entries", out).collect()}
     assert set(got) == {1, 2}
     assert got[1].debit == 0 and got[1].entry_type == "DEPOSIT" and got[2].member_level is True
