@@ -685,6 +685,42 @@ def monthly_ledger_close(
     return closing.close_months(_t(spark, root).ledger_entries, table, folder, months)
 
 
+def group_final_settlement(spark: SparkSession, root: str, as_of=NOW) -> DataFrame:
+    """One amount per current holding of a finished group that settles it."""
+
+    from chitwise.operators import settlement
+
+    t = _t(spark, root)
+    return settlement.group_final_settlement(
+        t.tickets, t.chit_groups, t.estimates, t.receipts, t.ledger_entries, t.bids, t.auctions, t.payouts, as_of
+    )
+
+
+def member_credit_settlement(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """How members' unallocated money would settle their unpaid instalments."""
+
+    from chitwise.operators import settlement
+
+    t = _t(spark, root)
+    return settlement.member_credit_settlement(_unpaid(t, as_of), t.ledger_entries, as_of)
+
+
+def group_position_gross(spark: SparkSession, root: str, as_of=AS_OF, branch_id: int = 0) -> DataFrame:
+    """Group position with a prize paid out only for who held the ticket then."""
+
+    from chitwise.plans import reports
+
+    return reports.group_position_gross(_t(spark, root), as_of, branch_id)
+
+
+def ticket_statement_v2(spark: SparkSession, root: str, as_of=AS_OF, now=NOW, long_label: bool = True, **filters) -> DataFrame:
+    """Statement per current ticket, with eight optional filters."""
+
+    from chitwise.plans import reports
+
+    return reports.ticket_statement_v2(_t(spark, root), as_of, now, long_label, **filters)
+
+
 # --- graph, loading and publishing ----------------------------------------------------
 
 

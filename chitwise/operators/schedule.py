@@ -106,12 +106,13 @@ def unpaid_instalments(
 
 
 def unpaid_detail(
-    estimates: DataFrame, tickets: DataFrame, groups: DataFrame, receipts: DataFrame, as_of
+    estimates: DataFrame, tickets: DataFrame, groups: DataFrame, receipts: DataFrame, as_of, finished: bool = False
 ) -> DataFrame:
-    """``unpaid_instalments`` plus the holding's late-interest option."""
+    """``unpaid_instalments`` plus the holding's late-interest option and the net share before
+    rounding; with ``finished``, those of finished groups instead."""
     due = due_estimates(estimates, as_of)
     holds = current_tickets(tickets).join(
-        groups.filter(unset("is_finished")).select(F.col("id").alias("groupid"), F.col("emdue").alias("group_emdue")),
+        groups.filter(flag("is_finished") if finished else unset("is_finished")).select(F.col("id").alias("groupid"), F.col("emdue").alias("group_emdue")),
         "groupid",
     )
     pairs = holds.join(due.withColumnRenamed("Instno", "inst"), "groupid")
@@ -128,6 +129,7 @@ def unpaid_detail(
         share(F.col("group_emdue"), F.col("tkt_percentage")).cast(money(4)).alias("gross_share"),
         share(F.col("dueamount"), F.col("tkt_percentage")).cast(money(4)).alias("net_share"),
         F.col("late_interest_option").alias("late_opt"),
+        share(F.col("dueamount"), F.col("tkt_percentage")).alias("net_exact"),
     )
 
 

@@ -12,10 +12,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chitwise.functions.expressions import flag, flag_out, money
+from chitwise.functions.expressions import KEY_OUT, TICKET_KEY, flag, flag_out, money
 from chitwise.operators.arrears import holding_outstanding, unallocated_balance
 from chitwise.operators.holdings import latest_members
-from chitwise.sources.tables import Tables
+from chitwise.session import stored
+from chitwise.sources.tables import Tables, from_frames
 
 
 def report_areas(t: Tables, branch_id: int = 0, area_ids=None) -> DataFrame:
@@ -169,6 +170,38 @@ def monthly_rollforward_series(t: Tables, year: int = 2024, gross: bool = False)
     )
 
 
+def _group_sums(t: Tables, positions: DataFrame, as_of, branch_id: int) -> DataFrame:
+    """Sums of the positions of the rows that hold each eligible group's tickets on
+    ``as_of``; null when all inputs are null or missing."""
+    from chitwise.operators.holdings import holders_as_of
+    from chitwise.operators.positions import eligible_groups
+
+    kept = holders_as_of(t.tickets, t.transfers, as_of).select("holding_id", "group_id")
+    groups = eligible_groups(t.chit_groups, branch_id)
+    sums = (
+        kept.join(groups.select("group_id"), "group_id")
+        .join(positions, "holding_id", "left")
+        .groupBy("group_id")
+        .agg(*[F.sum(c).alias(c) for c in ("debit", "credit", "dividend")], F.count_if("paid_out").alias("paid_rows"))
+    )
+    branches = t.branches.select(F.col("id").alias("branch_id"), F.col("name").alias("branch_name"))
+    return groups.join(sums, "group_id").join(branches, "branch_id", "left")
+
+
+def group_position_gross(t: Tables, as_of="2025-03-31", branch_id: int = 0) -> DataFrame:
+    """``group_position`` of all groups, with a prize paid out only for the holding that held
+    the ticket on the day of the payment, and the number of such rows."""
+    from chitwise.operators.positions import payout_holders, ticket_position
+
+    held = payout_holders(t.tickets, t.payouts, t.transfers, as_of)
+    pos = ticket_position(
+        t.tickets, t.members, t.chit_groups, t.receipts, t.auctions, t.bids, t.payouts, t.transfers, as_of, paid_rows=held
+    )
+    return _group_sums(t, pos, as_of, branch_id).select(
+        "group_id", "group_no", "branch_name", *[F.col(c).cast(money(4)).alias(c) for c in ("debit", "credit", "dividend")], "paid_rows"
+    )
+
+
 def group_position(
     t: Tables,
     as_of="2025-03-31",
@@ -181,26 +214,12 @@ def group_position(
     ``limit``.  A sum is null when all its inputs are null or missing."""
     from chitwise.functions.expressions import leading_number
     from chitwise.functions.ranking import global_rank
-    from chitwise.operators.holdings import holders_as_of
-    from chitwise.operators.positions import eligible_groups, ticket_position
+    from chitwise.operators.positions import ticket_position
 
-    kept = holders_as_of(t.tickets, t.transfers, as_of).select("holding_id", "group_id")
-    groups = eligible_groups(t.chit_groups, branch_id)
     pos = ticket_position(
         t.tickets, t.members, t.chit_groups, t.receipts, t.auctions, t.bids, t.payouts, t.transfers, as_of
     )
-    sums = (
-        kept.join(groups.select("group_id"), "group_id")
-        .join(pos, "holding_id", "left")
-        .groupBy("group_id")
-        .agg(
-            F.sum("debit").alias("debit"),
-            F.sum("credit").alias("credit"),
-            F.sum("dividend").alias("dividend"),
-        )
-    )
-    branches = t.branches.select(F.col("id").alias("branch_id"), F.col("name").alias("branch_name"))
-    rows = groups.join(sums, "group_id").join(branches, "branch_id", "left")
+    rows = _group_sums(t, pos, as_of, branch_id)
     ranked = global_rank(rows, [leading_number(F.col("group_no")), F.col("group_no"), F.col("group_id")])
     if offset:
         ranked = ranked.filter(F.col("rank") > F.lit(int(offset)))
@@ -217,83 +236,88 @@ def group_position(
     )
 
 
-def ticket_statement(
-    t: Tables,
-    as_of="2025-03-31",
-    now="2025-06-30",
-    long_label: bool = True,
-    group_id: int = 0,
-    fc_no: int | None = None,
-    branch_id: int = 0,
-    member_id: int = 0,
-    name_like: str | None = None,
-    group_no_like: str | None = None,
-    area_ids=None,
-) -> DataFrame:
-    """Statement per current ticket: identity and label, paid-through and cash,
-    payouts, position, milestones, transfer flag, late interest, interest paid,
-    advance and the instalment won; narrowed by up to eight optional filters (each off
-    when 0, empty or None) and listed in natural group-number order."""
-    from chitwise.functions.expressions import leading_number, ticket_label
-    from chitwise.operators.auctions import group_milestones, winning_bid
+def _tables_of(t: Tables, holds: DataFrame) -> Tables:
+    """The tables without the rows of tickets and groups that ``holds`` does not have."""
+    keys = holds.select(*KEY_OUT).distinct()
+    groups = holds.select("group_id").distinct()
+
+    def rows(name: str, *columns: str) -> DataFrame:
+        table = t.get(name)
+        other = keys if len(columns) == 3 else groups
+        match = [table[c] == other[k] for c, k in zip(columns, KEY_OUT)]
+        return table.join(other, match, "left_semi")
+
+    return from_frames(
+        t.spark,
+        branches=t.branches,
+        **{name: rows(name, *TICKET_KEY) for name in ("tickets", "receipts", "payouts", "bids")},
+        ledger_entries=rows("ledger_entries", "group_id", "ticket_no", "tkt_suffix"),
+        auctions=rows("auctions", "groupid"),
+        chit_groups=rows("chit_groups", "id"),
+    )
+
+
+def ticket_statement_v2(t: Tables, as_of="2025-03-31", now="2025-06-30", long_label: bool = True, **filters) -> DataFrame:
+    """Statement per current ticket: identity and label, what was paid, the position and
+    dividend, milestones, late interest, interest paid, advance and the instalment won.
+
+    ``filters`` are those of ``ticket_search``.  The tickets they leave are found first and
+    stored, and the large tables are read for these tickets only.
+    """
+    from chitwise.functions.expressions import ticket_label
+    from chitwise.functions.lookup import scalar_lookup
+    from chitwise.operators.auctions import applied_dividend, group_milestones, winning_bid
     from chitwise.operators.holdings import latest_transfer
     from chitwise.operators.interest import late_interest
     from chitwise.operators.ledger import fees_and_advances
     from chitwise.operators.positions import statement_position
+    from chitwise.operators.schedule import distinct_receipts
 
-    holds = ticket_search(t, group_id, fc_no, branch_id, member_id, name_like, group_no_like, area_ids, detail=True)
-    pos = statement_position(t.tickets, t.chit_groups, t.receipts, t.payouts, t.bids, t.auctions, as_of)
-    miles = group_milestones(t.auctions, t.chit_groups).select(
-        "group_id", "shown_first_date", "shown_last_date", "plan_date"
-    )
+    holds = stored(ticket_search(t, **filters, detail=True), "statement")
     moved = latest_transfer(t.tickets, t.transfers)
-    interest = late_interest(t.tickets, t.chit_groups, t.auctions, t.receipts, t.bids, as_of, now)
-    ledger_facts = fees_and_advances(t.tickets, t.ledger_entries, as_of, group_id).select(
-        "holding_id", "paid_interest", "advance_inst"
-    )
-    won = winning_bid(t.bids, t.auctions).select(
-        F.col("group_id"), "ticket_no", "ticket_suffix", F.col("won_inst").alias("payment_due")
-    )
+    if any(filters.values()):
+        t = _tables_of(t, holds)
+    won = winning_bid(t.bids, t.auctions).select(*KEY_OUT, "won_inst")
     rows = (
-        holds.join(pos, "holding_id", "left")
-        .join(miles, "group_id", "left")
+        scalar_lookup(holds.drop("branch_name"), t.branches, {"id": "branchid"}, "name", "branch_name")
+        .join(statement_position(t.tickets, t.chit_groups, t.receipts, t.payouts, t.bids, t.auctions, as_of, won_by=as_of), "holding_id", "left")
+        .join(group_milestones(t.auctions, t.chit_groups).drop("plan_date"), "group_id", "left")
+        .join(t.chit_groups.select(F.col("id").alias("group_id"), "first_auction_date", F.col("last_auction_date").alias("planned_end")), "group_id", "left")
+        .join(applied_dividend(t.auctions, as_of), "group_id", "left")
         .join(moved, "holding_id", "left")
-        .join(interest, "holding_id", "left")
-        .join(ledger_facts, "holding_id", "left")
-        .join(won, ["group_id", "ticket_no", "ticket_suffix"], "left")
-    )
-    first_shown = F.when(F.col("shown_first_date").isNull(), F.lit(None).cast("date")).otherwise(
-        F.coalesce(F.col("transfer_date"), F.col("shown_first_date"))
+        .join(late_interest(t.tickets, t.chit_groups, t.auctions, distinct_receipts(t.receipts), t.bids, as_of, now), "holding_id", "left")
+        .join(fees_and_advances(t.tickets, t.ledger_entries, as_of), "holding_id", "left")
+        .join(won, list(KEY_OUT), "left")
     )
+    applied = F.col("applied") * F.col("pct") / F.lit(100)
+    complete = F.coalesce(F.col("complete"), F.lit(False))
     return rows.select(
-        F.col("plan_date").alias("date"),
-        ticket_label(F.col("ticket_no"), F.col("ticket_suffix"), F.col("pct"), long_label).alias("ticket_label"),
-        "member_id",
-        "group_id",
         "holding_id",
-        "member_name",
-        "group_no",
-        "branch_name",
-        "area_id",
-        "area_name",
-        "paid_through",
-        F.col("paid").alias("payout"),
-        "ticket_suffix",
-        F.col("pct").alias("ticket_percentage"),
-        F.col("cash").alias("cash_paid"),
-        first_shown.alias("first_auction_date"),
+        F.when(F.col("planned_end").isNotNull(), F.col("first_auction_date")).alias("plan_date"),
+        ticket_label(F.col("ticket_no"), F.col("ticket_suffix"), F.col("pct"), long_label).alias("label"),
+        "member_id", "group_id", "member_name", "group_no", "branch_name", "area_id", "area_name", "paid_through", "paid",
+        applied.cast(money(4)).alias("applied_share"),
+        "ticket_suffix", "pct",
+        (F.col("paid_through") + applied).cast(money(4)).alias("credit_total"),
+        "cash",
+        F.when(~complete, F.coalesce("transfer_date", "first_date")).alias("first_auction_date"),
         F.col("shown_last_date").alias("last_auction_date"),
-        F.coalesce(F.col("is_member_transfer"), F.lit(False)).alias("is_member_transfer"),
-        "debit",
-        "credit",
-        "dividend",
-        F.coalesce(F.col("total_days"), F.lit(0)).cast("bigint").alias("total_late_days"),
-        F.coalesce(F.col("total_interest"), F.lit(0)).cast(money(2)).alias("total_interest"),
-        F.coalesce(F.col("paid_interest"), F.lit(0)).cast(money(2)).alias("paid_interest"),
-        F.coalesce(F.col("advance_inst"), F.lit(0)).cast("int").alias("advance_paid_due"),
-        F.coalesce(F.col("payment_due"), F.lit(0)).cast("int").alias("payment_due"),
-        leading_number(F.col("group_no")).alias("group_leading_number"),
-    ).orderBy("group_leading_number", "group_no", "ticket_no", "ticket_suffix", "holding_id")
+        F.coalesce("is_member_transfer", F.lit(False)).alias("is_member_transfer"),
+        "debit", "credit", "dividend",
+        F.coalesce("total_days", F.lit(0)).cast("bigint").alias("total_days"),
+        F.coalesce("total_interest", F.lit(0)).cast(money(2)).alias("total_interest"),
+        F.coalesce("paid_interest", F.lit(0)).cast(money(2)).alias("paid_interest"),
+        F.coalesce("advance_inst", F.lit(0)).cast("int").alias("advance_inst"),
+        F.coalesce("won_inst", F.lit(0)).cast("int").alias("won_inst"),
+    )
+
+
+def ticket_statement(t: Tables, as_of="2025-03-31", now="2025-06-30", long_label: bool = True, **filters) -> DataFrame:
+    """``ticket_statement_v2`` as it is printed: in natural group-number order."""
+    from chitwise.functions.expressions import leading_number
+
+    rows = ticket_statement_v2(t, as_of, now, long_label, **filters)
+    return rows.orderBy(leading_number(F.col("group_no")), "group_no", "label", "holding_id")
 
 
 def ticket_search(
