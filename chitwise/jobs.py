@@ -721,6 +721,46 @@ def ticket_statement_v2(spark: SparkSession, root: str, as_of=AS_OF, now=NOW, lo
     return reports.ticket_statement_v2(_t(spark, root), as_of, now, long_label, **filters)
 
 
+# --- income and risk ------------------------------------------------------------------
+
+
+def office_income(spark: SparkSession, root: str) -> DataFrame:
+    """What each branch earned per month from winning discounts and late fees."""
+
+    from chitwise.operators import portfolio_risk
+
+    t = _t(spark, root)
+    return portfolio_risk.office_income(t.chit_groups, t.auctions, t.bids, t.ledger_entries)
+
+
+def vintage_arrears(spark: SparkSession, root: str, as_of=NOW, days: int = 90) -> DataFrame:
+    """Instalments still unpaid after ``days``, by the starting quarter of their group."""
+
+    from chitwise.operators import portfolio_risk
+
+    t = _t(spark, root)
+    return portfolio_risk.vintage_arrears(t.tickets, t.estimates, t.receipts, as_of, days)
+
+
+def household_exposure(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """What each household still owes on tickets that won their prize."""
+
+    from chitwise.operators import households, portfolio_risk
+
+    t = _t(spark, root)
+    homes = households.household_clusters(t.members)
+    return portfolio_risk.household_exposure(homes, t.tickets, t.chit_groups, t.estimates, t.receipts, t.bids, t.auctions, as_of)
+
+
+def bidding_rings(spark: SparkSession, root: str, min_shared: int = 3) -> DataFrame:
+    """Pairs of members who keep meeting as bidders in the same auctions."""
+
+    from chitwise.operators import portfolio_risk
+
+    t = _t(spark, root)
+    return portfolio_risk.bidding_rings(t.bids, t.auctions, t.tickets, t.transfers, min_shared)
+
+
 # --- graph, loading and publishing ----------------------------------------------------
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chitwise.functions.expressions import (
     TICKET_KEY,
@@ -656,72 +657,63 @@ def data_quality_report(
 ) -> DataFrame:
     """Rows failing each data check, with the table's row count, per raw table.
 
-    Each table is read once: one aggregate per table yields all of its counts.
+    One aggregate per table gives all of its counts; only overlaps of receipts and tickets
+    without a member need an aggregate of their own.
     """
     from functools import reduce
 
-    def checks(table: str, total: DataFrame, **named) -> list[DataFrame]:
-        return [
-            total.select(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("check_name"),
-                F.col(name).cast("bigint").alias("failing"),
-                F.col("__total").cast("bigint").alias("total_rows"),
-            )
-            for name in named
-        ]
-
-    r_counts = receipts.agg(
-        F.count(F.lit(1)).alias("__total"),
-        (F.count(F.lit(1)) - F.count_distinct("id")).alias("exact_repeat"),
-        F.sum(F.when(F.col("group_member_id").isNull(), 1).otherwise(0)).alias("missing_holding"),
-    )
-    overlap_ids = _overlap_ids(receipts)
-    # Both sides are single-row aggregates.
-    r_counts = r_counts.join(overlap_ids, how="left")
-    l_counts = ledger.agg(
-        F.count(F.lit(1)).alias("__total"),
-        (F.count(F.lit(1)) - F.count_distinct("id")).alias("exact_repeat"),
-        F.sum(F.when(F.col("credit").isNull() | F.col("debit").isNull(), 1).otherwise(0)).alias("missing_amount"),
-        F.sum(
-            F.when(F.col("entered_at") > F.col("transaction_date") + F.make_dt_interval(F.lit(7)), 1).otherwise(0)
-        ).alias("late_entry"),
-    )
-    m_counts = members.agg(
-        F.count(F.lit(1)).alias("__total"),
-        (F.count_distinct("id", "updated_at") - F.count_distinct("id")).alias("superseded"),
-    )
-    ids = members.select(F.col("id").alias("memberid")).distinct()
-    t_counts = tickets.join(ids.withColumn("__found", F.lit(True)), "memberid", "left").agg(
-        F.count(F.lit(1)).alias("__total"),
-        F.sum(F.when(F.col("__found").isNull(), 1).otherwise(0)).alias("orphan_member"),
-    )
-    e_counts = estimates.agg(
-        F.count(F.lit(1)).alias("__total"),
-        (F.count(F.lit(1)) - F.count_distinct("groupid", "Instno")).alias("exact_repeat"),
-    )
-    b_distinct = bids.distinct().agg(F.count(F.lit(1)).alias("__d"))
-    b_counts = bids.agg(F.count(F.lit(1)).alias("__total")).join(b_distinct, how="left").withColumn(
-        "exact_repeat", F.col("__total") - F.col("__d")
-    )
-    parts = (
-        checks("receipts", r_counts, exact_repeat=1, missing_holding=1, overlap=1)
-        + checks("ledger_entries", l_counts, exact_repeat=1, missing_amount=1, late_entry=1)
-        + checks("members", m_counts, superseded=1)
-        + checks("tickets", t_counts, orphan_member=1)
-        + checks("estimates", e_counts, exact_repeat=1)
-        + checks("bids", b_counts, exact_repeat=1)
-    )
-    return reduce(DataFrame.unionByName, parts).select(
-        "table_name", "check_name", F.coalesce(F.col("failing"), F.lit(0)).alias("failing"), "total_rows"
-    )
-
-
-def _overlap_ids(receipts: DataFrame) -> DataFrame:
-    """One row: how many distinct active receipts overlap another of the same ticket."""
-    pairs = overlapping_receipts(receipts)
-    ids = pairs.select(F.col("id_a").alias("id")).union(pairs.select(F.col("id_b").alias("id"))).distinct()
-    return ids.agg(F.count(F.lit(1)).alias("overlap"))
+    rows = F.count(F.lit(1))
+    late = F.col("entered_at") > F.col("transaction_date") + F.make_dt_interval(F.lit(7))
+    members_known = members.select(F.col("id").alias("memberid")).distinct().withColumn("__found", F.lit(True))
+    copies = bids.groupBy(*bids.columns).agg(rows.alias("__n"))
+    found = {
+        "receipts": (receipts, rows, {"exact_repeat": rows - F.count_distinct("id"), "missing_holding": F.count_if(F.col("group_member_id").isNull())}),
+        "ledger_entries": (
+            ledger,
+            rows,
+            {
+                "exact_repeat": rows - F.count_distinct("id"),
+                "missing_amount": F.count_if(F.col("credit").isNull() | F.col("debit").isNull()),
+                "late_entry": F.count_if(late),
+            },
+        ),
+        "members": (members, rows, {"superseded": F.count_distinct("id", "updated_at") - F.count_distinct("id")}),
+        "tickets": (tickets.join(members_known, "memberid", "left"), rows, {"orphan_member": F.count_if(F.col("__found").isNull())}),
+        "estimates": (estimates, rows, {"exact_repeat": rows - F.count_distinct("groupid", "Instno")}),
+        "bids": (copies, F.sum("__n"), {"exact_repeat": F.sum("__n") - rows}),
+    }
+    parts = [
+        table.agg(total.alias("total"), *[count.alias(check) for check, count in checks.items()]).select(
+            F.lit(name).alias("table_name"),
+            F.explode(F.array(*[F.struct(F.lit(check).alias("check_name"), F.col(check).alias("failing")) for check in checks])).alias("c"),
+            "total",
+        ).select("table_name", "c.*", "total")
+        for name, (table, total, checks) in found.items()
+    ]
+    overlap = overlapping_count(receipts).select(F.lit("receipts"), F.lit("overlap"), "overlap", F.lit(None).cast("bigint"))
+    report = reduce(DataFrame.union, [*parts, overlap])
+    total = F.max("total").over(Window.partitionBy("table_name"))  # a few rows per table
+    return report.select("table_name", "check_name", F.coalesce("failing", F.lit(0)).alias("failing"), F.coalesce(total, F.lit(0)).alias("total_rows"))
+
+
+def overlapping_count(receipts: DataFrame) -> DataFrame:
+    """One row: how many distinct active receipts share an instalment with another one of
+    the same ticket.
+
+    Equal ranges are counted together and then taken in the order of their first instalment.
+    A range overlaps an earlier one if any of those reaches its start, and a later one if the
+    next begins before its end; no pairs are formed.
+    """
+    ranges = (
+        receipts.filter(flag("is_active") & (F.col("installfrom") <= F.col("installto")))
+        .select("id", *TICKET_KEY, "installfrom", "installto").distinct()
+        .groupBy(*TICKET_KEY, "installfrom", "installto").agg(F.count("*").alias("n"))
+    )
+    order = Window.partitionBy(*TICKET_KEY).orderBy("installfrom", "installto")
+    reached = F.max("installto").over(order.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("installfrom")
+    begins = F.lead("installfrom").over(order) <= F.col("installto")
+    shared = ranges.withColumn("shared", (F.col("n") > 1) | F.coalesce(reached, F.lit(False)) | F.coalesce(begins, F.lit(False)))
+    return shared.agg(F.coalesce(F.sum(F.when(F.col("shared"), F.col("n"))), F.lit(0)).alias("overlap"))
 
 
 def collector_visit_list(arrears: DataFrame, tickets: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
