@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -76,18 +77,17 @@ def _bundles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
         keys, texts = batch.column(0).to_pylist(), batch.column(1)
         at = 0
         while at < len(keys):
-            words, counts, size, first = [], [], 0, at
+            # Words are numbered at once, so that only distinct ones are held as strings.
+            known: dict[str, int] = {}
+            places, counts, size, first = array("I"), [], 0, at
             while at < len(keys) and (size < BLOCK_CHARS or at == first):
                 text = texts[at].as_py() or ""
                 found = split.findall(text)
-                words += found
+                places.extend([known.setdefault(word, len(known)) for word in found])
                 counts.append(len(found))
                 size += len(text)
                 at += 1
-            # Arrow compares whole words, also behind a NUL character.
-            coded = pa.array(words, pa.large_string()).dictionary_encode()
-            codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False)
-            del words, coded
+            codes, distinct = np.frombuffer(places, np.uint32), np.array(list(known), object)
             common = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
             number = np.empty(len(distinct), np.int64)
             number[common] = np.arange(len(distinct))  # frequent words get small numbers
