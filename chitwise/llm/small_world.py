@@ -68,7 +68,7 @@ class SmallWorld:
         return self._walk(self.layers[-1], queries, start, beam)
 
     def _walk(self, layer: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.arange(len(queries))[:, None]
+        rows, follow = np.arange(len(queries))[:, None], max(2, beam // 16)
         seen = np.zeros((len(queries), len(self.vectors) + 1), bool)  # the last column is for -1
         seen[:, -1] = True
 
@@ -82,9 +82,10 @@ class SmallWorld:
         open_ = nodes >= 0
         active = rows[:, 0]
         while len(active):
-            # Follow the best two unexplored nodes of every beam that has any.
+            # Follow the best unexplored nodes of every beam that has any: two, or more in a
+            # wide beam, which takes long to put in order.
             rank = np.where(open_[active], alike[active], -np.inf)
-            pick = np.argpartition(-rank, min(1, beam - 1), axis=1)[:, :2]
+            pick = np.argpartition(-rank, min(follow, beam) - 1, axis=1)[:, :follow]
             chosen = np.where(np.take_along_axis(rank, pick, axis=1) > -np.inf, np.take_along_axis(nodes[active], pick, axis=1), -1)
             open_[active[:, None], pick] = False
             next_ = np.where(chosen[:, :, None] < 0, -1, layer[chosen]).reshape(len(active), -1)

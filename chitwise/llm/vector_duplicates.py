@@ -21,7 +21,8 @@ def linked(graph: SmallWorld, queries: np.ndarray, threshold: float, recall: flo
     """Pairs (query, node) with a cosine of at least ``threshold``.
 
     The beam is widened for all queries until an audited part of them finds the share
-    ``recall`` of its true links, and for a query as long as its whole beam is linked.
+    ``recall`` of its true links, and for a query as long as its whole beam is linked.  What
+    would need a beam of a sixteenth of the graph is compared with all of its vectors.
     As few or no queries may have a link here, the same is asked of some of the graph's own
     vectors, moved about as far as a link allows."""
     size = len(graph.vectors)
@@ -29,24 +30,32 @@ def linked(graph: SmallWorld, queries: np.ndarray, threshold: float, recall: flo
     shift = np.random.default_rng(5).standard_normal(own.shape).astype(own.dtype)
     moved = own + (1 - threshold**2) ** 0.5 * shift / np.linalg.norm(shift, axis=1, keepdims=True)
     moved = (moved / np.linalg.norm(moved, axis=1, keepdims=True)).astype(own.dtype)
-    beam = min(beam, size)
+    widest = size // 16  # a wider beam costs more than comparing with every vector
     for audited in (queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)], moved):
-        truth = (audited @ graph.vectors.T >= threshold).sum()
-        while beam < size and (graph.search(audited, beam)[1] >= threshold).sum() < recall * truth:
-            beam = min(2 * beam, size)
+        truth = (audited @ graph.vectors.T >= threshold).sum(axis=1)
+        while beam <= widest:
+            # Queries with more links than the beam holds are widened one by one below.
+            few = truth < beam
+            if (graph.search(audited[few], beam)[1] >= threshold).sum() >= recall * truth[few].sum():
+                break
+            beam *= 2
     pairs = []
     todo = np.arange(len(queries))
     while len(todo):
-        wider = []
+        wider = [todo[:0]]
         step = max(1, min(BATCH, (1 << 21) // beam))
         for at in range(0, len(todo), step):
             part = todo[at : at + step]
+            if beam > widest:
+                row, column = np.nonzero(queries[part] @ graph.vectors.T >= threshold)
+                pairs.append((part[row], column))
+                continue
             nodes, alike = graph.search(queries[part], beam)
-            full = (alike[:, -1] >= threshold) & (beam < size)
+            full = alike[:, -1] >= threshold
             row, column = np.nonzero((alike >= threshold) & ~full[:, None])
             pairs.append((part[row], nodes[row, column]))
             wider.append(part[full])
-        todo, beam = np.concatenate(wider), min(4 * beam, size)
+        todo, beam = np.concatenate(wider), 4 * beam
     return tuple(np.concatenate(side) for side in zip(*pairs))
 
 
