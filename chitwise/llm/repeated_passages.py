@@ -147,7 +147,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     found = keyed.mapInArrow(find, "bucket int, start long, gaps binary, docs binary, places binary")
     shared = found.groupBy("bucket").applyInArrow(share, "doc long, code long, place long")
-    marked = shared.groupBy("doc").agg(F.collect_list(F.struct("code", "place")).alias("marks"))
+    marked = stored(shared.groupBy("doc").agg(F.collect_list(F.struct("code", "place")).alias("marks")), "marks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
