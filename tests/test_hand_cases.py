@@ -104,11 +104,15 @@ def test_pending_label(spark):
 
 
 def test_floor_per_ticket(spark):
-    per = spark.createDataFrame(
-        [(1, m(100), m(300)), (2, m(100), m(0))], "h long, net decimal(38,4), bal decimal(38,2)"
-    )
-    arrear = per.select(F.greatest(F.col("net") - F.col("bal"), F.lit(0)).alias("a")).agg(F.sum("a")).collect()[0][0]
-    assert arrear == Decimal("100")
+    """Both tickets owe 100; the first has 300 in its account, which does not help the other."""
+    tickets = table(spark, "tickets", [
+        dict(id=i, groupid=1, memberid=i, tktno=i, tkt_suffix="A", tkt_percentage=m(100), emdue=m(100), active_tkt=1) for i in (1, 2)])
+    groups = table(spark, "chit_groups", [dict(id=1, emdue=m(100), is_finished=0)])
+    estimates = table(spark, "estimates", [dict(groupid=1, Instno=1, auctiondate=d("2025-01-01"), dueamount=m(100))])
+    ledger = table(spark, "ledger_entries", [
+        dict(id=1, group_id=1, member_id=1, ticket_no=1, tkt_suffix="A", credit=m(300), transaction_date=ts("2025-01-02 00:00:00"))])
+    rows = arrears.ticket_arrears(estimates, tickets, groups, table(spark, "receipts", []), ledger, "2025-03-31")
+    assert {r.holding_id: (r.ledger_balance, r.arrear) for r in rows.collect()} == {1: (300, 0), 2: (0, 100)}
 
 
 def test_unallocated_others(spark):
@@ -191,10 +195,15 @@ def test_natural_order_and_labels(spark):
 
 
 def test_rollforward_floor(spark):
-    added, prev, paid = Decimal(500), Decimal(200), Decimal(900)
-    assert max(added + prev - paid, 0) == 0
-    df = spark.createDataFrame([(m(500), m(200), m(900))], "a decimal(38,4), p decimal(38,4), c decimal(38,2)")
-    assert one(df.select(F.greatest(F.col("a") + F.col("p") - F.col("c"), F.lit(0)).alias("b")), "b") == 0
+    """A ticket that pays more than it was billed closes at 0, not below."""
+    key = dict(groupid=1, tktno=1, tkt_suffix="A")
+    tickets = table(spark, "tickets", [dict(id=1, memberid=1, **key, tkt_percentage=m(100), emdue=m(500), active_tkt=1)])
+    groups = table(spark, "chit_groups", [dict(id=1, emdue=m(500), amount=m(5000), duration=10, is_active=1, is_finished=0)])
+    members = table(spark, "members", [dict(id=1, name="a", updated_at=ts("2024-01-01 00:00:00"))])
+    auctions = table(spark, "auctions", [dict(id=1, groupid=1, installno=1, auctiondate=d("2025-02-01"), dividend_for=2)])
+    receipts = table(spark, "receipts", [dict(id=1, **key, installfrom=1, installto=1, credit_value=m(900), date=ts("2025-02-03 00:00:00"))])
+    (row,) = period.ticket_rollforward(tickets, groups, members, auctions, receipts, "2025-01-01", "2025-03-31").collect()
+    assert (row.added, row.prev_bal, row.paid, row.balance) == (500, 0, 900, 0)
 
 
 def test_overlap_with_absurd_range_stays_small(spark):
