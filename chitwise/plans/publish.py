@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from chitwise.functions.ranking import global_rank
 from chitwise.sources.named_tables import create_table, replace_partitions, save_table
 from chitwise.sources.tables import Tables
 
+AT_ONCE = 4  # reports that are written side by side
 REPORTS = ("area_outstanding", "area_collections")
 
 EXPORT_COLUMNS = [
@@ -56,9 +58,10 @@ def report_snapshots(t: Tables, table: str, folder: str, year: int = 2024, dates
 
     create_table(t.spark, table, report(wanted[0]).schema, folder, ["report_date"])
     there = {r[0] for r in t.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    for day in wanted:
-        if rewrite or f"report_date={day}" not in there:
-            replace_partitions(table, report(day))
+    missing = [day for day in wanted if rewrite or f"report_date={day}" not in there]
+    # A report has many short stages; several at a time keep the executors busy.
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(lambda day: replace_partitions(table, report(day)), missing))
     rows = t.spark.table(table).filter(F.col("report_date").isin(wanted))
     return rows.select("report_date", *[c for c in rows.columns if c != "report_date"])
 
