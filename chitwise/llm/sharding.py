@@ -45,8 +45,9 @@ def interleaved_shards(rows: DataFrame, source: str | Column, shards: int, seed:
     proportions of the whole, and shard sizes differ by one row at most.
 
     The rows of a source are shuffled by the seed and ranked; a row's fractional rank is
-    (rank + 1/2) / rows of the source.  Ordering all rows by it interleaves the sources
-    in proportion, and the order is cut into equal parts.  Added columns: ``shard`` and
+    (rank + part) / rows of the source, the part from 0 to 1 being the source's own, so that
+    many sources of one row spread too.  Ordering all rows by it interleaves the sources in
+    proportion, and the order is cut into equal parts.  Added columns: ``shard`` and
     ``slot``, the row's place in its shard from 0 without gaps.
 
     Null sources are one source.  Repeated rows are dealt like any others.  Other
@@ -64,8 +65,9 @@ def interleaved_shards(rows: DataFrame, source: str | Column, shards: int, seed:
     total = dealt.count()
     bins = max(shards, -(-total // ROWS_PER_BIN))
     ranked = _place_in_order(dealt, ["__source"], "__key", bins, "__rank")
+    part = F.pmod(F.xxhash64(F.lit(seed), "__source"), F.lit(1 << 30)) / float(1 << 30)
     ranked = stored(
-        ranked.select("__row", "__tie", F.lit(0).alias("__all"), ((F.col("__rank") + 0.5) / F.col("__rank_total")).alias("__key")),
+        ranked.withColumn("__part", part).select("__row", "__tie", F.lit(0).alias("__all"), ((F.col("__rank") + F.col("__part")) / F.col("__rank_total")).alias("__key")),
         "interleaved",
     )
     placed = _place_in_order(ranked, ["__all"], "__key", bins, "__position")
