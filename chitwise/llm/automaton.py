@@ -145,38 +145,58 @@ class _Parser:
         return allowed
 
 
-def compile_patterns(patterns: list[tuple[str, bool]], anywhere: bool) -> Automaton:
+def compile_patterns(patterns: list[tuple[str, bool]], anywhere: bool, backwards: bool = False) -> Automaton:
     """Compile ``(pattern, ignore case)`` pairs into one minimal automaton.  With
-    ``anywhere`` a match may begin at any byte, otherwise only at the first."""
+    ``anywhere`` a match may begin at any byte, otherwise only at the first.  With
+    ``backwards`` it reads from the last byte to the first, so what it completes at a byte
+    are the patterns with a match that begins there."""
     graph = _Graph()
-    begin = graph.node()
-    final = {}
-    for i, (pattern, ignore_case) in enumerate(patterns):
-        final[_Parser(graph, pattern, ignore_case).choice(begin)] = 1 << i
-
-    # Subset construction: a state is the set of nodes that can be active together.
-    first = graph.closure([begin])
+    begins = [graph.node() for _ in patterns]
+    ends_at = [_Parser(graph, pattern, ignore_case).choice(begin) for begin, (pattern, ignore_case) in zip(begins, patterns)]
+    moves: list[list[tuple[frozenset[int], int]]] = [[move] if move else [] for move in graph.moves]
+    if backwards:
+        begins, ends_at = ends_at, begins
+        moves, free = [[] for _ in moves], [[] for _ in moves]
+        for node, move in enumerate(graph.moves):
+            if move:
+                moves[move[1]].append((move[0], node))
+            for to in graph.free[node]:
+                free[to].append(node)
+        graph.free = free
+    final = {node: 1 << i for i, node in enumerate(ends_at)}
+
+    # Bytes that no pattern tells apart share a column.
+    sets = {allowed for out in moves for allowed, _ in out}
+    column = {sign: i for i, sign in enumerate(dict.fromkeys(tuple(b in s for s in sets) for b in range(256)))}
+    kind = [column[tuple(b in s for s in sets)] for b in range(256)]
+    kinds = {allowed: {kind[b] for b in allowed} for allowed in sets}
+    alone = [graph.closure([node]) for node in range(len(moves))]
+
+    # Subset construction: a state is the set of nodes that can be active together.  Only
+    # nodes with a move or an end tell states apart.
+    telling = frozenset(node for node, out in enumerate(moves) if out or node in final)
+    first = graph.closure(begins) & telling
     numbers, todo = {frozenset(): 0, first: 1}, [first]
-    rows, ends = [[0] * 256, [0] * 256], [0, 0]
+    rows, ends = [[0] * len(column), [0] * len(column)], [0, 0]
     while todo:
         state = todo.pop()
         row = rows[numbers[state]]
         ends[numbers[state]] = sum({final[n] for n in state if n in final})
-        targets: list[set[int]] = [set() for _ in range(256)]
+        targets: list[set[int]] = [set() for _ in column]
         for n in state | (first if anywhere else frozenset()):
-            if graph.moves[n]:
-                for byte in graph.moves[n][0]:
-                    targets[byte].add(graph.moves[n][1])
-        for byte, nodes in enumerate(targets):
-            reached = graph.closure(nodes)
+            for allowed, to in moves[n]:
+                for c in kinds[allowed]:
+                    targets[c].add(to)
+        for c, nodes in enumerate(targets):
+            reached = frozenset().union(*[alone[n] for n in nodes]) & telling
             if anywhere and not reached:
                 reached = first
             if reached not in numbers:
                 numbers[reached] = len(rows)
-                rows.append([0] * 256)
+                rows.append([0] * len(column))
                 ends.append(0)
                 todo.append(reached)
-            row[byte] = numbers[reached]
+            row[c] = numbers[reached]
 
     # Minimisation: split the states by what they accept, then by where they lead.
     block = {e: i for i, e in enumerate(dict.fromkeys(ends))}
@@ -194,7 +214,7 @@ def compile_patterns(patterns: list[tuple[str, bool]], anywhere: bool) -> Automa
     number = {g: 256 * i for i, g in enumerate(order)}
     sample = dict(zip(split, rows))
     return Automaton(
-        moves=[number[split[t]] for g in order for t in sample[g]],
+        moves=[number[split[sample[g][c]]] for g in order for c in kind],
         ends={number[g]: accepts[g] for g in order},
         start=number[split[1]],
         ending=256 * sum(not accepts[g] for g in order),

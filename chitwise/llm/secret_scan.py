@@ -1,8 +1,12 @@
-"""Find credentials in texts in two steps: one pass of a combined automaton finds the texts
-with a rule's mark, and the rule's own automaton finds the matches there."""
+"""Find credentials in texts with one automaton made of all rules.
+
+It passes over every byte once, from the last to the first, and so tells where a match of
+which rule begins.  From there the rule's own automaton finds the match's end.
+"""
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,82 +20,95 @@ from chitwise.llm.textbytes import slices
 
 
 class Rule(NamedTuple):
-    """A kind of secret: what a match looks like, ``mark``, a part that every long enough
-    match contains, and the least number of bytes after the match's ``lead``."""
+    """A kind of secret: what a match looks like, and the least number of bytes after the
+    match's ``lead``; shorter matches are dropped."""
 
     kind: str
     pattern: str
-    mark: str
     least: int = 1
     lead: str = ""
     ignore_case: bool = False
 
 
-KEY_WORD = "(password|passwd|secret|token|api_?key)"
-ASSIGN = KEY_WORD + r"""["']?\x20*[:=]\x20*["']?"""
-MARK_BYTES = 16  # no mark is longer
-LANE = 512
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 RULES = (
-    Rule("assign", ASSIGN + r"[A-Za-z0-9+/_.=\-]+", KEY_WORD, least=6, lead=ASSIGN, ignore_case=True),
-    Rule("access", r"AKIA[A-Z0-9]+", "AKIA", least=20),
-    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{16}", least=24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN "),
-    Rule("hosted_git", r"gh[pousr]_[A-Za-z0-9]+", "gh[pousr]_", least=40),
-    Rule("web_token", r"eyJ[A-Za-z0-9_\-]+\.eyJ[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+", "eyJ", least=60),
+    Rule("assign", ASSIGN + r"[A-Za-z0-9+/_.=\-]+", least=6, lead=ASSIGN, ignore_case=True),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("hosted_git", r"gh[pousr]_[A-Za-z0-9]+", least=40),
+    Rule("web_token", r"eyJ[A-Za-z0-9_\-]+\.eyJ[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+", least=60),
 )
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
+LANE, RUN_UP = 512, 32
+BETWEEN = 0xFF  # stands between texts; UTF-8 never has it and no rule takes it
 
 
 class Scanner:
-    """The rules' marks compiled into one automaton that passes over every byte once,
-    and each rule's own automaton for the exact ends of a match."""
+    """All rules compiled into one automaton, and each rule's own for the ends of matches."""
 
     def __init__(self, rules: tuple[Rule, ...] = RULES) -> None:
         self.rules = rules
-        self.search = compile_patterns([(r.mark, r.ignore_case) for r in rules], anywhere=True)
-        self.moves = np.array(self.search.moves, np.int32)
+        whole = compile_patterns([(r.pattern, r.ignore_case) for r in rules], anywhere=True, backwards=True)
+        self.moves, self.start, self.ending = np.array(whole.moves, np.int32), whole.start, whole.ending
+        self.ends = np.zeros(len(self.moves) // 256, np.int64)
+        self.ends[np.array(list(whole.ends)) // 256] = list(whole.ends.values())
         self.exact = [compile_patterns([(r.pattern, r.ignore_case)], anywhere=False) for r in rules]
         self.lead = [compile_patterns([(r.lead, r.ignore_case)], anywhere=False) if r.lead else None for r in rules]
 
-    def marked(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each text a bit for every rule whose mark occurs in it.
+    def begins(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where matches begin, ascending, and a bit for every rule with one there.
 
-        The one pass over all bytes: the data are laid out in lanes that move through
-        the automaton side by side and overlap by a mark's length."""
-        found = np.zeros(len(offsets), np.int64)
+        The bytes are laid out in lanes that move through the automaton side by side, each
+        after a short run-up.  Where that did not bring a lane to the state in which the
+        lane before it ended, the lane is followed again from there until both agree."""
         lanes = -(-len(data) // LANE)
-        padded = np.zeros(lanes * LANE + MARK_BYTES, np.uint8)
-        padded[: len(data)] = data
-        columns = np.ascontiguousarray(sliding_window_view(padded, LANE + MARK_BYTES)[::LANE].T)
-        state = np.full(lanes, self.search.start, np.int32)
-        for place, column in enumerate(columns):
+        padded = np.full(RUN_UP + lanes * LANE, BETWEEN, np.uint8)
+        padded[RUN_UP : RUN_UP + len(data)] = data[::-1]
+        columns = np.ascontiguousarray(sliding_window_view(padded, RUN_UP + LANE)[::LANE].T)
+        states = np.empty((LANE + 1, lanes), np.int32)
+        state = np.full(lanes, self.start, np.int32)
+        for place, column in enumerate(columns, 1 - RUN_UP):
+            if place == 1:
+                states[0] = state
             state = self.moves[state + column]
-            if state.max(initial=0) >= self.search.ending:
-                for lane in np.flatnonzero(state >= self.search.ending):
-                    text = np.searchsorted(offsets, min(lane * LANE + place, len(data) - 1), "right") - 1
-                    found[text] |= self.search.ends[int(state[lane])]
-        return found[:-1]
-
-    def scan(self, data: bytes, found: int = -1) -> list[tuple[int, int, str]]:
-        """``(start, end, kind)`` in bytes, by start and then by the order of the rules:
-        for each rule its leftmost longest matches without overlap, less the short ones.  Only
-        the rules with a bit in ``found`` are tried."""
-        spans = []
-        for i, rule in enumerate(self.rules):
-            if not found >> i & 1:
-                continue
-            exact, at = self.exact[i], 0
-            begins = [exact.moves[exact.start + byte] != exact.dead for byte in range(256)]
-            while at < len(data):
-                end = exact.longest(data, at) if begins[data[at]] else -1
-                if end < 0:
-                    at += 1
-                    continue
-                body = self.lead[i].longest(data, at) if self.lead[i] else at
-                if end - body >= rule.least:
-                    spans.append((at, i, end))
-                at = end
-        return [(start, end, self.rules[i].kind) for start, i, end in sorted(spans)]
+            if place > 0:
+                states[place] = state
+        for lane in np.flatnonzero(states[0, 1:] != states[-1, :-1]) + 1:
+            while lane < lanes and states[0, lane] != states[-1, lane - 1]:
+                now = states[0, lane] = states[-1, lane - 1]
+                for place, byte in enumerate(columns[RUN_UP:, lane].tolist(), 1):
+                    now = self.moves[now + byte]
+                    if now == states[place, lane]:
+                        break
+                    states[place, lane] = now
+                lane += 1
+        flat = states[1:].T.ravel()[: len(data)][::-1]
+        found = np.flatnonzero(flat >= self.ending)
+        return found, self.ends[flat[found] // 256]
+
+    def scan(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
+        """For each text with secrets ``(start, rule, end)`` in bytes, in order: for each
+        rule its leftmost longest matches without overlap, less the short ones."""
+        places, rules = self.begins(np.insert(data, offsets[1:], BETWEEN))
+        owner = np.searchsorted(offsets[1:] + np.arange(1, len(offsets)), places, "right")
+        spans: dict[int, list[tuple[int, int, int]]] = {}
+        text, whole, done = -1, b"", []
+        for at, own, bits in zip((places - offsets[owner] - owner).tolist(), owner.tolist(), rules.tolist()):
+            if own != text:
+                text, whole, done = own, data[offsets[own] : offsets[own + 1]].tobytes(), [0] * len(self.rules)
+            for i, rule in enumerate(self.rules):
+                if bits >> i & 1 and at >= done[i]:
+                    done[i] = self.exact[i].longest(whole, at)
+                    if done[i] - (self.lead[i].longest(whole, at) if self.lead[i] else at) >= rule.least:
+                        spans.setdefault(own, []).append((at, i, done[i]))
+        return spans
+
+
+@lru_cache(4)
+def _scanner(rules: tuple[Rule, ...]) -> Scanner:
+    """Compiled once for a session; tasks get the finished tables."""
+    return Scanner(rules)
 
 
 def secret_spans(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, name: str = "secrets") -> DataFrame:
@@ -101,19 +118,17 @@ def secret_spans(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     Null and empty texts have an empty array.  An earlier column ``name`` is replaced.
     Texts stay where they are: there is no shuffle, and one text is held at a time.
     """
-    scanner: list[Scanner] = []
+    scanner = _scanner(rules)
 
     @F.arrow_udf(SPANS)
     def spans(texts: pa.Array) -> pa.Array:
-        if not scanner:
-            scanner.append(Scanner(rules))
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for first, _, data, offsets in slices(texts):
-            marks = scanner[0].marked(data, offsets)
-            for i in np.flatnonzero(marks):
-                whole = data[offsets[i] : offsets[i + 1]].tobytes()
-                for s, e, kind in scanner[0].scan(whole, int(marks[i])):
-                    out[first + i].append({"kind": kind, "start": len(whole[:s].decode()), "end": len(whole[:e].decode())})
+            for i, found in scanner.scan(data, offsets).items():
+                whole = data[offsets[i] : offsets[i + 1]]
+                # A code point has one byte that does not continue another.
+                points = np.r_[0, np.cumsum((whole & 0xC0) != 0x80)]
+                out[first + i] = [{"kind": rules[r].kind, "start": int(points[s]), "end": int(points[e])} for s, r, e in found]
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
     return docs.withColumn(name, spans(text))

@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from chitwise.llm import byte_bpe, queries
 from chitwise.llm.mixing import fit_rates, learn_domains, mixed, rate_of, repeated
 from chitwise.llm.near_duplicates import near_duplicates
 from chitwise.llm.repeated_passages import without_repeats
-from chitwise.llm.secret_scan import redacted, secret_spans
+from chitwise.llm.secret_scan import Scanner, redacted, secret_spans
 from chitwise.llm.sharding import interleaved_shards
 from chitwise.llm.vector_duplicates import linked, near_duplicate_vectors
 from chitwise.llm.vector_search import largest_products
@@ -51,6 +52,9 @@ def test_shards_are_even_gapless_and_proportional(spark, docs):
     assert (slots["min"] == 0).all() and (slots["max"] == slots["count"] - 1).all()
     hot = dealt[dealt.source == "hot"].groupby("shard").size()
     assert hot.max() - hot.min() <= 2 and dealt.id.is_unique
+    lone = interleaved_shards(spark.range(2000).selectExpr("id", "if(id < 1000, 'hot', cast(id as string)) as source"), "source", 10)
+    shares = lone.filter("source = 'hot'").groupBy("shard").count().toPandas()["count"]
+    assert len(shares) == 10 and shares.between(70, 130).all()  # sources of one row fall between the others
     assert interleaved_shards(docs, "source", 24).count() == docs.count()
     assert interleaved_shards(docs.limit(0), "source", 24).count() == 0
 
@@ -126,6 +130,20 @@ def test_secrets_equal_plain_regular_expressions(spark):
         assert not any(text[s.start : s.end] in row.masked for s in row.secrets)
 
 
+def test_long_texts_of_beginnings_are_scanned_once(spark):
+    """Made-up texts in which a match could begin at every third byte."""
+    begun = "eyJ" * 40_000
+    texts = [begun, ".eyJab.c", begun + ".eyJab.c", "é" + "token" + " " * 3000 + "=" + "x" * 3000, "0123456789abcdef" * 5000]
+    scanner = Scanner()
+    raw = [t.encode() for t in texts]
+    began = time.perf_counter()
+    found = scanner.scan(np.frombuffer(b"".join(raw), np.uint8), np.r_[0, np.cumsum([len(r) for r in raw])])
+    assert time.perf_counter() - began < 5
+    assert found == {2: [(0, 5, 120_008)], 3: [(2, 0, 6008)], 4: [(0, 2, 80_000)]}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: [(s.start, s.end) for s in r.secrets] for r in secret_spans(rows).collect()}[3] == [(1, 6007)]
+
+
 def test_passages_equal_a_brute_force_removal(spark, docs):
     # Long stretches with a short period, at different places of their texts.
     periodic = ["and " * 500, "one " + "and " * 400 + "end", "-" * 700, "=" + "-" * 900, " " * 306, "a" + " " * 400]
