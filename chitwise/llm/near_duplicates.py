@@ -15,16 +15,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chitwise.functions.components import connected_components
-from chitwise.llm.textbytes import find_words, mix, shingles, slices
+from chitwise.llm.textbytes import MOST_ROWS, find_words, mix, shingles, slices, text_bytes, text_offsets
 from chitwise.session import stored
 
 BANDS, BAND_ROWS = 20, 5
 SAMPLES = BANDS * BAND_ROWS
-FINE_SAMPLES = 21 * 64  # of texts in buckets whose members are compared pair by pair
+RUN_BYTES = 2 << 20  # of text that is compared at a time
+BLOCK_BYTES = 1 << 20  # of a large bucket; a task compares two blocks
 FREQUENCY_BITS = 16  # size of the table of document frequencies
 LEVELS, STEPS = 96, 8  # weights are rounded to STEPS levels per factor e
 VARIATES = 1 << 14
@@ -71,6 +72,12 @@ def shingle_weights(docs: DataFrame, text: str = "text", size: int = 5) -> np.nd
     return 1 + IDF_SHARE * idf / max(np.log((texts + noise) / noise), 1e-9)
 
 
+def _weighted(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text: text, 48-bit hash, and weight."""
+    doc, code, times = _features(data, offsets, size)
+    return doc, code, times * weights[(code >> np.uint64(48 - FREQUENCY_BITS)).astype(np.int64)]
+
+
 @lru_cache(1)
 def _draws() -> np.ndarray:
     """For each weight level and set of random variates, where the sampling function
@@ -84,49 +91,85 @@ def _draws() -> np.ndarray:
     return rank.reshape(-1).astype(np.uint64) << np.uint64(40)
 
 
-def band_keys(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, size: int, samples: int = SAMPLES) -> np.ndarray:
-    """For each text a key per band, then one bit of every sample, 64 samples to a
-    number; a text without words has zeros.  Samples beyond SAMPLES belong to no band."""
-    doc, code, times = _features(data, offsets, size)
-    out = np.zeros((len(offsets) - 1, BANDS + -(-samples // 64)), np.uint64)
+def band_keys(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """For each text a key per band; a text without words has zeros."""
+    doc, code, weight = _weighted(data, offsets, weights, size)
+    out = np.zeros((len(offsets) - 1, BANDS), np.uint64)
     if not len(code):
         return out
-    weight = times * weights[(code >> np.uint64(48 - FREQUENCY_BITS)).astype(np.int64)]
     row = np.minimum(np.rint(STEPS * np.log(weight)), LEVELS - 1).astype(np.int64) * VARIATES
     first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
-    factors = mix(np.arange(1, samples + 1, dtype=np.uint64)) | np.uint64(1)
+    factors = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
     spread, draws, tail = mix(code), _draws(), np.uint64((1 << 40) - 1)
-    keys = np.zeros((out.shape[1], len(first)), np.uint64)
+    keys = np.zeros((BANDS, len(first)), np.uint64)
     for i, factor in enumerate(factors):
         own = spread * factor
         own ^= own >> np.uint64(31)
         drawn = draws[row + (own >> np.uint64(50)).astype(np.int64)] | own & tail
         least = np.minimum.reduceat(drawn, first)
-        if i < SAMPLES:
-            band = i // BAND_ROWS
-            keys[band] = mix(keys[band] + least + np.uint64(i))
-        keys[BANDS + i // 64] |= (mix(least) >> np.uint64(63)) << np.uint64(i % 64)
+        band = i // BAND_ROWS
+        keys[band] = mix(keys[band] + least + np.uint64(i))
     out[doc[first]] = keys.T
     return out
 
 
 def similarity(one: pa.Array, other: pa.Array, weights: np.ndarray, size: int) -> np.ndarray:
-    """Weighted Jaccard similarity of the texts side by side in two columns."""
+    """Weighted Jaccard similarity of the texts side by side in two columns.
+
+    Pairs are taken in runs of about RUN_BYTES of text, so memory does not follow the batch.
+    """
     out = np.zeros(len(one))
-    sides = [[], []]
-    for side, column in enumerate((one, other)):
-        for _, last, data, offsets in slices(column):
-            doc, code, times = _features(data, offsets, size)
-            weight = times * weights[(code >> np.uint64(48 - FREQUENCY_BITS)).astype(np.int64)]
-            cuts = np.searchsorted(doc, np.arange(1, len(offsets) - 1))
-            sides[side] += zip(np.split(code, cuts), np.split(weight, cuts))
-    for i, ((a, wa), (b, wb)) in enumerate(zip(*sides)):
-        _, ia, ib = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-        shared = np.minimum(wa[ia], wb[ib]).sum()
-        out[i] = shared / max(wa.sum() + wb.sum() - shared, 1e-12)
+    ends = np.cumsum(np.diff(text_offsets(one)) + np.diff(text_offsets(other)))
+    at = 0
+    while at < len(out):
+        done = ends[at - 1] if at else 0
+        to = min(max(at + 1, int(np.searchsorted(ends, done + RUN_BYTES, "right"))), at + MOST_ROWS)
+        (doc, code, weight), (doc_b, code_b, weight_b) = (_weighted(*text_bytes(c.slice(at, to - at)), weights, size) for c in (one, other))
+        top = np.uint64(48)
+        _, i, j = np.intersect1d(doc.astype(np.uint64) << top | code, doc_b.astype(np.uint64) << top | code_b, assume_unique=True, return_indices=True)
+        shared = np.bincount(doc[i], np.minimum(weight[i], weight_b[j]), to - at)
+        whole = np.bincount(doc, weight, to - at) + np.bincount(doc_b, weight_b, to - at)
+        out[at:to] = shared / np.maximum(whole - shared, 1e-12)
+        at = to
     return out
 
 
+def joining_links(nodes: np.ndarray, classes: np.ndarray, blocks: np.ndarray, texts: pa.Array, weights: np.ndarray, threshold: float, size: int) -> tuple[list[int], list[int]]:
+    """Links that join the classes of these texts: fewer than there are classes, but enough
+    to connect all that similar texts connect.
+
+    With two blocks only texts of different ones are compared.  A text is compared at once
+    with all later ones that are still in another class and not too different in weight.
+    """
+    parts = [(first, *_weighted(data, offsets, weights, size)) for first, _, data, offsets in slices(texts)]
+    doc = np.concatenate([first + doc for first, doc, _, _ in parts])
+    word = np.unique(np.concatenate([code for _, _, code, _ in parts]), return_inverse=True)[1]
+    weight = np.concatenate([w for *_, w in parts])
+    begin = np.searchsorted(doc, np.arange(len(nodes) + 1))
+    count, mass = np.diff(begin), np.bincount(doc, weight, len(nodes))
+    own, label = np.zeros(word.max(initial=0) + 1), np.unique(classes, return_inverse=True)[1]
+    across, links = blocks.min() < blocks.max(), ([], [])
+    for i in range(len(nodes) - 1):
+        wanted = (label[i + 1 :] != label[i]) & (np.minimum(mass[i + 1 :], mass[i]) >= threshold * np.maximum(mass[i + 1 :], mass[i]) - 1e-9)
+        if across:
+            wanted &= blocks[i + 1 :] != blocks[i]
+        others = i + 1 + np.flatnonzero(wanted)
+        if not len(others):
+            continue
+        mine = slice(begin[i], begin[i + 1])
+        own[word[mine]] = weight[mine]
+        start = np.cumsum(count[others]) - count[others]
+        at = np.repeat(begin[others] - start, count[others]) + np.arange(count[others].sum())
+        shared = np.add.reduceat(np.minimum(own[word[at]], weight[at]), start)
+        own[word[mine]] = 0
+        for j in others[shared >= threshold * (mass[i] + mass[others] - shared)]:
+            if label[j] != label[i]:
+                links[0].append(min(nodes[i], nodes[j]))
+                links[1].append(max(nodes[i], nodes[j]))
+                label[label == label[j]] = label[i]
+    return links
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, size: int = 5) -> DataFrame:
     """One row per document: the key, ``class_id``, the smallest key of its class, and
     ``kept``, true for one row of each class.
@@ -139,27 +182,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
 
     The members of a bucket are first compared with two of them, then, as long as that
     finds links, with the one that has most links, and at last with all that are still in
-    another class and not too different by their samples.  So a group of copies costs a few
-    pairs each, and links that could join two classes are not left out.
+    another class.  So a group of copies costs a few pairs each, and links that could join
+    two classes are not left out.
     """
     weights = shingle_weights(docs, text, size)
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("node"), F.col(text).alias("text"))
 
-    def keys_of(texts: pa.Array, samples: int, width: int | None = None) -> pa.Array:
-        keys = np.concatenate([band_keys(d, o, weights, size, samples)[:, :width] for _, _, d, o in slices(texts)])
-        bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))
-        return pa.compute.if_else(pa.array(keys.any(axis=1)), bands, None)
-
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             texts = batch.column("text")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("node"), texts.is_null(), keys_of(texts, SAMPLES, BANDS)], names=["doc", "node", "missing", "bands"]
-            )
-
-    def sample_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield pa.RecordBatch.from_arrays([batch.column("node"), keys_of(batch.column("text"), FINE_SAMPLES)], names=["node", "bands"])
+            keys = np.concatenate([band_keys(data, offsets, weights, size) for _, _, data, offsets in slices(texts)])
+            bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
+            bands = pa.compute.if_else(pa.array(keys.any(axis=1)), bands, None)
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("node"), texts.is_null(), bands], names=["doc", "node", "missing", "bands"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        nodes, classes, blocks = (group.column(c).to_numpy() for c in ("node", "component", "block"))
+        texts = group.column("text").combine_chunks()
+        a, b = joining_links(nodes, classes, blocks, texts, weights, threshold, size)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     kind = docs.schema[key].dataType.simpleString()
     sketched = stored(rows.mapInArrow(sketch, f"doc {kind}, node long, missing boolean, bands array<bigint>"), "sketches")
@@ -186,17 +228,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         new = stored(_verified(fresh, texts, weights, threshold, size), "links")
         tested, links = tested.union(fresh), links.union(new)
 
-    # What shares a bucket but no class by now is compared pair by pair, once for the first
-    # bucket that two texts share, unless many more samples tell that they are too different.
-    fine = texts.join(open_.select("node").distinct(), "node", "left_semi").mapInArrow(sample_finely, "node long, bands array<bigint>")
-    left = open_.join(fine, "node").select("band", "bucket", "node", "component", "bands")
-    other = left.toDF("its_band", "its_bucket", "hub", "other", "others")
-    same_band = F.zip_with(F.slice("bands", 1, BANDS), F.slice("others", 1, BANDS), lambda x, y: x == y)
-    close = (F.col("component") < F.col("other")) & (_different_samples("bands", "others") <= _most_different(threshold))
-    once = F.array_position(same_band, True) == F.col("band") + 1
-    met = left.join(other, F.expr("band = its_band and bucket = its_bucket") & close & once)
-    rest = _pairs(met, "node", "hub")
-    new = stored(_verified(rest.join(tested, ["a", "b"], "left_anti"), texts, weights, threshold, size), "links")
+    # What shares a bucket but no class by now is compared inside tasks.  A bucket is cut into
+    # blocks of bounded size, every two of which meet in a task; only joining links come back.
+    left = open_.select("band", "bucket", "node", "component")
+    sizes = left.join(texts.select("node", F.octet_length("text").alias("size")), "node").groupBy("band", "bucket").agg(F.sum("size").alias("size"))
+    cut = sizes.select("band", "bucket", F.ceil((F.col("size") + 1) / BLOCK_BYTES).cast("int").alias("blocks"))
+    dealt = left.join(cut, ["band", "bucket"]).withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("other", "blocks")
+    new = stored(met.join(texts, "node").groupBy("band", "bucket", "one", "two").applyInArrow(compare, "a long, b long"), "links")
     classes = connected_components(links.union(new), "a", "b")
 
     grouped = sketched.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -208,20 +248,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     ).withColumn("kept", F.col(key).eqNullSafe(F.col("class_id")))
 
 
-def _most_different(threshold: float) -> int:
-    """In how many of FINE_SAMPLES bits texts as similar as ``threshold`` may differ: the
-    expected number and four and a half standard deviations, which one pair in 300,000
-    exceeds.  Half of the samples that differ have the same bit."""
-    chance = (1 - threshold) / 2
-    return int(FINE_SAMPLES * chance + 4.5 * (FINE_SAMPLES * chance * (1 - chance)) ** 0.5)
-
-
-def _different_samples(one: str, other: str) -> Column:
-    """How many of the samples' bits differ in two columns of ``band_keys``."""
-    differ = [F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(BANDS, BANDS + FINE_SAMPLES // 64)]
-    return sum(differ[1:], differ[0])
-
-
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     """The distinct pairs of two columns, smaller first, without a row's pair with itself."""
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).filter("a < b").distinct()

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 MIX = np.uint64(0xD6E8FEB86659FD93)
+MOST_ROWS = 1 << 16  # texts in a slice, so that a text's number fits 16 bits
 
 
 class Words(NamedTuple):
@@ -37,14 +38,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_offsets(column: pa.Array) -> np.ndarray:
+    """Where each text begins and the last one ends, in bytes."""
+    return np.r_[0, np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))]
+
+
 def slices(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a column into runs of texts of about ``size`` bytes (one text at least):
+    """Cut a column into runs of texts of about ``size`` bytes (one text at least, MOST_ROWS at most):
     first row, last row (exclusive), bytes, offsets.  This keeps the working arrays
     small; a text is never split."""
     data, offsets = text_bytes(column)
     at = 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        to = min(to, at + MOST_ROWS)
         yield at, to, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to
 

@@ -45,8 +45,8 @@ class Bags:
             long = np.flatnonzero(words.end - words.start > size)
             codes.append(span_hashes(small, words.start[long], words.start[long] + size))
             member.append(sentence[long])
-        self.feature = (np.concatenate(codes) >> np.uint64(64 - BITS)).astype(np.int64)
-        self.sentence = np.concatenate(member)
+        self.feature = (np.concatenate(codes) >> np.uint64(64 - BITS)).astype(np.int32)
+        self.sentence = np.concatenate(member).astype(np.int32)
 
     def keep(self, known: np.ndarray) -> None:
         """Forget the features that are not known."""
@@ -69,7 +69,7 @@ def fit(texts: pa.Array, labels: np.ndarray, weight: np.ndarray, rounds: int = 1
     parts = [(first, last, Bags(data, offsets)) for first, last, data, offsets in slices(texts)]
     spread = np.zeros(FEATURES, np.int64)
     for _, _, bags in parts:
-        pairs = np.unique(bags.doc[bags.sentence] * FEATURES + bags.feature)
+        pairs = np.unique(bags.doc[bags.sentence].astype(np.int64) * FEATURES + bags.feature)
         spread += np.bincount(pairs % FEATURES, minlength=FEATURES)
     for _, _, bags in parts:
         bags.keep(spread >= 3)
