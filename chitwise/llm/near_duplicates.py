@@ -236,7 +236,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     dealt = left.join(cut, ["band", "bucket"]).withColumn("block", F.pmod(F.hash("node"), "blocks"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("other", "blocks")
-    new = stored(met.join(texts, "node").groupBy("band", "bucket", "one", "two").applyInArrow(compare, "a long, b long"), "links")
+    # The work follows pairs, not bytes, so small partitions must not be merged.
+    tasks, meeting = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["band", "bucket", "one", "two"]
+    new = stored(met.join(texts, "node").repartition(tasks, *meeting).groupBy(*meeting).applyInArrow(compare, "a long, b long"), "links")
     classes = connected_components(links.union(new), "a", "b")
 
     grouped = sketched.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
