@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chitwise.functions.copies import without_copies
 from chitwise.sources.named_tables import save_table
 from chitwise.sources.tables import SCHEMAS
 
@@ -45,7 +46,7 @@ LEDGER_COLUMNS = [f.name for f in SCHEMAS["ledger_entries"].fields] + ["member_l
 
 
 def clean_receipts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw receipts into (clean, quarantined-with-reason)."""
+    """Split raw receipts into (clean, quarantined-with-reason); copies are still in both."""
     required = ["id", "groupid", "tktno", "tkt_suffix", "installfrom", "installto", "credit_value", "date"]
     rules = [(f"null_{c}", F.col(c).isNull()) for c in required] + [
         ("installfrom_below_1", F.col("installfrom") < 1),
@@ -57,7 +58,6 @@ def clean_receipts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = tagged.filter(F.col("reason").isNotNull())
     clean = (
         tagged.filter(F.col("reason").isNull())
-        .dropDuplicates(["id"])
         .select(
             *[
                 (F.col("is_active") == 1).alias("is_active")
@@ -75,7 +75,7 @@ def clean_receipts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_ledger_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw ledger entries into (clean, quarantined-with-reason)."""
+    """Split raw ledger entries into (clean, quarantined-with-reason); copies are still in both."""
     filled = raw.withColumn("credit", F.coalesce(F.col("credit"), F.lit(0).cast("decimal(18,2)"))).withColumn(
         "debit", F.coalesce(F.col("debit"), F.lit(0).cast("decimal(18,2)"))
     )
@@ -91,7 +91,6 @@ def clean_ledger_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = tagged.filter(F.col("reason").isNotNull())
     clean = (
         tagged.filter(F.col("reason").isNull())
-        .dropDuplicates(["id"])
         .select(
             *[
                 (F.col("is_active") == 1).alias("is_active")
@@ -113,7 +112,7 @@ def _load(spark: SparkSession, source: str, export: str, table: str, folder: str
     clean, rejected = cleaner(spark.read.schema(SCHEMAS[export]).parquet(source))
     month = F.trunc(F.col(month_of).cast("date"), "month")
     save_table(rejected, f"{table}_rejected", f"{folder}/rejected")
-    return save_table(clean.withColumn("month", month), table, f"{folder}/clean", ["month"]).select(*columns)
+    return save_table(without_copies(clean, "id").withColumn("month", month), table, f"{folder}/clean", ["month"]).select(*columns)
 
 
 def ingest_receipts(spark: SparkSession, source: str, table: str, folder: str) -> DataFrame:
