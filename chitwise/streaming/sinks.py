@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chitwise.functions.copies import without_copies
 from chitwise.sources.named_tables import merge_rows, replace_partitions
 
 
@@ -22,7 +23,7 @@ def first_deliveries(rows: DataFrame, batch_id: int, noted: str) -> DataFrame:
     """
     months = [r[0] for r in rows.select("month").distinct().collect()]  # at most one row per month
     known = rows.sparkSession.table(noted).filter(F.col("month").isin(months) & (F.col("batch") != batch_id))
-    return rows.dropDuplicates(["id"]).join(known.select("id"), "id", "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
+    return without_copies(rows, "id", known).withColumn("batch", F.lit(batch_id).cast("long"))
 
 
 def note(rows: DataFrame, noted: str) -> None:
