@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chitwise.session import stored
 
+LARGE_KEY = 100_000  # rows of one key that a task sorts and sums at most
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
@@ -79,6 +83,23 @@ def running_totals(df: DataFrame, keys: list[str], order: list[Column], values:
                     *[f"__r{i}" for i in range(len(order))])
 
 
+def running_totals_in_place(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, str], large: int = LARGE_KEY) -> DataFrame:
+    """The same as ``running_totals`` with fewer moves, for rows that are long but cheap to
+    read again.
+
+    The rows of a key go to one task, once; only those of keys with more than ``large`` rows
+    are spread over several tasks by ``running_totals``.
+    """
+    counts = df.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).count()
+    spread = stored(counts.filter(F.col("count") > large).drop("count"), "large-keys")
+    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(value).over(upto) for name, value in values.items()}
+    if spread.isEmpty():
+        return df.withColumns(sums)
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)])
+    return df.join(spread, same, "left_anti").withColumns(sums).unionByName(running_totals(df.join(spread, same, "left_semi"), keys, order, values))
+
+
 def top_k_per_group(
     df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank", salts: int = 64
 ) -> DataFrame:

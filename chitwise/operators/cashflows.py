@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chitwise.functions.copies import without_copies
 from chitwise.functions.expressions import KEY_OUT, MEMBER_LEVEL_GROUP, TICKET_KEY, flag, money
-from chitwise.functions.ranking import running_totals
+from chitwise.functions.ranking import running_totals_in_place
 
 LOWEST_RATE, HIGHEST_RATE = -0.99, 10.0
 STEPS = 160  # of the search for a rate, each 4.5% of growth wide
@@ -30,13 +31,14 @@ def ticket_passbook(receipts: DataFrame, payouts: DataFrame, ledger: DataFrame)
     """Every receipt, prize payment and account entry of each ticket in the order of their
     times, with running totals of each kind.
 
-    Notes can be long, so they are joined to the numbered rows and never sorted or stored
-    with them.  A ticket with very many rows is numbered by several tasks.
+    Notes can be long, so every row is moved once, with its note, to the task that numbers
+    its ticket.  A ticket with very many rows is numbered by several tasks.
     """
+    collected = receipts.filter(flag("is_active")).select("id", *TICKET_KEY, "date", "credit_value", "remarks")
     entries = ledger.filter(flag("is_active") & ((F.col("group_id") != MEMBER_LEVEL_GROUP) | F.col("group_id").isNull()))
-    account = entries.select("id", "group_id", "ticket_no", "tkt_suffix", "transaction_date", "credit", "debit").dropDuplicates(["id"])
+    account = entries.select("id", "group_id", "ticket_no", "tkt_suffix", "transaction_date", "credit", "debit", "narration")
 
-    def kind(source: str, rows: DataFrame, key: tuple, entry_time: str, amount: Column, entry_id: str | None = "id", inst: str | None = None) -> DataFrame:
+    def kind(source: str, rows: DataFrame, key: tuple, entry_time: str, amount: Column, note: str | None, entry_id: str | None = "id", inst: str | None = None) -> DataFrame:
         return rows.select(
             *[F.col(old).alias(new) for old, new in zip(key, KEY_OUT)],
             F.col(entry_time).alias("entry_time"),
@@ -44,13 +46,14 @@ def ticket_passbook(receipts: DataFrame, payouts: DataFrame, ledger: DataFrame)
             (F.col(entry_id) if entry_id else F.lit(None)).cast("long").alias("entry_id"),
             (F.col(inst) if inst else F.lit(None)).cast("int").alias("__inst"),
             amount.cast(money(2)).alias("amount"),
+            (F.col(note) if note else F.lit(None)).cast("string").alias("note"),
         )
 
     net = F.coalesce("credit", F.lit(0)) - F.coalesce("debit", F.lit(0))
     rows = (
-        kind("receipt", _collected(receipts), TICKET_KEY, "date", F.col("credit_value"))
-        .union(kind("payout", _paid_out(payouts), TICKET_KEY, "date", F.col("debit_value"), None, "installment_no"))
-        .union(kind("account", account, ("group_id", "ticket_no", "tkt_suffix"), "transaction_date", net))
+        kind("receipt", without_copies(collected, "id"), TICKET_KEY, "date", F.col("credit_value"), "remarks")
+        .union(kind("payout", _paid_out(payouts), TICKET_KEY, "date", F.col("debit_value"), None, None, "installment_no"))
+        .union(kind("account", without_copies(account, "id"), ("group_id", "ticket_no", "tkt_suffix"), "transaction_date", net, "narration"))
     )
     totals = {"paid_in": "receipt", "paid_out": "payout", "account_balance": "account"}
     rows = rows.withColumns(
@@ -58,12 +61,8 @@ def ticket_passbook(receipts: DataFrame, payouts: DataFrame, ledger: DataFrame)
         | {"__one": F.lit(1)}
     )
     order = [F.col(c) for c in ("entry_time", "source", "entry_id", "__inst", "amount")]
-    placed = running_totals(rows, list(KEY_OUT), order, {"seq": "__one"} | {name: f"__{name}" for name in totals})
-    notes = receipts.select(F.lit("receipt").alias("source"), F.col("id").alias("entry_id"), F.col("remarks").alias("note"), "is_active").union(
-        entries.select(F.lit("account"), "id", "narration", "is_active")
-    )
-    notes = notes.filter(flag("is_active") & F.col("note").isNotNull()).drop("is_active").dropDuplicates(["source", "entry_id"])
-    return placed.join(notes, ["source", "entry_id"], "left").select(
+    placed = running_totals_in_place(rows, list(KEY_OUT), order, {"seq": "__one"} | {name: f"__{name}" for name in totals})
+    return placed.select(
         *KEY_OUT, F.col("seq").cast("bigint").alias("seq"), "entry_time", "source", "entry_id", "amount", "note",
         *[F.col(name).cast(money(2)).alias(name) for name in totals],
     )

@@ -1,8 +1,11 @@
-"""Leaving out copies of rows (rows made up)."""
+"""Leaving out copies of rows, and totals of keys with few and with many rows (rows made up)."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from chitwise.functions.copies import without_copies
+from chitwise.functions.ranking import running_totals_in_place
 
 
 def test_only_rows_with_copies_are_moved(spark):
@@ -13,3 +16,10 @@ def test_only_rows_with_copies_are_moved(spark):
     assert sorted(r.text for r in once.collect()) == ["a", "b", "d"]
     plan = once._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_totals_do_not_depend_on_what_counts_as_many_rows(spark):
+    rows = spark.range(60).select(F.when(F.col("id") > 5, F.col("id") % 3).alias("k"), "id", F.lit(2).alias("two"))
+    few, many = ({tuple(r) for r in running_totals_in_place(rows, ["k"], [F.col("id")], {"sum": "two"}, large).collect()} for large in (1000, 10))
+    assert few == many and len(few) == 60
+    assert max(r[3] for r in few if r[0] is None) == 12 and max(r[3] for r in few if r[0] == 0) == 36
