@@ -21,6 +21,7 @@ from chitwise.functions.expressions import TICKET_KEY, as_date, date_lit, day_en
 from chitwise.operators.auctions import auction_register, winning_bid
 from chitwise.operators.holdings import current_tickets
 from chitwise.operators.schedule import covered_instalments, instalment_bounds
+from chitwise.session import stored
 
 LATE_AFTER_DAYS = 30
 
@@ -91,6 +92,9 @@ def default_risk_scores(
     late = F.when(F.col("cover").isNotNull() & (F.col("cover") < deadline), 0.0).otherwise(1.0)
     known = (F.col("due") <= date_lit(known_by)).cast("double")
     rows = rows.withColumn("late", late).withColumn("known", known).withColumn("dn", _day(F.col("due")))
+    # Many features read these rows, so they are stored once, and so are the features,
+    # which are read for the fit and for the scores.
+    rows = stored(rows.select("id", "inst", "memberid", "groupid", "duration", "tkt_percentage", "due", "cover", "won_on", "late", "known", "dn"), "instalments")
     rows = rows.join(_open_before(rows), ["id", "inst"])
     judged = Window.partitionBy("id").orderBy("dn").rangeBetween(Window.unboundedPreceding, -(LATE_AFTER_DAYS + 1))
     recent = Window.partitionBy("id").orderBy("dn").rangeBetween(-(LATE_AFTER_DAYS + 1) - 95, -(LATE_AFTER_DAYS + 1))
@@ -143,6 +147,7 @@ def default_risk_scores(
             / (F.coalesce(F.col(f"{level}_n"), F.lit(0.0)) - F.col("known") + 2),
         )
     names = list(features) if features is not None else MODEL_FEATURES
+    feats = stored(feats.select("id", "due", "late", "known", *names), "features")
     assemble = VectorAssembler(inputCols=names, outputCol="features")
     train = assemble.transform(feats.filter(F.col("known") == 1.0)).select("features", F.col("late").alias("label"))
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from chitwise import jobs
 from chitwise.functions.copies import without_copies
 from chitwise.functions.ranking import running_totals_in_place
 
@@ -23,3 +24,8 @@ def test_totals_do_not_depend_on_what_counts_as_many_rows(spark):
     few, many = ({tuple(r) for r in running_totals_in_place(rows, ["k"], [F.col("id")], {"sum": "two"}, large).collect()} for large in (1000, 10))
     assert few == many and len(few) == 60
     assert max(r[3] for r in few if r[0] is None) == 12 and max(r[3] for r in few if r[0] == 0) == 36
+
+
+def test_risk_scores_do_not_read_the_tables_again(spark, sf01):
+    files = jobs.default_risk_scores(spark, sf01).inputFiles()
+    assert files and not [f for f in files if f.startswith(f"file://{sf01}")]
