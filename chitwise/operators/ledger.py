@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chitwise.functions.expressions import MEMBER_LEVEL_GROUP, day_end, flag, money
+from chitwise.functions.expressions import MEMBER_LEVEL_GROUP, date_lit, day_end, flag, money
 
 LEDGER_KEY = ("group_id", "member_id", "ticket_no", "tkt_suffix")
 
@@ -71,6 +71,25 @@ def ledger_nets(ledger: DataFrame, as_of) -> DataFrame:
     )
 
 
+def nets_between(ledger: DataFrame, dates: list) -> DataFrame:
+    """Net (credit - debit) per ledger key of the distinct active entries up to the first of
+    ``dates`` and between each and the next; ``counted_on`` is the date that ends the interval.
+    ``nets_on`` adds them up to what ``ledger_nets`` gives at any of these dates."""
+    counted_on = F.coalesce(*[F.when(F.col("transaction_date") < day_end(day), date_lit(day)) for day in sorted(dates)])
+    entries = active_entries(ledger, max(dates)).groupBy("id", *LEDGER_KEY, "credit", "debit")
+    rows = entries.agg(F.min("transaction_date").alias("transaction_date"))
+    net = F.coalesce(F.col("credit"), F.lit(0)) - F.coalesce(F.col("debit"), F.lit(0))
+    return rows.groupBy(*LEDGER_KEY, counted_on.alias("counted_on")).agg(F.sum(net).cast(money(2)).alias("net"))
+
+
+def nets_on(between: DataFrame, day) -> DataFrame:
+    """``ledger_nets`` at ``day``, one of the dates that ``nets_between`` was given."""
+    return between.filter(F.col("counted_on") <= date_lit(day)).groupBy(*LEDGER_KEY).agg(
+        F.sum("net").cast(money(2)).alias("balance"),
+        F.max((F.col("group_id") == MEMBER_LEVEL_GROUP).cast("int")).alias("member_level"),
+    )
+
+
 def ledger_balance_both(ledger: DataFrame, end) -> DataFrame:
     """Holding-key balances over all dates and up to ``end``, from one scan and one
     aggregate: ``running_bal`` (any date) and ``running_bal_value`` (by ``end``)."""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from chitwise.functions.expressions import as_date
 from chitwise.functions.ranking import global_rank
+from chitwise.operators.ledger import LEDGER_KEY, nets_between, nets_on
+from chitwise.session import stored
 from chitwise.sources.named_tables import create_table, replace_partitions, save_table
 from chitwise.sources.tables import Tables
 
@@ -53,15 +55,19 @@ def report_snapshots(t: Tables, table: str, folder: str, year: int = 2024, dates
 
     wanted = [as_date(d) for d in dates] if dates else month_ends(year)
 
-    def report(day: dt.date) -> DataFrame:
-        return area_outstanding(t, as_of=day).withColumn("report_date", F.lit(day))
+    def report(day: dt.date, nets: DataFrame | None = None) -> DataFrame:
+        return area_outstanding(t, as_of=day, nets=nets).withColumn("report_date", F.lit(day))
 
     create_table(t.spark, table, report(wanted[0]).schema, folder, ["report_date"])
     there = {r[0] for r in t.spark.sql(f"SHOW PARTITIONS {table}").collect()}
     missing = [day for day in wanted if rewrite or f"report_date={day}" not in there]
-    # A report has many short stages; several at a time keep the executors busy.
-    with ThreadPoolExecutor(AT_ONCE) as pool:
-        list(pool.map(lambda day: replace_partitions(table, report(day)), missing))
+    if missing:
+        # The ledger is summed once for all dates.  With the sums of a key in one file, each
+        # report shuffles one row per key.
+        between = stored(nets_between(t.ledger_entries, missing).repartition(*LEDGER_KEY), "nets")
+        # A report has many short stages; several at a time keep the executors busy.
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            list(pool.map(lambda day: replace_partitions(table, report(day, nets_on(between, day))), missing))
     rows = t.spark.table(table).filter(F.col("report_date").isin(wanted))
     return rows.select("report_date", *[c for c in rows.columns if c != "report_date"])
 
