@@ -8,6 +8,8 @@ the original vectors, until a chi-square test says that a better one is unlikely
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from chitwise.session import stored
 PROJECTED = 8  # even, for the closed form of the chi-square distribution
 LEAF = 64
 BLOCK, QUERY_BLOCK = 16_384, 8_192
+TOGETHER = 256  # queries whose products with a block are held at a time
 
 
 class ProjectedTree:
@@ -39,45 +42,66 @@ class ProjectedTree:
         self.low = np.array([points[leaf].min(axis=0) for leaf in self.leaves])
         self.high = np.array([points[leaf].max(axis=0) for leaf in self.leaves])
 
-    def by_distance(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves by growing squared distance from a point, and those distances."""
-        gap = np.maximum(np.maximum(self.low - point, point - self.high), 0)
-        distance = (gap**2).sum(axis=1)
-        order = np.argsort(distance)
-        return order, distance[order]
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """The squared distance of every leaf (column) from every point (row)."""
+        total = np.zeros((len(points), len(self.leaves)))
+        for low, high, place in zip(self.low.T, self.high.T, points.T):
+            total += np.maximum(np.maximum(low - place[:, None], place[:, None] - high), 0) ** 2
+        return total
 
 
-def chance_beyond(ratio: float) -> float:
+def chance_beyond(ratio: np.ndarray) -> np.ndarray:
     """The chance that a chi-square variable of PROJECTED degrees exceeds ``ratio``."""
-    half, term, total = ratio / 2, 1.0, 1.0
+    half = np.minimum(ratio / 2, 700.0)  # beyond that the chance is 0 in double precision
+    term = total = np.ones_like(half)
     for i in range(1, PROJECTED // 2):
-        term *= half / i
-        total += term
-    return float(np.exp(-half) * total)
+        term = term * half / i
+        total = total + term
+    return np.exp(-half) * total
+
 
+def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, longest: float, k: int, miss: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(query, id, product)`` for up to ``k`` vectors of this block per query.
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, longest: float, k: int, miss: float) -> list[tuple[int, int, float]]:
-    """``(query, id, product)`` for up to ``k`` vectors of this block per query."""
+    The leaves nearest to a query give a first score to beat.  With it the chi-square test
+    tells which other leaves can hold a better vector, and each leaf is then verified for
+    all queries that need it at once.
+    """
     weights = np.random.default_rng(8).standard_normal((vectors.shape[1] + 1, PROJECTED))
     # One more component brings all vectors to the greatest length; then the largest
     # product is the smallest distance.
     rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
     tree = ProjectedTree(vectors @ weights[:-1] + rest[:, None] * weights[-1])
-    found = []
-    for query_id, query, place in zip(query_ids, queries, queries @ weights[:-1]):
-        order, distance = tree.by_distance(place)
-        best = np.zeros(0, np.int64)
-        score, reach = np.zeros(0), query @ query + longest**2
-        for i in range(0, len(order), 2):
-            if len(best) == k and chance_beyond(distance[i] / max(reach - 2 * score[-1], 1e-12)) <= miss:
-                break
-            new = np.concatenate([tree.leaves[leaf] for leaf in order[i : i + 2]])
-            new = new[ids[new] != query_id]
-            best, score = np.r_[best, new], np.r_[score, vectors[new] @ query]
-            top = np.lexsort((ids[best], -score))[:k]
-            best, score = best[top], score[top]
-        found += [(query_id, i, s) for i, s in zip(ids[best], score)]
-    return found
+    first = min(len(tree.leaves), -(-4 * (k + 1) // LEAF) + 2)
+    rounding = 1e-9 * longest**2
+    for at in range(0, len(queries), TOGETHER):
+        asked, asked_ids = queries[at : at + TOGETHER], query_ids[at : at + TOGETHER]
+        distance = tree.distances(asked @ weights[:-1])
+        near = np.zeros(distance.shape, bool)
+        np.put_along_axis(near, np.argpartition(distance, first - 1, axis=1)[:, :first], True, axis=1)
+        product = np.full((len(asked), len(vectors)), -np.inf)
+
+        def verify(wanted: np.ndarray) -> None:
+            for leaf, inside in enumerate(tree.leaves):
+                who = np.flatnonzero(wanted[:, leaf])
+                if len(who):
+                    found = asked[who] @ vectors[inside].T
+                    found[asked_ids[who][:, None] == ids[inside]] = -np.inf
+                    product[np.ix_(who, inside)] = found
+
+        def to_beat() -> np.ndarray:
+            return np.partition(product, -k, axis=1)[:, -k] if len(vectors) > k else np.full(len(asked), -np.inf)
+
+        verify(near)
+        reach = np.maximum((asked**2).sum(axis=1) + longest**2 - 2 * to_beat(), 1e-12)
+        verify(~near & (chance_beyond(distance / reach[:, None]) > miss))
+        who, which = np.nonzero((product >= to_beat()[:, None] - rounding) & (product > -np.inf))
+        # Summed row by row, so that equal vectors have equal products.
+        score = (asked[who] * vectors[which]).sum(axis=1)
+        order = np.lexsort((ids[which], -score, who))
+        who, which, score = who[order], which[order], score[order]
+        best = np.arange(len(who)) - np.searchsorted(who, who) < k
+        yield asked_ids[who[best]], ids[which[best]], score[best]
 
 
 def largest_products(rows: DataFrame, queries: DataFrame, key: str, vector: str, k: int = 20, miss: float = 0.02) -> DataFrame:
@@ -101,12 +125,11 @@ def largest_products(rows: DataFrame, queries: DataFrame, key: str, vector: str,
         return numbered.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
 
     def search(block: pa.Table, queries: pa.Table) -> pa.Table:
-        found = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(block) and len(queries):
             ids, query_ids = block.column("id").to_numpy(), queries.column("id").to_numpy()
-            found = search_block(ids, matrix(block.column("vector")), query_ids, matrix(queries.column("vector")), longest, k, miss)
-        columns = zip(*found) if found else ((), (), ())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "id", "score"])
+            found += search_block(ids, matrix(block.column("vector")), query_ids, matrix(queries.column("vector")), longest, k, miss)
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "score"])
 
     left = dealt(data, "block", blocks, "part", query_blocks).groupBy("block", "part")
     right = dealt(asked, "part", query_blocks, "block", blocks).groupBy("block", "part")
