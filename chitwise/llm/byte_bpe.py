@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,8 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chitwise.llm.textbytes import slices
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 16 << 20
+BLOCK_BYTES = 16 << 20
 KNOWN_WORDS = 1 << 20  # distinct words that a task remembers at a time
 BUNDLES = "block long, bucket int, words binary, places binary, texts array<bigint>, counts array<int>"
 
@@ -68,26 +69,63 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+@lru_cache(1)
+def _kinds() -> np.ndarray:
+    """The kind of every code point: white space 1, letter 2, number 3, all else 0."""
+    kinds, every = np.zeros(0x110000, np.uint8), "".join(map(chr, range(0x110000)))
+    for kind, pattern in enumerate((r"\s+", r"\p{L}+", r"\p{N}+"), 1):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the matches of SPLIT begin in the bytes of texts that lie side by side.
+
+    The matches cover every text, so each ends where the next one begins.  They are found
+    for all texts at once, from the kinds of neighbouring code points.
+    """
+    place = np.flatnonzero((data & 0xC0) != 0x80)
+    char = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    kind = _kinds()[char]
+    head = np.zeros(len(char) + 3, bool)  # first of a text, or behind the last one
+    head[np.searchsorted(place, offsets)] = True
+    head[len(char) :] = True
+    start = head[: len(char)].copy()
+    start[1:] |= kind[1:] != kind[:-1]
+    # The last white space before other text stands apart from the rest; a blank takes that text along.
+    space = kind == 1
+    before = np.flatnonzero(space[:-1] & ~space[1:] & ~head[1 : len(char)])
+    start[before] = True
+    start[before[char[before] == 0x20] + 1] = False
+    # Endings such as 's and 're are words, whatever follows them.
+    mark = np.flatnonzero(start & (char == ord("'")))
+    ahead = np.r_[char, 0, 0]
+    one, two = ahead[mark + 1].astype(np.int64), ahead[mark + 2]
+    short = np.isin(one, [*map(ord, "stmd")]) & ~head[mark + 1]
+    long = np.isin(one << 32 | two, [ord(a) << 32 | ord(b) for a, b in ("re", "ve", "ll")]) & ~head[mark + 1] & ~head[mark + 2]
+    start[mark[short | long] + 1] = False
+    after = np.r_[mark[short] + 2, mark[long] + 3]
+    start[after[after < len(char)]] = True
+    return place[start]
+
+
 def _bundles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """For each block of texts a row per bucket with its distinct words there, and one
     row with the number of the word at every position."""
-    split = regex.compile(SPLIT)
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         keys, texts = batch.column(0).to_pylist(), batch.column(1)
-        at = 0
-        while at < len(keys):
-            # Words are numbered at once, so that only distinct ones are held as strings.
-            known: dict[str, int] = {}
-            places, counts, size, first = array("I"), [], 0, at
-            while at < len(keys) and (size < BLOCK_CHARS or at == first):
-                text = texts[at].as_py() or ""
-                found = split.findall(text)
-                places.extend([known.setdefault(word, len(known)) for word in found])
-                counts.append(len(found))
-                size += len(text)
-                at += 1
-            codes, distinct = np.frombuffer(places, np.uint32), np.array(list(known), object)
+        for first, at, data, _ in slices(texts, BLOCK_BYTES):
+            edges, counts, done = [], [], 0
+            for _, _, part, offsets in slices(texts.slice(first, at - first)):
+                starts = word_starts(part, offsets)
+                counts.append(np.diff(np.searchsorted(starts, offsets)))
+                edges.append(starts + done)
+                done += len(part)
+            edges, counts = np.concatenate([*edges, [done]]).astype(np.int64), np.concatenate(counts).astype(np.int32)
+            found = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
+            codes, distinct = found.indices.to_numpy(), found.dictionary.to_numpy(zero_copy_only=False)
             common = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
             number = np.empty(len(distinct), np.int64)
             number[common] = np.arange(len(distinct))  # frequent words get small numbers
@@ -96,10 +134,7 @@ def _bundles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
             grouped = distinct[np.argsort(bucket, kind="stable")]
             ends = np.cumsum(np.bincount(bucket, minlength=buckets))
             # A lone 0xff never occurs in UTF-8, so it can part the words.
-            bundles = [
-                zstandard.compress("\udcff".join(part).encode("utf-8", "surrogateescape"))
-                for part in np.split(grouped, ends[:-1])
-            ]
+            bundles = [zstandard.compress(b"\xff".join(part)) for part in np.split(grouped, ends[:-1])]
             none = [None] * buckets
             yield pa.RecordBatch.from_arrays(
                 [

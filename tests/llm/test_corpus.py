@@ -72,6 +72,20 @@ def test_encoding_equals_the_library_and_round_trips(spark, docs):
     assert collections.Counter((r.doc_id, tuple(r.token_ids), bytes(r.back)) for r in got) == want
 
 
+def test_words_of_many_texts_are_found_at_once():
+    import regex
+
+    pick = random.Random(4)
+    signs = ["'", "'", *"strevlmd", "'re", "\0", "\u7265", " ", " ", "\n", "\t", "\u00a0", "\x1c", "1", "\u00bd", "\u00e9", "\u0301", "\u2014", "\U0001f600", "S"]
+    texts = ["".join(pick.choices(signs, k=pick.randrange(12))) for _ in range(30_000)]  # made up for the test
+    data, ends = "".join(texts).encode(), np.r_[0, np.cumsum([len(t.encode()) for t in texts])]
+    starts = byte_bpe.word_starts(np.frombuffer(data, np.uint8), ends)
+    split = regex.compile(byte_bpe.SPLIT)
+    want = [(begin + len(text[: m.start()].encode())) for begin, text in zip(ends, texts) for m in split.finditer(text)]
+    assert starts.tolist() == want
+    assert len(byte_bpe.word_starts(np.zeros(0, np.uint8), np.zeros(3, np.int64))) == 0
+
+
 def test_near_copies_form_the_classes_of_a_brute_force_comparison(docs):
     found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
     want = {i: i for i in range(25)} | {1: 0, 2: 0, 6: 5, 9: 8, 11: 10}
