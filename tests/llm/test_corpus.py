@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -16,12 +17,13 @@ import pytest
 import corpus_pipeline
 from chitwise.llm import byte_bpe, queries
 from chitwise.llm.mixing import fit_rates, learn_domains, mixed, rate_of, repeated
-from chitwise.llm.near_duplicates import near_duplicates
+from chitwise.llm.near_duplicates import _draws, near_duplicates
 from chitwise.llm.repeated_passages import without_repeats
 from chitwise.llm.secret_scan import Scanner, redacted, secret_spans
 from chitwise.llm.sharding import interleaved_shards
 from chitwise.llm.vector_duplicates import linked, near_duplicate_vectors
 from chitwise.llm.vector_search import largest_products
+from chitwise.session import stored
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 
@@ -86,6 +88,23 @@ def test_words_of_many_texts_are_found_at_once():
     assert len(byte_bpe.word_starts(np.zeros(0, np.uint8), np.zeros(3, np.int64))) == 0
 
 
+def test_the_table_of_draws_needs_little_more_memory_than_it_has():
+    _draws.cache_clear()
+    tracemalloc.start()
+    size = _draws().nbytes
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 8 * size and size < 8 << 20
+
+
+def test_near_copies_are_searched_in_small_batches(spark, docs, monkeypatch):
+    name, seen = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    monkeypatch.setattr("chitwise.llm.near_duplicates.stored", lambda df, label: seen.append(spark.conf.get(name)) or stored(df, label))
+    before = spark.conf.get(name)
+    near_duplicates(docs)
+    assert set(seen) == {"4m"} and spark.conf.get(name) == before
+
+
 def test_near_copies_form_the_classes_of_a_brute_force_comparison(docs):
     found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
     want = {i: i for i in range(25)} | {1: 0, 2: 0, 6: 5, 9: 8, 11: 10}
