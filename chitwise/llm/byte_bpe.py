@@ -6,17 +6,18 @@ where it occurred, to be put in order by position.
 
 Everything travels packed, because a row for every word would be many times the text.
 Texts are taken in blocks of bounded size.  A block sends its distinct words in one bundle
-per word bucket, and one more bundle with the positions, as word numbers in text order.
-A word has one row per block at most, so frequent words do not crowd a task.
+per word bucket, and for each short run of its texts a row with the positions, as word
+numbers in text order.  The column ``run`` numbers these; it is null for bundles.  A word has one row per block at most, so frequent words do not crowd
+a task, and a task holds the positions, ids and bytes of one run at a time.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chitwise.llm.textbytes import slices
+from chitwise.llm.textbytes import runs, slices, text_bytes
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20
 KNOWN_WORDS = 1 << 20  # distinct words that a task remembers at a time
-BUNDLES = "block long, bucket int, words binary, places binary, texts array<bigint>, counts array<int>"
+RUN_IDS = 1 << 18  # ids that are decoded at a time
+BUNDLES = "block long, bucket int, run int, words binary, places binary, texts array<bigint>, counts array<int>"
 
 
 def read_file(path: str) -> bytes:
@@ -60,7 +62,7 @@ def default_rank_file() -> str:
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress unsigned numbers, their low bytes first and apart from the high ones."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    planes = numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T
     return zstandard.compress(planes.tobytes())
 
 
@@ -111,63 +113,75 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _bundles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each block of texts a row per bucket with its distinct words there, and one
-    row with the number of the word at every position."""
+    """The rows of all blocks into which the texts of a task are cut."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        keys, texts = batch.column(0).to_pylist(), batch.column(1)
-        for first, at, data, _ in slices(texts, BLOCK_BYTES):
-            edges, counts, done = [], [], 0
-            for _, _, part, offsets in slices(texts.slice(first, at - first)):
-                starts = word_starts(part, offsets)
-                counts.append(np.diff(np.searchsorted(starts, offsets)))
-                edges.append(starts + done)
-                done += len(part)
-            edges, counts = np.concatenate([*edges, [done]]).astype(np.int64), np.concatenate(counts).astype(np.int32)
-            found = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
-            codes, distinct = found.indices.to_numpy(), found.dictionary.to_numpy(zero_copy_only=False)
-            common = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
-            number = np.empty(len(distinct), np.int64)
-            number[common] = np.arange(len(distinct))  # frequent words get small numbers
-            distinct = distinct[common]
-            bucket = (pd.util.hash_array(distinct, categorize=False) % buckets).astype(np.int64)
-            grouped = distinct[np.argsort(bucket, kind="stable")]
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            # A lone 0xff never occurs in UTF-8, so it can part the words.
-            bundles = [zstandard.compress(b"\xff".join(part)) for part in np.split(grouped, ends[:-1])]
-            none = [None] * buckets
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(buckets + 1, block), pa.int64()),
-                    pa.array([*range(buckets), block % buckets], pa.int32()),
-                    pa.array([*bundles, _pack(bucket)], pa.binary()),
-                    pa.array([*none, _pack(number[codes])], pa.binary()),
-                    pa.array([*none, keys[first:at]], pa.list_(pa.int64())),
-                    pa.array([*none, counts], pa.list_(pa.int32())),
-                ],
-                names=["block", "bucket", "words", "places", "texts", "counts"],
-            )
+        for first, last in runs(text_bytes(batch.column(1))[1], BLOCK_BYTES):
+            yield _bundle(*batch[first:last].columns, block, buckets)
             block += 1
-
-
-def _assemble(block: pa.Table) -> pa.Table:
-    """Put the ids of a block's words in order and cut them into texts."""
-    rows = block.to_pylist()
-    head = next(r for r in rows if r["places"] is not None)
-    spelled = [_unpack(r["words"]) for r in sorted((r for r in rows if r["places"] is None), key=lambda r: r["bucket"])]
+            pa.default_memory_pool().release_unused()  # workers outlive their tasks
+
+
+def _bundle(keys: pa.Array, texts: pa.Array, block: int, buckets: int) -> pa.RecordBatch:
+    """For a block of texts a row per bucket with its distinct words there, a row per run
+    of texts with the number of the word at every position, and one with the words' buckets."""
+    data, _ = text_bytes(texts)
+    edges, names, counts, done = [], [], [], 0
+    for first, last, part, offsets in slices(texts):
+        starts = word_starts(part, offsets)
+        edges.append((starts + done).astype(np.int32))
+        names.append(keys[first:last].to_pylist())
+        counts.append(np.diff(np.searchsorted(starts, offsets)).astype(np.int32))
+        done += len(part)
+    ends = np.cumsum([len(run) for run in edges])
+    edges = np.concatenate([*edges, np.array([done], np.int32)])
+    found = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
+    codes, distinct = found.indices.to_numpy(), found.dictionary.to_numpy(zero_copy_only=False)
+    places = np.split(codes, ends[:-1])
+    common = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+    number = np.empty(len(distinct), np.uint32)
+    number[common] = np.arange(len(distinct))  # frequent words get small numbers
+    distinct = distinct[common]
+    bucket = (pd.util.hash_array(distinct, categorize=False) % buckets).astype(np.int64)
+    grouped = distinct[np.argsort(bucket, kind="stable")]
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+    # A lone 0xff never occurs in UTF-8, so it can part the words.
+    bundles = [zstandard.compress(b"\xff".join(part)) for part in np.split(grouped, ends[:-1])]
+    none, order = [None] * (buckets + 1), range(len(places))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.full(len(none) + len(places), block), pa.int64()),
+            pa.array([*range(buckets), block % buckets, *((block + run) % buckets for run in order)], pa.int32()),
+            pa.array([*[None] * buckets, -1, *order], pa.int32()),
+            pa.array([*bundles, _pack(bucket), *[None] * len(places)], pa.binary()),
+            pa.array([*none, *(_pack(number[run]) for run in places)], pa.binary()),
+            pa.array([*none, *names], pa.list_(pa.int64())),
+            pa.array([*none, *counts], pa.list_(pa.int32())),
+        ],
+        names=["block", "bucket", "run", "words", "places", "texts", "counts"],
+    )
+
+
+def _assemble(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the ids of a block's words in order and cut them into texts, a run of texts at a time."""
+    rows = [row for batch in block for row in batch.to_pylist()]
+    spelled = [_unpack(r["words"]) for r in sorted((r for r in rows if r["run"] is None), key=lambda r: r["bucket"])]
     # A bundle holds the number of its words, their lengths, and their ids.
     lengths = np.concatenate([s[1 : 1 + s[0]] for s in spelled]).astype(np.int64)
-    ids = np.concatenate([s[1 + s[0] :] for s in spelled])
-    order = np.argsort(_unpack(head["words"]), kind="stable")
+    ids = np.concatenate([s[1 + s[0] :] for s in spelled]).astype(np.int32)
+    order = np.argsort(_unpack(next(r["words"] for r in rows if r["run"] == -1)), kind="stable")
     starts, sizes = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
     starts[order], sizes[order] = np.cumsum(lengths) - lengths, lengths
-    words = _unpack(head["places"])
-    each = sizes[words]
-    ends = np.r_[0, np.cumsum(each)]
-    flat = ids[np.repeat(starts[words] - ends[:-1], each) + np.arange(ends[-1])]
-    offsets = ends[np.r_[0, np.cumsum(head["counts"])].astype(np.int64)]
-    out = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat.astype(np.int32)))
-    return pa.table({"key": pa.array(head["texts"], pa.int64()), "token_ids": out})
+    for run in rows:
+        if run["places"] is None:
+            continue
+        words = _unpack(run["places"])
+        each = sizes[words]
+        ends = np.r_[0, np.cumsum(each)]
+        flat = ids[np.repeat(starts[words] - ends[:-1], each) + np.arange(ends[-1])]
+        offsets = ends[np.r_[0, np.cumsum(run["counts"])].astype(np.int64)]
+        out = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+        yield pa.RecordBatch.from_arrays([pa.array(run["texts"], pa.int64()), out], names=["key", "token_ids"])
 
 
 def encode(docs: DataFrame, key: str, text: str = "text", rank_file: str | None = None) -> DataFrame:
@@ -185,8 +199,8 @@ def encode(docs: DataFrame, key: str, text: str = "text", rank_file: str | None
         encoding, known = _word_encoding(table), {}
         for batch in batches:
             out = []
-            for words, places in zip(batch.column("words").to_pylist(), batch.column("places").is_valid().to_pylist()):
-                if places:
+            for words, other in zip(batch.column("words").to_pylist(), batch.column("run").is_valid().to_pylist()):
+                if other:
                     out.append(words)
                     continue
                 packed = zstandard.decompress(words)
@@ -194,9 +208,10 @@ def encode(docs: DataFrame, key: str, text: str = "text", rank_file: str | None
                 for word in packed.split(b"\xff") if packed else []:
                     found = known.get(word)
                     if found is None:
-                        found = known[word] = encoding.encode_ordinary(word.decode())
+                        found = known[word] = np.array(encoding.encode_ordinary(word.decode()), np.uint32).tobytes()
                     ids.append(found)
-                out.append(_pack(np.array([len(ids), *map(len, ids), *chain.from_iterable(ids)], np.uint32)))
+                sizes = np.array([len(ids), *(len(found) // 4 for found in ids)], np.uint32)
+                out.append(_pack(np.frombuffer(sizes.tobytes() + b"".join(ids), np.uint32)))
                 if len(known) > KNOWN_WORDS:
                     known.clear()
             yield batch.set_column(batch.schema.get_field_index("words"), "words", pa.array(out, pa.binary()))
@@ -207,6 +222,23 @@ def encode(docs: DataFrame, key: str, text: str = "text", rank_file: str | None
     return spelled.groupBy("block").applyInArrow(_assemble, "key long, token_ids array<int>").withColumnRenamed("key", key)
 
 
+def _decoded(rank_file: str | None) -> Callable[[pa.Array], Iterator[pa.Array]]:
+    """A function from lists of token ids to the bytes they stand for, a run of lists at a time."""
+    ranks = parse_ranks(read_file(rank_file or default_rank_file()))
+    spellings = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        spellings[rank] = token
+
+    def decode(ids: pa.Array) -> Iterator[pa.Array]:
+        table = pa.array(spellings, pa.large_binary())
+        for flat, offsets in _id_runs(ids):
+            joined = table.take(flat)
+            ends = np.frombuffer(joined.buffers()[1], np.int64)[: len(joined) + 1]
+            yield _cut(joined.buffers()[2], ends[offsets])
+
+    return decode
+
+
 def decoder(rank_file: str | None = None):
     """A column function from token ids to the bytes they stand for.
 
@@ -214,26 +246,42 @@ def decoder(rank_file: str | None = None):
     and is held by every task.  No ids, or null, give no bytes; an id outside the table
     is an error.
     """
-    ranks = parse_ranks(read_file(rank_file or default_rank_file()))
-    spellings = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        spellings[rank] = token
+    decoded = _decoded(rank_file)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        flat, offsets = _flat(ids)
-        joined = pa.array(spellings, pa.large_binary()).take(flat)
-        ends = np.frombuffer(joined.buffers()[1], np.int64)[: len(joined) + 1]
-        return _cut(joined.buffers()[2], ends[offsets])
+        return pa.concat_arrays([pa.array([], pa.binary()), *decoded(ids)])
 
     return decode
 
 
-@F.arrow_udf(T.BinaryType())
-def little_endian(ids: pa.Array) -> pa.Array:
-    """Token ids as unsigned 32-bit integers, lowest byte first."""
-    flat, offsets = _flat(ids)
-    return _cut(pa.py_buffer(flat.to_numpy(zero_copy_only=False).astype("<u4").tobytes()), 4 * offsets)
+def decoded_sha256(rank_file: str | None = None):
+    """A column function from token ids to the SHA-256, in hex, of the bytes that ``decoder``
+    gives for them; only the checksums leave the task's memory."""
+    decoded = _decoded(rank_file)
+
+    @F.arrow_udf("string")
+    def digest(ids: pa.Array) -> pa.Array:
+        return _sha256(decoded(ids))
+
+    return digest
+
+
+@F.arrow_udf(T.StringType())
+def ids_sha256(ids: pa.Array) -> pa.Array:
+    """The SHA-256, in hex, of token ids as unsigned 32-bit integers, lowest byte first."""
+    return _sha256(_cut(pa.py_buffer(flat.to_numpy(zero_copy_only=False).astype("<u4")), 4 * offsets) for flat, offsets in _id_runs(ids))
+
+
+def _sha256(runs_of_bytes: Iterator[pa.Array]) -> pa.Array:
+    return pa.array([hashlib.sha256(part.as_buffer()).hexdigest() for run in runs_of_bytes for part in run], pa.string())
+
+
+def _id_runs(lists: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Runs of a list column: all elements in a row, and where each list begins and the last one ends."""
+    flat, offsets = _flat(lists)
+    for first, last in runs(offsets, RUN_IDS):
+        yield flat[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
 def _flat(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:

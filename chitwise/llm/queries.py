@@ -36,13 +36,13 @@ def tokenize_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    from chitwise.llm.byte_bpe import decoder, encode, little_endian
+    from chitwise.llm.byte_bpe import decoded_sha256, encode, ids_sha256
 
     return encode(docs, "doc_id").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decoder()("token_ids"), 256).alias("decoded_sha256"),
+        ids_sha256("token_ids").alias("ids_sha256"),
+        decoded_sha256()("token_ids").alias("decoded_sha256"),
     )
 
 

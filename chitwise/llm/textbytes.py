@@ -30,7 +30,7 @@ class Words(NamedTuple):
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated UTF-8 bytes of a string column and the offset of each text."""
-    texts = pc.fill_null(column, "").cast(pa.large_binary())
+    texts = (pc.fill_null(column, "") if column.null_count else column).cast(pa.large_binary())  # filling copies all texts
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     if raw is None or offsets[-1] == offsets[0]:
@@ -43,19 +43,25 @@ def text_offsets(column: pa.Array) -> np.ndarray:
     return np.r_[0, np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))]
 
 
-def slices(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a column into runs of texts of about ``size`` bytes (one text at least, MOST_ROWS at most):
-    first row, last row (exclusive), bytes, offsets.  This keeps the working arrays
-    small; a text is never split."""
-    data, offsets = text_bytes(column)
-    at = 0
-    while at < len(column):
+def runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Cut texts that begin at ``offsets`` into runs of about ``size`` (one text at least,
+    MOST_ROWS at most): first text, last text (exclusive).  A text is never split."""
+    at, end = 0, len(offsets) - 1
+    while at < end:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         to = min(to, at + MOST_ROWS)
-        yield at, to, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
+        yield at, to
         at = to
 
 
+def slices(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a column into runs of texts of about ``size`` bytes: first row, last row
+    (exclusive), bytes, offsets.  This keeps the working arrays small."""
+    data, offsets = text_bytes(column)
+    for at, to in runs(offsets, size):
+        yield at, to, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
+
+
 def mix(code: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit codes over all their bits."""
     code = (code ^ (code >> np.uint64(32))) * MIX

@@ -74,6 +74,16 @@ def test_encoding_equals_the_library_and_round_trips(spark, docs):
     assert collections.Counter((r.doc_id, tuple(r.token_ids), bytes(r.back)) for r in got) == want
 
 
+def test_positions_of_words_travel_in_short_runs(spark):
+    texts = [" ".join(words(50 + i, 16_000)) for i in range(40)]  # made up for the test
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    sent = rows.mapInArrow(lambda batches: byte_bpe._bundles(batches, 8), byte_bpe.BUNDLES)
+    sizes = [r.size for r in sent.filter("places is not null").selectExpr("octet_length(places) as size").collect()]
+    assert sum(sizes) > 1 << 19 and max(sizes) < 1 << 19
+    blank = spark.createDataFrame([(1, None), (2, ""), (None, "")], "doc_id long, text string").coalesce(1)
+    assert sorted(map(str, byte_bpe.encode(blank, "doc_id").collect())) == [f"Row(doc_id={i}, token_ids=[])" for i in (1, 2, None)]
+
+
 def test_words_of_many_texts_are_found_at_once():
     import regex
 
