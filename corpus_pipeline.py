@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chitwise.llm.byte_bpe import decoder, encode
+from chitwise.llm.byte_bpe import decoded_sha256, encode
 from chitwise.llm.mixing import learn_domains, mixed, repeated, tempered
 from chitwise.llm.near_duplicates import near_duplicates
 from chitwise.llm.secret_scan import redacted, secret_spans
@@ -57,7 +57,7 @@ def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and the checksum of the text they decode to."""
     return encode(docs, "doc_id").select(
-        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.sha2(decoder()("token_ids"), 256).alias("text_sha256")
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), decoded_sha256()("token_ids").alias("text_sha256")
     )
 
 
