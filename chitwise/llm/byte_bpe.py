@@ -28,7 +28,6 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chitwise.llm.textbytes import runs, slices, text_bytes
 
@@ -36,6 +35,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BLOCK_BYTES = 16 << 20
 KNOWN_WORDS = 1 << 20  # distinct words that a task remembers at a time
 RUN_IDS = 1 << 18  # ids that are decoded at a time
+Digests = dict[str, Callable[[pa.Array], pa.Array]]
 BUNDLES = "block long, bucket int, run int, words binary, places binary, texts array<bigint>, counts array<int>"
 
 
@@ -162,7 +162,7 @@ def _bundle(keys: pa.Array, texts: pa.Array, block: int, buckets: int) -> pa.Rec
     )
 
 
-def _assemble(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(block: Iterator[pa.RecordBatch], digests: Digests) -> Iterator[pa.RecordBatch]:
     """Put the ids of a block's words in order and cut them into texts, a run of texts at a time."""
     rows = [row for batch in block for row in batch.to_pylist()]
     spelled = [_unpack(r["words"]) for r in sorted((r for r in rows if r["run"] is None), key=lambda r: r["bucket"])]
@@ -181,17 +181,23 @@ def _assemble(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = ids[np.repeat(starts[words] - ends[:-1], each) + np.arange(ends[-1])]
         offsets = ends[np.r_[0, np.cumsum(run["counts"])].astype(np.int64)]
         out = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
-        yield pa.RecordBatch.from_arrays([pa.array(run["texts"], pa.int64()), out], names=["key", "token_ids"])
+        derived = [digest(out) for digest in digests.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(run["texts"], pa.int64()), out, *derived], names=["key", "token_ids", *digests])
 
 
-def encode(docs: DataFrame, key: str, text: str = "text", rank_file: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, key: str, text: str = "text", rank_file: str | None = None, digests: Digests | None = None) -> DataFrame:
     """``(key, token_ids)``: the ids of every whole text, as the tokenizer library gives
     them without special tokens.  ``rank_file`` is the path of a rank file, by default
     the multilingual one in the folder named by TOKENIZER_DIR.
 
     One row comes back per row of ``docs``; null and empty texts have no ids; a repeated
     or null key is kept as it is.  Other columns are left out; join them by the key.
+
+    ``digests`` adds string columns by name, each with a function from lists of token ids to
+    its values, such as ``ids_sha256``.  They are taken in the tasks that put the ids in
+    order; a column function would need a second Python worker beside each of these.
     """
+    digests = digests or {}
     table = read_file(rank_file or default_rank_file())
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -216,10 +222,14 @@ def encode(docs: DataFrame, key: str, text: str = "text", rank_file: str | None
                     known.clear()
             yield batch.set_column(batch.schema.get_field_index("words"), "words", pa.array(out, pa.binary()))
 
+    def assemble(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _assemble(block, digests)
+
     rows = docs.select(F.col(key).cast("long"), F.col(text))
     bundles = rows.mapInArrow(lambda batches: _bundles(batches, buckets), BUNDLES)
     spelled = bundles.repartition(buckets, "bucket").mapInArrow(spell, BUNDLES)
-    return spelled.groupBy("block").applyInArrow(_assemble, "key long, token_ids array<int>").withColumnRenamed("key", key)
+    kinds = ", ".join(["key long", "token_ids array<int>", *(f"`{name}` string" for name in digests)])
+    return spelled.groupBy("block").applyInArrow(assemble, kinds).withColumnRenamed("key", key)
 
 
 def _decoded(rank_file: str | None) -> Callable[[pa.Array], Iterator[pa.Array]]:
@@ -228,9 +238,9 @@ def _decoded(rank_file: str | None) -> Callable[[pa.Array], Iterator[pa.Array]]:
     spellings = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         spellings[rank] = token
+    table = pa.array(spellings, pa.large_binary())
 
     def decode(ids: pa.Array) -> Iterator[pa.Array]:
-        table = pa.array(spellings, pa.large_binary())
         for flat, offsets in _id_runs(ids):
             joined = table.take(flat)
             ends = np.frombuffer(joined.buffers()[1], np.int64)[: len(joined) + 1]
@@ -255,19 +265,13 @@ def decoder(rank_file: str | None = None):
     return decode
 
 
-def decoded_sha256(rank_file: str | None = None):
-    """A column function from token ids to the SHA-256, in hex, of the bytes that ``decoder``
-    gives for them; only the checksums leave the task's memory."""
+def decoded_sha256(rank_file: str | None = None) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of token ids to the SHA-256, in hex, of the bytes that ``decoder``
+    gives for them."""
     decoded = _decoded(rank_file)
-
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        return _sha256(decoded(ids))
-
-    return digest
+    return lambda ids: _sha256(decoded(ids))
 
 
-@F.arrow_udf(T.StringType())
 def ids_sha256(ids: pa.Array) -> pa.Array:
     """The SHA-256, in hex, of token ids as unsigned 32-bit integers, lowest byte first."""
     return _sha256(_cut(pa.py_buffer(flat.to_numpy(zero_copy_only=False).astype("<u4")), 4 * offsets) for flat, offsets in _id_runs(ids))

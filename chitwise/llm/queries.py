@@ -38,12 +38,8 @@ def tokenize_corpus(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(docs: DataFrame) -> DataFrame:
     from chitwise.llm.byte_bpe import decoded_sha256, encode, ids_sha256
 
-    return encode(docs, "doc_id").select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        decoded_sha256()("token_ids").alias("decoded_sha256"),
-    )
+    encoded = encode(docs, "doc_id", digests={"ids_sha256": ids_sha256, "decoded_sha256": decoded_sha256()})
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
 
 
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:

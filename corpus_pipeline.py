@@ -56,9 +56,8 @@ def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and the checksum of the text they decode to."""
-    return encode(docs, "doc_id").select(
-        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), decoded_sha256()("token_ids").alias("text_sha256")
-    )
+    encoded = encode(docs, "doc_id", digests={"text_sha256": decoded_sha256()})
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "text_sha256")
 
 
 STAGES = [

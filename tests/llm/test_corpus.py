@@ -4,6 +4,7 @@ brute-force results, exact round trips and held-out accuracy."""
 from __future__ import annotations
 
 import collections
+import hashlib
 import itertools
 import os
 import random
@@ -84,6 +85,20 @@ def test_positions_of_words_travel_in_short_runs(spark):
     assert sorted(map(str, byte_bpe.encode(blank, "doc_id").collect())) == [f"Row(doc_id={i}, token_ids=[])" for i in (1, 2, None)]
 
 
+def test_checksums_of_tokens_need_no_second_worker(spark, docs):
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    digests = queries.token_digests(docs)
+    for made in (tokens, digests):
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        assert "FlatMapGroupsInArrow" in plan and "ArrowEvalPython" not in plan
+    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    whole = {key: hashlib.sha256(text).hexdigest() for key, text in texts.items()}
+    ids = {r.doc_id: r.token_ids for r in tokens.collect()}
+    assert {r.doc_id: r.text_sha256 for r in tokens.collect()} == whole == {r.doc_id: r.decoded_sha256 for r in digests.collect()}
+    packed = {key: hashlib.sha256(np.array(found, "<u4").tobytes()).hexdigest() for key, found in ids.items()}
+    assert {r.doc_id: r.ids_sha256 for r in digests.collect()} == packed
+
+
 def test_words_of_many_texts_are_found_at_once():
     import regex
 
